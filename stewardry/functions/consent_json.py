@@ -91,37 +91,71 @@ def _get_as(path: str, kind: str) -> Column:
     return F.expr(f"try_variant_get({VARIANT_COL}, '$.{path}', '{kind}')")
 
 
-def _type(path: str) -> Column:
-    """Type name of the value at a path: STRING, BOOLEAN, BIGINT, OBJECT<...>, VOID; NULL when absent."""
+def _type_expr(path: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get({VARIANT_COL}, '$.{path}'))")
 
 
+def _checked_paths() -> list[str]:
+    """Every path whose JSON type a rule looks at."""
+    paths = list(REQUIRED_FIELDS) + ["nationalDncRegIndicator"] + list(OPTIONAL_STRING_FIELDS) + [CONSENT_ROOT]
+    for group in CONSENT_GROUPS:
+        gpath = f"{CONSENT_ROOT}.{group}"
+        paths += [gpath, f"{gpath}.indicator", f"{gpath}.timestamp", f"{gpath}.tcpaConsent"]
+        for channel in TCPA_CHANNELS:
+            cpath = f"{gpath}.tcpaConsent.{channel}"
+            paths += [cpath, f"{cpath}.indicator", f"{cpath}.timestamp"]
+    return paths
+
+
+CHECKED_PATHS = _checked_paths()
+_TYPE_COLS = {path: f"_t{i}" for i, path in enumerate(CHECKED_PATHS)}
+
+
+def _type(path: str) -> Column:
+    """Type name of the value at a path: STRING, BOOLEAN, BIGINT, OBJECT<...>, VOID; NULL when absent.
+
+    Read from the per-path type columns added by :func:`with_event`, so each path is inspected once per
+    line however many rules use it.
+    """
+    return F.col(_TYPE_COLS[path])
+
+
 def _is_object(path: str) -> Column:
     return F.coalesce(_type(path).startswith("OBJECT"), F.lit(False))
 
 
 def _present(path: str) -> Column:
-    return _get(path).isNotNull()
+    return _type(path).isNotNull()
 
 
 def _type_not_in(path: str, *types: str) -> Column:
     return ~F.coalesce(_type(path).isin(*types), F.lit(False))
 
 
-def falsy(path: str) -> Column:
-    """Absent, JSON null, "", 0, false, [] or {}; a string of blanks is truthy."""
+def any_true(conditions: list[Column]) -> Column:
+    """OR of many conditions, NULL counted as false.
+
+    Built as ``array_contains(array(...), true)``: the generated code for an array is split into small
+    methods, while one wide OR becomes a single method too large for the JIT compiler.
+    """
+    return F.array_contains(F.array(*[F.coalesce(c, F.lit(False)) for c in conditions]), True)
+
+
+def falsy(path: str) -> list[Column]:
+    """Conditions, any of which makes the value falsy: absent, JSON null, "", 0, false, [] or {}.
+    A string of blanks is truthy."""
     t = _type(path)
     numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return F.coalesce(
-        t.isNull()
-        | (t == "VOID")
-        | ((t == "STRING") & (_get_as(path, "string") == ""))
-        | (numeric & (_get_as(path, "double") == 0))
-        | ((t == "BOOLEAN") & ~_get_as(path, "boolean"))
-        | (t.startswith("ARRAY") & (F.size(_get_as(path, "array<variant>")) == 0))
-        | (t.startswith("OBJECT") & (F.size(F.map_keys(_get_as(path, "map<string,variant>"))) == 0)),
-        F.lit(False),
-    )
+    # Each conversion runs only when the type already matches: a failing conversion is costly.
+    return [
+        t.isNull(),
+        t == "VOID",
+        F.when(t == "STRING", _get_as(path, "string") == ""),
+        F.when(numeric, _get_as(path, "double") == 0),
+        F.when(t == "BOOLEAN", ~_get_as(path, "boolean")),
+        F.when(t.startswith("ARRAY"), F.size(_get_as(path, "array<variant>")) == 0),
+        F.when(t.startswith("OBJECT"), F.size(F.map_keys(_get_as(path, "map<string,variant>"))) == 0),
+    ]
 
 
 def schema_rules(include_presence: bool = True) -> list[tuple[str, Column]]:
@@ -171,8 +205,18 @@ def violations(include_presence: bool = True) -> Column:
 
 
 def with_event(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the parsed VARIANT column used by every other expression of this module."""
-    return df.withColumn(VARIANT_COL, parse(F.col(line_col)))
+    """Add the parsed VARIANT column and the type of every checked path.
+
+    The two steps are separate projections: the optimizer does not merge a projection into one that
+    would repeat a costly expression, so each line is parsed once and each path typed once.
+    """
+    parsed = df.withColumn(VARIANT_COL, parse(F.col(line_col)))
+    return parsed.withColumns({col: _type_expr(path) for path, col in _TYPE_COLS.items()})
+
+
+def drop_checks(df: DataFrame) -> DataFrame:
+    """Remove the helper columns added by :func:`with_event` except the event itself."""
+    return df.drop(*_TYPE_COLS.values())
 
 
 def reject_reason(line_col: str = "line") -> Column:
@@ -181,13 +225,9 @@ def reject_reason(line_col: str = "line") -> Column:
     Needs the column added by :func:`with_event`.
     """
     event = F.col(VARIANT_COL)
-    required_broken = F.lit(False)
-    for name in REQUIRED_FIELDS:
-        required_broken = required_broken | falsy(name)
-    sentinel = F.coalesce((_type("id") == "STRING") & (_get_as("id", "string") == ZERO_UUID), F.lit(False))
-    mismatch = F.lit(False)
-    for _, broken in schema_rules(include_presence=False):
-        mismatch = mismatch | F.coalesce(broken, F.lit(False))
+    required_broken = any_true([c for name in REQUIRED_FIELDS for c in falsy(name)])
+    sentinel = F.coalesce(F.when(_type("id") == "STRING", _get_as("id", "string") == ZERO_UUID), F.lit(False))
+    mismatch = any_true([broken for _, broken in schema_rules(include_presence=False)])
     return (
         F.when(~is_single_object(F.col(line_col), event), F.lit("invalid_json"))
         .when(required_broken, F.lit("required"))
@@ -196,9 +236,19 @@ def reject_reason(line_col: str = "line") -> Column:
     )
 
 
+def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` computed once per row, even when later filters test it.
+
+    A filter on a plain projected column is pushed below the projection with the expression substituted,
+    which would repeat a large expression (and everything it reads) at every use. Producing the value
+    from a one-element ``explode`` keeps the filter above it.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def classify(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``reject_reason`` (NULL when valid) and keep the parsed event for flattening."""
-    return with_event(df, line_col).withColumn("reject_reason", reject_reason(line_col))
+    return evaluate_once(with_event(df, line_col), "reject_reason", reject_reason(line_col))
 
 
 def prepared_columns() -> list[Column]:
