@@ -20,21 +20,17 @@ from pyspark.sql import functions as F
 SPLIT_COL = "__split"
 
 
-def attach_hot_flag(df: DataFrame, key: Sequence[str], min_rows: int,
-                    max_hot_keys: int = 1_000_000) -> DataFrame:
+def attach_hot_flag(df: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
     """Add boolean ``__hot``: the row's key has more than ``min_rows`` rows.
 
-    The hot keys are found with a partially aggregated count. There are at most ``rows / min_rows`` of
-    them; the set is counted before it is broadcast, and a set larger than ``max_hot_keys`` is joined
-    by shuffle instead.
+    The hot keys come from a partially aggregated count. There can be at most ``rows / min_rows`` of
+    them, so the set is small by construction (a million keys for 10^12 rows at the default threshold
+    of the jobs) and is broadcast to the rows without another pass over the data.
     """
     hot = (df.dropna(subset=list(key)).groupBy(*key).count().where(F.col("count") > min_rows).select(*key)
            .withColumn("__hot", F.lit(True)))
-    n_hot = hot.count()
-    if n_hot == 0:
-        return df.withColumn("__hot", F.lit(False))
-    side = F.broadcast(hot) if n_hot <= max_hot_keys else hot
-    return df.join(side, on=list(key), how="left").withColumn("__hot", F.coalesce("__hot", F.lit(False)))
+    return (df.join(F.broadcast(hot), on=list(key), how="left")
+            .withColumn("__hot", F.coalesce("__hot", F.lit(False))))
 
 
 def time_split(ts: str, unit: str = "hour", hot_col: str | None = "__hot") -> Column:
