@@ -204,3 +204,31 @@ def infer_json(lines: DataFrame, keys: Iterable[str] = LINE_KEYS) -> DataFrame:
 
 def consent_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return infer_json(_lines(spark, tables_dir))
+
+
+def quarantine_round_trip(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Write every rejected line to ``path`` by batch and reason, then read the quarantine back."""
+    from stewardry.sources.sinks import read_partitioned, write_quarantine
+    rejects = prepare(lines)["rejects"]
+    write_quarantine(rejects, path)
+    schema = "file_name string, line_no int, line string, batch_id string, reject_reason string"
+    return read_partitioned(spark, path, schema, fmt="json").select(
+        "batch_id", "reject_reason", "file_name", "line_no", "line")
+
+
+def reject_quarantine_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stewardry.plans.replay import job_state_dir
+    path = f"{job_state_dir(spark, 'reject_quarantine', tables_dir)}/quarantine"
+    return quarantine_round_trip(spark, _lines(spark, tables_dir), path)
+
+
+def schema_findings(lines: DataFrame) -> DataFrame:
+    """For every object line, the sorted schema paths it breaks (presence of required fields included)."""
+    objects = cj.with_event(lines.select("file_name", "line_no", "line"))
+    objects = objects.where(cj.is_single_object(F.col("line"), F.col(cj.VARIANT_COL)))
+    return cj.evaluate_once(objects, "violations", cj.violations(include_presence=True)).select(
+        "file_name", "line_no", "violations", (F.size("violations") == 0).alias("conforms"))
+
+
+def consent_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schema_findings(_lines(spark, tables_dir))

@@ -31,6 +31,7 @@ from stewardry.functions.typing import (
 from stewardry.operators.history import changed_from_previous, close_intervals, flag_null_regressions
 from stewardry.operators.sequence import attach_hot_flag, time_split
 from stewardry.plans.consent_prepare import prepared_rows
+from stewardry.session import state_root
 from stewardry.sources.tables import read_table
 
 KEY = "phone_no"
@@ -65,16 +66,17 @@ def typed_batch(prepared: DataFrame) -> DataFrame:
     return to_history_types(prepared, keep=tuple(ROW_KEYS))
 
 
-def route(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def route(batch: DataFrame, stored: DataFrame, key: str = KEY, ts: str = "effective_ts") -> DataFrame:
     """Add ``route``: null_key, null_effective_ts, new, update or backdated (first match wins).
 
-    Phones compare exactly. A row is an update when its effective second is after the stored one's.
+    ``stored`` holds at most one row per key. Keys compare exactly. A row is an update when its
+    effective second is after the stored one's, so the same second or a replay is back-dated.
     """
-    s = stored.select(F.col(KEY).alias("_s_phone"), F.col("effective_ts").alias("_s_ts"))
-    joined = batch.join(s, batch[KEY] == s["_s_phone"], "left")
-    sec = F.date_trunc("second", F.col("effective_ts"))
-    routed = (F.when(F.col(KEY).isNull(), "null_key")
-              .when(F.col("effective_ts").isNull(), "null_effective_ts")
+    s = stored.select(F.col(key).alias("_s_phone"), F.col(ts).alias("_s_ts"))
+    joined = batch.join(s, batch[key] == s["_s_phone"], "left")
+    sec = F.date_trunc("second", F.col(ts))
+    routed = (F.when(F.col(key).isNull(), "null_key")
+              .when(F.col(ts).isNull(), "null_effective_ts")
               .when(F.col("_s_phone").isNull(), "new")
               .when(sec > F.date_trunc("second", F.col("_s_ts")), "update")
               .otherwise("backdated"))
@@ -90,6 +92,16 @@ class HistoryLoad:
     run_id: str = DEFAULT_RUN_ID
     run_ts: dt.datetime | None = None
     hot_key_rows: int = HOT_KEY_ROWS
+    # Cut the lineage after routing and after building the ordered sequence. Every later step reads
+    # these twice (rows and per-split summaries) and several outputs share them; a reliable checkpoint
+    # in the shared checkpoint folder computes them once and survives the loss of an executor.
+    checkpoint: bool = True
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        if not self.checkpoint:
+            return df
+        state_root(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def stored(self) -> DataFrame:
@@ -97,7 +109,7 @@ class HistoryLoad:
 
     @cached_property
     def routed(self) -> DataFrame:
-        return route(self.batch, self.stored)
+        return self._cut(route(self.batch, self.stored))
 
     @cached_property
     def affected_stored(self) -> DataFrame:
@@ -118,7 +130,7 @@ class HistoryLoad:
             "expiration_ts": F.lit(None).cast("timestamp"), "current_yn": F.lit(None).cast("string"),
         }).withColumn("_src", F.lit(1))
         rows = stored.withColumn("_src", F.lit(0)).unionByName(batch_rows)
-        return attach_hot_flag(rows, [KEY], self.hot_key_rows)
+        return self._cut(attach_hot_flag(rows, [KEY], self.hot_key_rows))
 
     @property
     def order(self) -> list[str]:
