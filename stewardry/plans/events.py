@@ -33,3 +33,18 @@ def event_states(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFra
 
 def event_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_states(read_table(spark, tables_dir, "events"))
+
+
+# Reference SQL (DuckDB) for event_state_history, used by the tests.
+EVENT_STATE_HISTORY_SQL = """
+WITH e AS (
+  SELECT user_id, ts, event_id, event_type FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+c AS (
+  SELECT *, lag(event_type) OVER o AS prev, row_number() OVER o AS rn FROM e
+  WINDOW o AS (PARTITION BY user_id ORDER BY ts, event_id, event_type)),
+k AS (SELECT * FROM c WHERE rn = 1 OR prev IS DISTINCT FROM event_type)
+SELECT user_id, event_type, date_trunc('second', ts) AS effective_ts,
+       date_trunc('second', lead(ts) OVER w) - INTERVAL 1 MILLISECOND AS expiration_ts,
+       CASE WHEN lead(ts) OVER w IS NULL THEN 'Y' ELSE 'N' END AS current_yn
+FROM k WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id, event_type)
+"""

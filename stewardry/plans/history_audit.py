@@ -125,3 +125,43 @@ def contact_suppression_list(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(r["promo_sms_consent_yn"] == "N", F.lit("sms_opt_out"))), lambda x: x.isNotNull())
     return latest.select(KEY, r["effective_ts"].alias("effective_ts"), reasons.alias("reasons")).where(
         F.size("reasons") > 0)
+
+
+# Reference SQL (DuckDB) for the read-side jobs, used by the tests.
+CURRENT_CONSENT_ROWS_SQL = "SELECT * FROM consent_history WHERE current_yn = 'Y'"
+
+DUPLICATE_VERSION_KEYS_SQL = """
+SELECT phone_no, date_trunc('second', effective_ts) AS effective_second, count(*) AS row_count
+FROM consent_history WHERE effective_ts IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+VERSION_AND_CURRENT_FLAG_SQL = """
+SELECT phone_no, id, effective_ts,
+       CAST(row_number() OVER w AS INTEGER) AS version,
+       CAST(count(*) OVER (PARTITION BY phone_no) AS INTEGER) AS max_version,
+       CASE WHEN row_number() OVER w = count(*) OVER (PARTITION BY phone_no) THEN 'Y' ELSE 'N' END AS current_yn
+FROM consent_history WHERE effective_ts IS NOT NULL
+WINDOW w AS (PARTITION BY phone_no ORDER BY effective_ts, id)
+"""
+
+EXPIRATION_TS_SQL = """
+SELECT phone_no, id, effective_ts,
+       date_trunc('second', lead(effective_ts) OVER w) - INTERVAL 1 MILLISECOND AS expiration_ts
+FROM consent_history WHERE effective_ts IS NOT NULL
+WINDOW w AS (PARTITION BY phone_no ORDER BY effective_ts, id)
+"""
+
+CONTACT_SUPPRESSION_LIST_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY phone_no ORDER BY effective_ts DESC, id DESC) AS rn
+  FROM consent_history WHERE effective_ts IS NOT NULL),
+l AS (
+  SELECT phone_no, effective_ts, list_filter([
+      CASE WHEN national_dnc_yn = 'Y' THEN 'national_dnc' END,
+      CASE WHEN promo_consent_yn IS DISTINCT FROM 'Y' THEN 'no_promo_consent' END,
+      CASE WHEN promo_dialer_consent_yn = 'N' THEN 'dialer_opt_out' END,
+      CASE WHEN promo_sms_consent_yn = 'N' THEN 'sms_opt_out' END], lambda x: x IS NOT NULL) AS reasons
+  FROM r WHERE rn = 1)
+SELECT * FROM l WHERE len(reasons) > 0
+"""

@@ -345,3 +345,21 @@ def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = consent.withColumn("header_only", F.lit(False)).unionByName(
         loans.withColumn("header_only", F.col("line_count") == 1))
     return out.select("source", "file_name", "batch_id", "line_count", F.col("byte_count").cast("bigint"), "header_only")
+
+
+# Reference SQL (DuckDB) for the line-level loan checks, used by the tests.
+EMPTY_FILE_CHECK_SQL = """
+SELECT file_name, count(*) FILTER (WHERE line_no > 1) AS row_count,
+       count(*) FILTER (WHERE line_no > 1) = 0 AS empty
+FROM loan_lines GROUP BY file_name
+"""
+
+FILE_INVENTORY_SQL = """
+SELECT 'consent' AS source, file_name, max(batch_id) AS batch_id, count(*) AS line_count,
+       CAST(sum(strlen(line) + 1) AS BIGINT) AS byte_count, false AS header_only
+FROM consent_lines GROUP BY file_name
+UNION ALL
+SELECT 'loan' AS source, file_name, NULL AS batch_id, count(*) AS line_count,
+       CAST(sum(strlen(line) + 1) AS BIGINT) AS byte_count, count(*) = 1 AS header_only
+FROM loan_lines GROUP BY file_name
+"""
