@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from stewardry.functions import consent_json as cj
 from stewardry.functions.typing import parse_utc_timestamp
 from stewardry.operators.ordinal import with_ordinal
-from stewardry.sources.tables import read_table
+from stewardry.sources.tables import read_table, spread
 
 LINE_KEYS = ["batch_id", "file_name", "line_no"]
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``reject_reason`` (NULL when valid) and the parsed event."""
-    return cj.classify(lines.select(*LINE_KEYS, "line"))
+    return cj.classify(spread(lines.select(*LINE_KEYS, "line")))
 
 
 def flatten_valid(classified: DataFrame, keys: Iterable[str] = LINE_KEYS) -> DataFrame:
