@@ -1,8 +1,8 @@
 """Column contracts from the exported governance catalog, and checks of file headers against them.
 
 The catalog export is three small tables (assets, relations, attributes). A contract is a DataFrame
-``(table_name, position, column_name, data_type, nullable)``; it is tiny next to the files, so checks
-attach it to every file as one broadcast row holding its ordered name list.
+``(table_name, position, column_name, data_type, nullable)``. It is read once to the driver as metadata
+(its size is checked) and enters the checks as literal arrays, so no join with the files is needed.
 """
 
 from __future__ import annotations
@@ -39,15 +39,22 @@ def contract_from_catalog(assets: DataFrame, relations: DataFrame, attributes: D
     )
 
 
-def contract_names(contract: DataFrame) -> DataFrame:
-    """One row: ``_contract`` (names ordered by position) and ``_join`` for attaching it by broadcast."""
-    ordered = F.transform(F.array_sort(F.collect_list(F.struct("position", "column_name"))), lambda s: s["column_name"])
-    return contract.agg(ordered.alias("_contract")).withColumn("_join", F.lit(1))
+# A contract larger than this is not a column list; refuse it rather than ship it to every task.
+MAX_CONTRACT_COLUMNS = 100_000
 
 
-def attach(df: DataFrame, single_row: DataFrame) -> DataFrame:
-    """Attach a one-row DataFrame to every row (broadcast equi-join on a constant)."""
-    return df.withColumn("_join", F.lit(1)).join(F.broadcast(single_row), on="_join").drop("_join")
+def contract_columns(contract: DataFrame) -> list[tuple[str, str]]:
+    """(column_name, data_type) of the contract ordered by position, read as bounded metadata."""
+    n = contract.count()
+    if n > MAX_CONTRACT_COLUMNS:
+        raise ValueError(f"contract has {n} columns, more than {MAX_CONTRACT_COLUMNS}")
+    rows = contract.select("position", "column_name", "data_type").collect()
+    rows.sort(key=lambda r: (r.position is not None, r.position if r.position is not None else 0, r.column_name or ""))
+    return [(r.column_name, r.data_type) for r in rows]
+
+
+def _names_literal(contract: DataFrame) -> Column:
+    return F.array(*[F.lit(name) for name, _ in contract_columns(contract)]).cast("array<string>")
 
 
 def normalize_type(t: Column) -> Column:
@@ -61,7 +68,7 @@ def column_set_findings(headers: DataFrame, contract: DataFrame) -> DataFrame:
     def norm(arr: Column) -> Column:
         return F.transform(arr, lambda n: F.lower(F.trim(n)))
 
-    files = attach(headers, contract_names(contract))
+    files = headers.withColumn("_contract", _names_literal(contract))
     expected = F.array_sort(F.array_distinct(norm(F.col("_contract"))))
     actual = F.array_sort(F.array_distinct(norm(F.col("header"))))
     out = files.select(
@@ -77,7 +84,7 @@ def column_set_findings(headers: DataFrame, contract: DataFrame) -> DataFrame:
 
 def column_order_findings(headers: DataFrame, contract: DataFrame) -> DataFrame:
     """Header positions (0-based, up to the shorter list) whose name differs from the contract's."""
-    files = attach(headers, contract_names(contract))
+    files = headers.withColumn("_contract", _names_literal(contract))
     pairs = F.arrays_zip(F.col("_contract").alias("expected"), F.col("header").alias("actual"))
     n = F.least(F.size("_contract"), F.size("header"))
     exploded = files.select("file_name", n.alias("_n"), F.posexplode(pairs).alias("position", "pair"))
@@ -88,9 +95,10 @@ def column_order_findings(headers: DataFrame, contract: DataFrame) -> DataFrame:
 
 def column_type_findings(observed: DataFrame, contract: DataFrame, files: DataFrame) -> DataFrame:
     """For each file and contract column, the declared type against the type found (NULL when absent)."""
-    declared = contract.agg(F.collect_list(F.struct("column_name", "data_type")).alias("_declared"))
-    per_file = attach(files.select("file_name").distinct(), declared.withColumn("_join", F.lit(1))).select(
-        "file_name", F.explode("_declared").alias("_c")).select("file_name", "_c.column_name", "_c.data_type")
+    declared = F.array(*[F.struct(F.lit(n).alias("column_name"), F.lit(t).cast("string").alias("data_type"))
+                         for n, t in contract_columns(contract)])
+    per_file = files.select("file_name").distinct().select("file_name", F.explode(declared).alias("_c")).select(
+        "file_name", "_c.column_name", "_c.data_type")
     found = observed.select("file_name", F.col("normalized_name").alias("column_name"),
                             F.col("data_type").alias("found_type")).dropDuplicates(["file_name", "column_name"])
     joined = per_file.join(found, on=["file_name", "column_name"], how="left")

@@ -18,6 +18,8 @@ from stewardry.operators.ordinal import with_ordinal
 from stewardry.sources.tables import read_table, spread
 
 LINE_KEYS = ["batch_id", "file_name", "line_no"]
+# Largest set of distinct top-level keys the key alignment accepts (every output row carries all of them).
+MAX_ALIGNED_KEYS = 10_000
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
@@ -169,15 +171,17 @@ def align_keys(lines: DataFrame) -> DataFrame:
     # Rebuilding the map applies the session's last-wins rule to keys repeated in one object.
     fields = F.map_from_arrays(F.map_keys(raw), F.map_values(raw))
     objects = objects.select("file_name", "line_no", fields.alias("_fields"))
-    all_keys = objects.select(F.explode(F.map_keys("_fields")).alias("k")).distinct()
-    # One row holding the sorted key set, attached to every line by a broadcast equi-join.
-    keyset = all_keys.agg(F.array_sort(F.collect_list("k")).alias("_keys")).withColumn("_one", F.lit(1))
-    joined = objects.withColumn("_one", F.lit(1)).join(F.broadcast(keyset), on="_one")
+    # The key set is metadata: gathered distinct, size-checked, and applied to every line as a literal.
+    keys = [r.k for r in objects.select(F.explode(F.map_keys("_fields")).alias("k")).distinct().limit(
+        MAX_ALIGNED_KEYS + 1).collect()]
+    if len(keys) > MAX_ALIGNED_KEYS:
+        raise ValueError(f"more than {MAX_ALIGNED_KEYS} distinct top-level keys")
+    key_array = F.array(*[F.lit(k) for k in sorted(keys)]).cast("array<string>")
     aligned = F.map_from_arrays(
-        F.col("_keys"),
-        F.transform("_keys", lambda k: F.when(F.map_contains_key("_fields", k), F.col("_fields")[k])
+        key_array,
+        F.transform(key_array, lambda k: F.when(F.map_contains_key("_fields", k), F.col("_fields")[k])
                     .otherwise(F.lit(""))))
-    return joined.select("file_name", "line_no", aligned.alias("fields"))
+    return objects.select("file_name", "line_no", aligned.alias("fields"))
 
 
 def align_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,9 +201,11 @@ def dated_export(spark: SparkSession, tables_dir: str, schema_name: str = DEFAUL
     audit = read_table(spark, tables_dir, "load_audit")
     check = freshness(audit, schema_name, table_name, now)
     rows = audit.where((F.col("schema_name") == schema_name) & (F.col("table_name") == table_name))
-    passed = check.where("passed").select(F.lit(1).alias("_j"))
-    gated = rows.withColumn("_j", F.lit(1)).join(F.broadcast(passed), on="_j").drop("_j")
-    out = gated.withColumn("export_date", export_folder_date(now))
+    # The gate is one row; the decision is taken once, before any table data is read.
+    passed = bool(check.first()["passed"])
+    out = rows.withColumn("export_date", export_folder_date(now))
+    if not passed:
+        out = out.limit(0)
     root = export_root or job_state_dir(spark, "dated_export", tables_dir)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_date").parquet(root)
     return spark.read.schema(out.schema).parquet(root)

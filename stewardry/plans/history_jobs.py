@@ -53,13 +53,15 @@ def chicago_wall_clock(now: dt.datetime | None = None) -> dt.datetime:
     return local
 
 
-def stored_current(history: DataFrame) -> DataFrame:
+def stored_current(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per phone, the current version (current_yn 'Y'); of several, the latest effective_ts, then the
-    greatest id. Aggregated with ``max_by`` so a phone with many rows is combined map-side."""
+    greatest id. Aggregated with ``max_by`` so a phone with many rows is combined map-side. Only
+    ``columns`` (default: all history columns) are read."""
+    cols = columns or HISTORY_COLUMNS
     current = history.where(F.col("current_yn") == "Y")
     order = F.struct(F.col("effective_ts"), F.col("id"))
-    picked = current.groupBy(KEY).agg(F.max_by(F.struct(*[F.col(c) for c in HISTORY_COLUMNS]), order).alias("_r"))
-    return picked.select("_r.*")
+    picked = current.groupBy(KEY).agg(F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), order).alias("_r"))
+    return picked.select(KEY, "_r.*").select(*cols)
 
 
 def typed_batch(prepared: DataFrame) -> DataFrame:
@@ -189,42 +191,43 @@ class HistoryLoad:
 
     @cached_property
     def counts(self) -> DataFrame:
-        """One row of route counts, plus distinct new phones and stored rows that received an update."""
+        """One row of route counts, plus distinct new phones and stored rows that received an update
+        (a phone routed to update always has exactly one stored current row)."""
         r = F.col("route")
-        row_counts = self.routed.agg(
+        return self.routed.agg(
             F.count_if(r == "new").alias("new_rows"),
             F.count_if(r == "update").alias("update_rows"),
             F.count_if(r == "backdated").alias("backdated_rows"),
             F.count_if(r == "null_key").alias("null_key_rows"),
             F.count_if(r == "null_effective_ts").alias("null_effective_rows"),
             F.count_distinct(F.when(r == "new", F.col(KEY))).alias("new_keys"),
+            F.count_distinct(F.when(r == "update", F.col(KEY))).alias("updated_keys"),
         )
-        updated = self.routed.where(r == "update").select(KEY).distinct()
-        updated_keys = self.stored.join(updated, on=KEY, how="left_semi").agg(F.count(F.lit(1)).alias("updated_keys"))
-        return row_counts.join(updated_keys, how="inner")
 
     @cached_property
     def reconciliation(self) -> DataFrame:
         """Rows at every stage: input + stored_added - rejects - drops = output."""
         r = F.col("route")
+
+        def stages(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
+            wide = df.agg(*[c.alias(s) for s, c in counts.items()])
+            pairs = ", ".join(f"'{s}', CAST(`{s}` AS BIGINT)" for s in counts)
+            return wide.select(F.expr(f"stack({len(counts)}, {pairs}) AS (stage, row_count)"))
+
         parts = [
-            self.routed.agg(
-                F.lit(1).alias("_o"),
-                F.count(F.lit(1)).alias("input"),
-                F.count_if(r == "null_key").alias("null_key"),
-                F.count_if(r == "null_effective_ts").alias("null_effective_ts"),
-                F.count_if(r == "backdated").alias("backdated")),
-            self.affected_stored.agg(F.lit(1).alias("_o"), F.count(F.lit(1)).alias("stored_added")),
-            self.regression.agg(F.lit(1).alias("_o"), F.count_if("_regressed").alias("null_regression")),
-            self.same_second.agg(F.lit(1).alias("_o"), F.count_if("_superseded").alias("same_second")),
-            self.collapsed.agg(F.lit(1).alias("_o"), F.count_if(~F.col("_changed")).alias("unchanged_dropped"),
-                               F.count_if("_changed").alias("output")),
+            stages(self.routed, {"input": F.count(F.lit(1)), "null_key": F.count_if(r == "null_key"),
+                                 "null_effective_ts": F.count_if(r == "null_effective_ts"),
+                                 "backdated": F.count_if(r == "backdated")}),
+            stages(self.affected_stored, {"stored_added": F.count(F.lit(1))}),
+            stages(self.regression, {"null_regression": F.count_if("_regressed")}),
+            stages(self.same_second, {"same_second": F.count_if("_superseded")}),
+            stages(self.collapsed, {"unchanged_dropped": F.count_if(~F.col("_changed")),
+                                    "output": F.count_if("_changed")}),
         ]
-        wide = parts[0]
+        out = parts[0]
         for p in parts[1:]:
-            wide = wide.join(p, on="_o")
-        stack = ", ".join(f"'{s}', CAST(`{s}` AS BIGINT)" for s in STAGES)
-        return wide.select(F.expr(f"stack({len(STAGES)}, {stack}) AS (stage, row_count)"))
+            out = out.unionByName(p)
+        return out
 
 
 def apply_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
@@ -291,7 +294,8 @@ def _flag_regressions(spark: SparkSession, tables_dir: str, mode: str) -> DataFr
     rows = _typed_rows(spark, tables_dir).withColumn("_src", F.lit(1))
     order = ["_src", "effective_ts", "file_name", "line_no"]
     if mode == "last_known":
-        stored = stored_current(read_table(spark, tables_dir, "consent_history"))
+        stored = stored_current(read_table(spark, tables_dir, "consent_history"),
+                                [KEY, "effective_ts", *CONSENT_FLAGS])
         stored = stored.join(rows.select(KEY).distinct(), on=KEY, how="left_semi").select(
             F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
             KEY, "effective_ts", *CONSENT_FLAGS).withColumn("_src", F.lit(0))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions.csv_fields import parse_fields, parse_header
@@ -95,8 +95,9 @@ def loan_contract(spark: SparkSession, tables_dir: str, drop_last: bool = False)
         read_table(spark, tables_dir, "catalog_assets"), read_table(spark, tables_dir, "catalog_relations"),
         read_table(spark, tables_dir, "catalog_attributes"), **LOAN_TAPE)
     if drop_last:
-        last = contract.agg(F.max("position").alias("_last"))
-        contract = contract.join(F.broadcast(last), F.col("position") < F.col("_last")).drop("_last")
+        # The contract is a few rows; one window over all of them finds the last position.
+        last = F.max("position").over(Window.partitionBy())
+        contract = contract.withColumn("_last", last).where(F.col("position") < F.col("_last")).drop("_last")
     return contract
 
 
@@ -239,7 +240,7 @@ def loan_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def null_vs_empty_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = data_rows(_lines(spark, tables_dir))
     short = F.size("fields") < F.coalesce(F.size("header"), F.lit(0))
-    empty = F.exists("fields", lambda v: v.isNull() | (F.trim(v) == ""))
+    empty = F.exists("fields", lambda v: v.isNull() | v.rlike(r"^\s*$"))
     issue = F.when(short, F.lit("null")).when(empty, F.lit("empty"))
     return rows.select("file_name", "line_no", issue.alias("issue")).where(F.col("issue").isNotNull())
 
@@ -266,7 +267,7 @@ def all_null_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = c.groupBy("file_name", "_pos").agg(
         F.first("column_name").alias("column_name"),
         F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.count_if(F.col("value").isNotNull() & (F.trim("value") == "")).alias("empty_count"),
+        F.count_if(F.col("value").isNotNull() & F.col("value").rlike(r"^\s*$")).alias("empty_count"),
         F.count(F.lit(1)).alias("row_count"))
     return stats.where(F.col("null_count") + F.col("empty_count") == F.col("row_count")).select(
         "file_name", F.col("_pos").alias("position"), "column_name", "null_count", "empty_count", "row_count")
