@@ -27,10 +27,11 @@ def attach_hot_flag(df: DataFrame, key: Sequence[str], min_rows: int) -> DataFra
     them, so the set is small by construction (a million keys for 10^12 rows at the default threshold
     of the jobs) and is broadcast to the rows without another pass over the data.
     """
-    hot = (df.dropna(subset=list(key)).groupBy(*key).count().where(F.col("count") > min_rows).select(*key)
-           .withColumn("__hot", F.lit(True)))
-    return (df.join(F.broadcast(hot), on=list(key), how="left")
-            .withColumn("__hot", F.coalesce("__hot", F.lit(False))))
+    hot = (df.groupBy(*key).count().where(F.col("count") > min_rows)
+           .select(*[F.col(k).alias(f"__h_{k}") for k in key]).withColumn("__hot", F.lit(True)))
+    cond = [F.col(k).eqNullSafe(F.col(f"__h_{k}")) for k in key]
+    joined = df.join(F.broadcast(hot), on=cond, how="left").drop(*[f"__h_{k}" for k in key])
+    return joined.withColumn("__hot", F.coalesce("__hot", F.lit(False)))
 
 
 def time_split(ts: str, unit: str = "hour", hot_col: str | None = "__hot") -> Column:
@@ -51,6 +52,7 @@ def with_sequence(
     seen: Sequence[str] = (),
     position: bool = False,
     size: bool = False,
+    last: Sequence[str] = (),
     prefix: str = "_",
 ) -> DataFrame:
     """Add per-key ordered context columns.
@@ -58,16 +60,17 @@ def with_sequence(
     ``order`` are column names sorted ascending, nulls first; together with ``key`` they should identify
     a row. Added columns: ``{prefix}has_prev``, ``{prefix}has_next``, ``{prefix}prev_<c>`` for ``lag``,
     ``{prefix}next_<c>`` for ``lead``, ``{prefix}seen_<c>`` (an earlier row has ``c`` not NULL) for
-    ``seen``, ``{prefix}pos`` (1-based) and ``{prefix}size`` (rows of the key) when asked.
+    ``seen``, ``{prefix}pos`` (1-based) and ``{prefix}size`` (rows of the key) when asked, and
+    ``{prefix}last_<c>`` (``c`` on the key's last row) for ``last``.
     """
     key = list(key)
     order = list(order)
     if split is None:
-        return _plain(df, key, order, lag, lead, seen, position, size, prefix)
-    return _split(df, key, order, split, lag, lead, seen, position, size, prefix)
+        return _plain(df, key, order, lag, lead, seen, position, size, last, prefix)
+    return _split(df, key, order, split, lag, lead, seen, position, size, last, prefix)
 
 
-def _plain(df, key, order, lag, lead, seen, position, size, prefix):
+def _plain(df, key, order, lag, lead, seen, position, size, last, prefix):
     w = Window.partitionBy(*key).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     rn = F.row_number().over(w)
@@ -85,10 +88,13 @@ def _plain(df, key, order, lag, lead, seen, position, size, prefix):
         cols[f"{prefix}pos"] = rn
     if size:
         cols[f"{prefix}size"] = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for c in last:
+        cols[f"{prefix}last_{c}"] = F.last(c).over(whole)
     return df.withColumns(cols)
 
 
-def _split(df, key, order, split, lag, lead, seen, position, size, prefix):
+def _split(df, key, order, split, lag, lead, seen, position, size, last, prefix):
     s = SPLIT_COL
     d = df.withColumn(s, split)
     w = Window.partitionBy(*key, s).orderBy(*order)
@@ -111,6 +117,8 @@ def _split(df, key, order, split, lag, lead, seen, position, size, prefix):
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in lag]), order_struct).alias("__tail"))
     if lead:
         aggs.append(F.min_by(F.struct(*[F.col(c) for c in lead]), order_struct).alias("__head"))
+    if last:
+        aggs.append(F.max_by(F.struct(*[F.col(c) for c in last]), order_struct).alias("__final"))
     for c in seen:
         aggs.append(F.bool_or(F.col(c).isNotNull()).alias(f"__any_{c}"))
     summary = d.groupBy(*key, s).agg(*aggs)
@@ -129,6 +137,9 @@ def _split(df, key, order, split, lag, lead, seen, position, size, prefix):
         stitched.append(F.lag("__tail").over(ws).alias("__prev_tail"))
     if lead:
         stitched.append(F.lead("__head").over(ws).alias("__next_head"))
+    if last:
+        all_splits = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        stitched.append(F.last("__final").over(all_splits).alias("__last_row"))
     for c in seen:
         stitched.append(F.coalesce(F.bool_or(f"__any_{c}").over(earlier), F.lit(False)).alias(f"__before_{c}"))
     summary = summary.select(*stitched)
@@ -152,5 +163,7 @@ def _split(df, key, order, split, lag, lead, seen, position, size, prefix):
         out[f"{prefix}pos"] = F.col("__n_before") + F.col("__rn")
     if size:
         out[f"{prefix}size"] = F.col("__n_total")
+    for c in last:
+        out[f"{prefix}last_{c}"] = F.col("__last_row")[c]
     helper = [c for c in joined.columns if c.startswith("__") and c not in df.columns]
     return joined.withColumns(out).drop(*helper)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stewardry.functions import consent_json as cj
 from stewardry.functions.typing import parse_utc_timestamp
 from stewardry.operators.ordinal import with_ordinal
+from stewardry.operators.sequence import attach_hot_flag, with_sequence
 from stewardry.sources.tables import read_table, spread
 
 LINE_KEYS = ["batch_id", "file_name", "line_no"]
@@ -37,24 +38,52 @@ def event_time(prepared: DataFrame | None = None) -> Column:
     return F.coalesce(parse_utc_timestamp(F.col("updatedAt")), parse_utc_timestamp(F.col("createdAt")))
 
 
+# A group of equal events with more rows than this is ranked in several tasks.
+HOT_GROUP_ROWS = 1_000_000
+# Line numbers per split of a hot group of copies from one file.
+LINES_PER_SPLIT = 1_000_000
+
+
+def latest_per_group(prepared: DataFrame, scope: Iterable[str], tie: tuple[str, str] = ("file_name", "line_no"),
+                     business: Iterable[str] = tuple(cj.PREPARED_BUSINESS)) -> DataFrame:
+    """The kept row of every group of equal business values within ``scope``: latest parsed time
+    (unparsable first), ties to the greatest (file, line). A ``max_by`` aggregate, combined map-side,
+    so a group of many copies never gathers in one task."""
+    d = prepared.withColumn("_time", event_time())
+    order = F.struct(F.col("_time"), F.col(tie[0]), F.col(tie[1]))
+    kept = d.groupBy(*scope, *business).agg(F.max_by(F.struct(*[F.col(c) for c in d.columns]), order).alias("_r"))
+    return kept.select("_r.*")
+
+
 def rank_duplicates(prepared: DataFrame, scope: Iterable[str], tie: tuple[str, str] = ("file_name", "line_no"),
-                    business: Iterable[str] = tuple(cj.PREPARED_BUSINESS)) -> DataFrame:
+                    business: Iterable[str] = tuple(cj.PREPARED_BUSINESS),
+                    hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Add ``_time`` (parsed event time), ``_rank`` (1 = kept) and ``_winner_time`` per group of rows with
     equal business values within ``scope``; latest time first (unparsable last), ties to the greatest
-    (file, line)."""
-    w = Window.partitionBy(*scope, *business).orderBy(
-        F.col("_time").desc_nulls_last(), F.col(tie[0]).desc(), F.col(tie[1]).desc())
-    return (prepared.withColumn("_time", event_time())
-            .withColumn("_rank", F.row_number().over(w))
-            .withColumn("_winner_time", F.first("_time").over(w)))
+    (file, line).
+
+    Ranks come from ordered windows that cut a large group into splits on a prefix of the sort key
+    (time, file, block of lines), so even copies with one timestamp spread over several tasks.
+    """
+    group = [*scope, *business]
+    d = attach_hot_flag(prepared.withColumn("_time", event_time()), group, hot_group_rows)
+    split = F.when(F.col("__hot"), F.struct(F.col("_time"), F.col(tie[0]),
+                                            F.floor(F.col(tie[1]) / LINES_PER_SPLIT).alias("_block")))
+    d = with_sequence(d, group, ["_time", tie[0], tie[1]], split=split, position=True, size=True,
+                      last=["_time"], prefix="_d_")
+    return d.withColumns({
+        "_rank": (F.col("_d_size") - F.col("_d_pos") + 1).cast("int"),
+        "_winner_time": F.col("_d_last__time"),
+    }).drop("__hot", *[c for c in d.columns if c.startswith("_d_")])
 
 
 def prepare(lines: DataFrame) -> dict[str, DataFrame]:
     """All outputs of the prepare step: ``prepared``, ``rejects`` and ``duplicates``."""
     classified = classified_lines(lines)
-    ranked = rank_duplicates(flatten_valid(classified), ["batch_id"])
+    flat = flatten_valid(classified)
+    ranked = rank_duplicates(flat, ["batch_id"])
     out_cols = LINE_KEYS + cj.PREPARED_NAMES
-    prepared = ranked.where(F.col("_rank") == 1).select(*out_cols)
+    prepared = latest_per_group(flat, ["batch_id"]).select(*out_cols)
     duplicates = ranked.where(F.col("_rank") > 1).select(
         *out_cols, F.col("_winner_time").alias("duplicate_ts"), F.col("_rank").alias("row_number"))
     rejects = classified.where(F.col("reject_reason").isNotNull()).select(
@@ -105,8 +134,8 @@ def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_keep_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Across all batches, the kept row of each group of equal business values."""
-    ranked = rank_duplicates(flatten_consent_paths(spark, tables_dir), [])
-    return ranked.where(F.col("_rank") == 1).select(
+    kept = latest_per_group(flatten_consent_paths(spark, tables_dir), [])
+    return kept.select(
         "file_name", "line_no", "batch_id", "phoneNumber", F.col("_time").alias("effective_time"))
 
 

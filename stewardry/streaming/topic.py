@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stewardry.functions import consent_json as cj
-from stewardry.plans.consent_prepare import rank_duplicates
+from stewardry.plans.consent_prepare import latest_per_group, rank_duplicates
 from stewardry.session import configure
 from stewardry.sources.sinks import write_partitioned, write_quarantine
 
@@ -122,10 +122,11 @@ def classify_records(records: DataFrame) -> DataFrame:
 def prepare_records(classified: DataFrame) -> dict[str, DataFrame]:
     """Flatten valid records and keep the latest per business values within each batch_date."""
     flat = cj.flatten(classified.where(F.col("reject_reason").isNull()), [*MESSAGE_KEYS, "batch_date"])
-    ranked = rank_duplicates(flat.withColumn("_k", F.struct(*MESSAGE_KEYS)), ["batch_date"], tie=("_k", "offset"))
+    keyed = flat.withColumn("_k", F.struct(*MESSAGE_KEYS))
+    ranked = rank_duplicates(keyed, ["batch_date"], tie=("_k", "offset"))
     cols = [*MESSAGE_KEYS, "batch_date", *cj.PREPARED_NAMES]
     return {
-        "prepared": ranked.where(F.col("_rank") == 1).select(*cols),
+        "prepared": latest_per_group(keyed, ["batch_date"], tie=("_k", "offset")).select(*cols),
         "duplicates": ranked.where(F.col("_rank") > 1).select(*MESSAGE_KEYS, "batch_date",
                                                               F.col("_winner_time").alias("duplicate_ts")),
         "rejects": classified.where(F.col("reject_reason").isNotNull()).select(
@@ -145,8 +146,9 @@ def topic_prepare_micro_batch(spark: SparkSession, out_dir: str):
         write_partitioned(rejects.withColumn("_epoch", F.lit(epoch_id)), f"{out_dir}/rejects", ["_epoch"])
         dates = flat.select("batch_date").distinct()
         staged = spark.read.parquet(f"{out_dir}/staged").join(dates, on="batch_date", how="left_semi")
-        ranked = rank_duplicates(staged.withColumn("_k", F.struct(*MESSAGE_KEYS)), ["batch_date"], tie=("_k", "offset"))
-        prepared = ranked.where(F.col("_rank") == 1).select(*MESSAGE_KEYS, "batch_date", *cj.PREPARED_NAMES)
+        keyed = staged.withColumn("_k", F.struct(*MESSAGE_KEYS))
+        prepared = latest_per_group(keyed, ["batch_date"], tie=("_k", "offset")).select(
+            *MESSAGE_KEYS, "batch_date", *cj.PREPARED_NAMES)
         write_partitioned(prepared.withColumn("_date", F.col("batch_date")), f"{out_dir}/prepared", ["_date"])
     return handle
 

@@ -78,3 +78,15 @@ def test_prepared_columns_are_typed(spark):
     assert types["busfunctionConsent_SERVICING_tcpaConsent_SMS_indicator"] == "boolean"
     assert types["createdAt"] == "string"
     assert len(df.columns) == 39
+
+
+def test_split_ranking_equals_plain_ranking(spark):
+    from stewardry.plans.consent_prepare import flatten_valid, rank_duplicates
+    copies = [GOOD] * 5 + [GOOD.replace('"source":"WEB"', '"source":"APP"')] * 3 + [GOOD.replace(
+        '"createdAt":"2024-01-01T10:00:00.250Z"', '"createdAt":"2024-01-01T10:00:00.250Z","updatedAt":"later"')]
+    flat = flatten_valid(classified_lines(_lines(spark, copies)))
+    cols = ["line_no", "_rank", "_winner_time"]
+    plain = rank_duplicates(flat, ["batch_id"]).select(*cols)
+    split = rank_duplicates(flat, ["batch_id"], hot_group_rows=0).select(*cols)
+    assert sorted(plain.collect()) == sorted(split.collect())
+    assert sorted(r._rank for r in plain.collect()) == [1, 1, 2, 2, 3, 3, 4, 5, 6]
