@@ -77,9 +77,12 @@ def rank_duplicates(prepared: DataFrame, scope: Iterable[str], tie: tuple[str, s
     }).drop("__hot", *[c for c in d.columns if c.startswith("_d_")])
 
 
-def prepare(lines: DataFrame) -> dict[str, DataFrame]:
-    """All outputs of the prepare step: ``prepared``, ``rejects`` and ``duplicates``."""
-    classified = classified_lines(lines)
+def prepare(lines: DataFrame, classified: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All outputs of the prepare step: ``prepared``, ``rejects`` and ``duplicates``.
+
+    ``classified`` may be passed in when the caller keeps the classified lines (for example persisted
+    while several outputs are written)."""
+    classified = classified if classified is not None else classified_lines(lines)
     flat = flatten_valid(classified)
     ranked = rank_duplicates(flat, ["batch_id"])
     out_cols = LINE_KEYS + cj.PREPARED_NAMES

@@ -17,9 +17,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
                       mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_cols``; with ``overwrite`` only written partitions change.
 
-    A partition with no rows gets no folder.
+    A partition with no rows gets no folder. Rows are rebalanced on the partition columns first, so each
+    output folder gets few files; adaptive execution still splits a folder whose rows are skewed.
     """
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_cols).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 

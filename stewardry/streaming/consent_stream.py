@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stewardry.functions.consent_json import PREPARED_NAMES
-from stewardry.plans.consent_prepare import LINE_KEYS, prepare
+from stewardry.plans.consent_prepare import LINE_KEYS, classified_lines, prepare
 from stewardry.plans.replay import prepare_all, replay_typed
 from stewardry.session import configure
 from stewardry.sources.sinks import read_marker, write_marker, write_partitioned, write_quarantine
@@ -46,12 +47,17 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 def prepare_micro_batch(out_dir: str):
     """Prepare the lines of one micro-batch (whole consent batches) and write every output by batch."""
     def handle(lines: DataFrame, epoch_id: int) -> None:
-        outputs = prepare(lines)
-        write_partitioned(outputs["prepared"], f"{out_dir}/prepared", ["batch_id"])
-        write_quarantine(outputs["rejects"], f"{out_dir}/rejects")
-        dups = outputs["duplicates"].select(*LINE_KEYS, "duplicate_ts", "row_number",
-                                            F.lit("duplicate").alias("reject_reason"))
-        write_quarantine(dups, f"{out_dir}/duplicates")
+        # Three outputs read the parsed lines; keep them for the duration of this micro-batch only.
+        classified = classified_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            outputs = prepare(lines, classified)
+            write_partitioned(outputs["prepared"], f"{out_dir}/prepared", ["batch_id"])
+            write_quarantine(outputs["rejects"], f"{out_dir}/rejects")
+            dups = outputs["duplicates"].select(*LINE_KEYS, "duplicate_ts", "row_number",
+                                                F.lit("duplicate").alias("reject_reason"))
+            write_quarantine(dups, f"{out_dir}/duplicates")
+        finally:
+            classified.unpersist()
     return handle
 
 
