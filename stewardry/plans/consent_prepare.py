@@ -268,3 +268,30 @@ def schema_findings(lines: DataFrame) -> DataFrame:
 
 def consent_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema_findings(_lines(spark, tables_dir))
+
+
+class BatchFailed(RuntimeError):
+    """Raised after writing when a batch has no lines or no valid line."""
+
+
+def run_prepare(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Prepare every batch of ``lines`` and write: prepared rows by batch, rejected lines as JSON by batch
+    and reason, duplicate losers with their winning time, and the per-batch validation summary. Raises
+    after writing when a batch has no valid line. Returns the summary as written."""
+    from pyspark import StorageLevel
+
+    from stewardry.sources.sinks import write_partitioned, write_quarantine
+    classified = classified_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        outputs = prepare(lines, classified)
+        write_partitioned(outputs["prepared"], f"{out_dir}/prepared", ["batch_id"])
+        write_quarantine(outputs["rejects"], f"{out_dir}/rejects")
+        write_quarantine(outputs["duplicates"].withColumn("reject_reason", F.lit("duplicate")), f"{out_dir}/duplicates")
+        write_partitioned(validation_counts(classified), f"{out_dir}/summary", ["batch_id"])
+    finally:
+        classified.unpersist()
+    summary = lines.sparkSession.read.parquet(f"{out_dir}/summary")
+    failed = [r.batch_id for r in summary.where("failed").select("batch_id").collect()]
+    if failed:
+        raise BatchFailed(f"batches with no valid line: {sorted(failed)}")
+    return summary

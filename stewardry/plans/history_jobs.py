@@ -338,3 +338,13 @@ def same_second_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              F.col("line_no").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") > 1).select(
         "file_name", "line_no", KEY, "effective_ts", sec.alias("effective_second"))
+
+
+def run_history_load(load: HistoryLoad, out_dir: str) -> DataFrame:
+    """Write one load: versions partitioned by year and month of their start, rejects as JSON by reason,
+    and the route counts for monitoring. Returns the counts as written."""
+    from stewardry.sources.sinks import write_partitioned
+    write_partitioned(load.versions, f"{out_dir}/versions", ["YEAR_EFFECTIVE_TIMESTAMP", "MONTH_EFFECTIVE_TIMESTAMP"])
+    write_partitioned(load.rejects, f"{out_dir}/rejects", ["reject_reason"], fmt="json")
+    load.counts.write.mode("overwrite").json(f"{out_dir}/counts")
+    return load.batch.sparkSession.read.json(f"{out_dir}/counts")

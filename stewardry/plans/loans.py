@@ -364,3 +364,27 @@ SELECT 'loan' AS source, file_name, NULL AS batch_id, count(*) AS line_count,
        CAST(sum(strlen(line) + 1) AS BIGINT) AS byte_count, count(*) = 1 AS header_only
 FROM loan_lines GROUP BY file_name
 """
+
+
+def run_quality_report(lines: DataFrame, report_contract: DataFrame, out_dir: str,
+                       share: float = REJECT_SHARE) -> DataFrame:
+    """Report-only check: write rejected rows and header order findings per file, then raise when a file
+    has more than ``share`` of its rows rejected or any order finding. Writes no clean output."""
+    from stewardry.sources.sinks import write_partitioned
+    rejects = report_rejects(lines)
+    write_partitioned(rejects.withColumn("_file", F.col("file_name")), f"{out_dir}/rejects", ["_file"])
+    findings = ct.column_order_findings(headers(lines), report_contract)
+    write_partitioned(findings.withColumn("_file", F.col("file_name")), f"{out_dir}/order", ["_file"])
+    rows = data_rows(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("total_rows"))
+    bad = rejects.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    ordered = findings.select("file_name").distinct().withColumn("order_mismatch", F.lit(True))
+    files = lines.select("file_name").distinct().join(rows, "file_name", "left").join(bad, "file_name", "left") \
+        .join(ordered, "file_name", "left")
+    verdict = files.select(
+        "file_name",
+        (F.coalesce("rejected_rows", F.lit(0)) > F.lit(share) * F.coalesce("total_rows", F.lit(0))).alias("too_many_rejects"),
+        F.coalesce("order_mismatch", F.lit(False)).alias("order_mismatch"))
+    failed = verdict.where(F.col("too_many_rejects") | F.col("order_mismatch")).count()
+    if failed:
+        raise LoanGateFailed(f"{failed} loan file(s) failed the report-only check; see {out_dir}")
+    return verdict

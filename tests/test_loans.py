@@ -73,3 +73,19 @@ def test_tag_pairs(spark):
     assert got[0] == {"a": "2", "u": "x:y"}
     assert got[1] == {}
     assert got[2] is None
+
+
+def test_gate_writes_then_raises(spark, tmp_path):
+    import pytest
+    contract = spark.createDataFrame([("T", 1, "A", "string", True), ("T", 2, "B", "string", True)],
+                                     "table_name string, position int, column_name string, data_type string, nullable boolean")
+    lines = _lines(spark, {"good.csv": ["A,B", "1,2", "3,4"], "bad.csv": ["B,A", "1,", "3,4"]})
+    with pytest.raises(L.LoanGateFailed):
+        L.run_quality_gate(lines, contract, str(tmp_path / "gate"))
+    verdicts = {r.file_name: r.passed for r in spark.read.parquet(str(tmp_path / "gate" / "verdicts")).collect()}
+    assert verdicts == {"good.csv": True, "bad.csv": False}
+    clean = spark.read.parquet(str(tmp_path / "gate" / "clean")).select("file_name").distinct().collect()
+    assert [r.file_name for r in clean] == ["good.csv"]
+    with pytest.raises(L.LoanGateFailed):
+        L.run_quality_report(lines, contract, str(tmp_path / "report"))
+    assert spark.read.parquet(str(tmp_path / "report" / "rejects")).count() == 1
