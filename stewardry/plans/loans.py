@@ -18,7 +18,7 @@ from stewardry.functions.text import clean_string
 from stewardry.operators import contracts as ct
 from stewardry.operators.history import state_history
 from stewardry.operators.sequence import attach_hot_flag, time_split
-from stewardry.sources.tables import read_table
+from stewardry.sources.tables import read_table, spread
 
 # Missing-value tokens: empty, one blank and the text None (exact).
 DEFAULT_TOKENS = ("", " ", "None")
@@ -46,7 +46,8 @@ def headers(lines: DataFrame) -> DataFrame:
 def data_rows(lines: DataFrame) -> DataFrame:
     """Data rows (after line 1) with their file's header: ``fields`` as parsed (empty is NULL) and
     ``values``, the fields aligned to the header (NULL when the row is too short, extras ignored)."""
-    rows = lines.where(F.col("line_no") > 1).select("file_name", "line_no", parse_fields(F.col("line")).alias("fields"))
+    body = spread(lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line"))
+    rows = body.select("file_name", "line_no", parse_fields(F.col("line")).alias("fields"))
     joined = rows.join(headers(lines), on="file_name", how="left")
     width = F.coalesce(F.size("header"), F.lit(0))
     aligned = F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))),

@@ -90,3 +90,23 @@ def test_split_ranking_equals_plain_ranking(spark):
     split = rank_duplicates(flat, ["batch_id"], hot_group_rows=0).select(*cols)
     assert sorted(plain.collect()) == sorted(split.collect())
     assert sorted(r._rank for r in plain.collect()) == [1, 1, 2, 2, 3, 3, 4, 5, 6]
+
+
+def test_ordinals_are_gap_free_with_sparse_line_numbers(spark):
+    from stewardry.operators.ordinal import with_ordinal
+    rows = [("b1", "a.json", 1), ("b1", "a.json", 2), ("b1", "b.json", 5), ("b1", "b.json", 9),
+            ("b2", "c.json", 1)]
+    df = spark.createDataFrame(rows, "batch_id string, file_name string, line_no int")
+    got = {(r.file_name, r.line_no): r.ordinal for r in with_ordinal(df, ["batch_id"]).collect()}
+    assert got == {("a.json", 1): 1, ("a.json", 2): 2, ("b.json", 5): 3, ("b.json", 9): 4, ("c.json", 1): 1}
+    glob = {(r.file_name, r.line_no): r.ordinal for r in with_ordinal(df, []).collect()}
+    assert sorted(glob.values()) == [1, 2, 3, 4, 5]
+
+
+def test_align_keys_marks_absent_and_null(spark):
+    from stewardry.plans.consent_prepare import align_keys
+    texts = ['{"a": "x", "b": null}', '{"c": {"z": 1, "y": [1, 2]}, "a": true}', "not json"]
+    got = {r.line_no: r.fields for r in align_keys(_lines(spark, texts)).collect()}
+    assert got[1] == {"a": "x", "b": None, "c": ""}
+    assert got[2] == {"a": "true", "b": "", "c": '{"z":1,"y":[1,2]}'}
+    assert 3 not in got
