@@ -54,3 +54,21 @@ def test_stream_prepare_equals_batch_after_restart(spark, sf0001):
     cs.stream_prepare(spark, f"{landing}/*", lines.schema, f"{root}/out", f"{root}/ck")
     streamed = cs.prepared_output(spark, f"{root}/out", lines.schema)
     assert _same(streamed, prepared_rows(lines))
+
+
+def test_publish_round_trip_without_resending(spark, sf0001):
+    from stewardry.functions.consent_json import PREPARED_NAMES
+    from stewardry.streaming import topic
+
+    prepared = prepared_rows(read_table(spark, sf0001, "consent_lines"))
+    root = tempfile.mkdtemp(prefix="run-")
+    prepared.write.parquet(f"{root}/prepared")
+    stream = spark.readStream.schema(prepared.schema).parquet(f"{root}/prepared")
+    for _ in range(2):
+        topic.publish(topic.to_records(stream), "parquet", {}, f"{root}/ck", path=f"{root}/topic")
+    sent = spark.read.parquet(f"{root}/topic")
+    assert sent.count() == prepared.count()
+    parsed = sent.select(F.from_json(F.decode("value", "UTF-8"), prepared.select(*PREPARED_NAMES).schema).alias("v"))
+    assert _same(parsed.select("v.*"), prepared.select(*PREPARED_NAMES))
+    keys = sent.select(F.decode("key", "UTF-8").alias("k")).where(F.col("k").isNotNull()).count()
+    assert keys == prepared.where(F.col("phoneNumber").isNotNull()).count()
