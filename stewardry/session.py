@@ -44,6 +44,8 @@ def build_session(master: str = "local[*]", app_name: str = "stewardry", shuffle
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Checkpoint files of DataFrames that are no longer referenced are removed by Spark itself.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
