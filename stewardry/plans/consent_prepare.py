@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stewardry.functions import consent_json as cj
 from stewardry.functions.typing import parse_utc_timestamp
 from stewardry.operators.ordinal import with_ordinal
-from stewardry.operators.sequence import attach_hot_flag, with_sequence
+from stewardry.operators.sequence import with_sequence
 from stewardry.sources.tables import read_table, spread
 
 LINE_KEYS = ["batch_id", "file_name", "line_no"]
@@ -58,23 +58,28 @@ def latest_per_group(prepared: DataFrame, scope: Iterable[str], tie: tuple[str,
 def rank_duplicates(prepared: DataFrame, scope: Iterable[str], tie: tuple[str, str] = ("file_name", "line_no"),
                     business: Iterable[str] = tuple(cj.PREPARED_BUSINESS),
                     hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Add ``_time`` (parsed event time), ``_rank`` (1 = kept) and ``_winner_time`` per group of rows with
-    equal business values within ``scope``; latest time first (unparsable last), ties to the greatest
-    (file, line).
+    """Rows of groups with more than one row (equal business values within ``scope``), with ``_time``
+    (parsed event time), ``_rank`` (1 = kept) and ``_winner_time``: latest time first (unparsable last),
+    ties to the greatest (file, line). Rows alone in their group are kept and have no rank here.
 
-    Ranks come from ordered windows that cut a large group into splits on a prefix of the sort key
-    (time, file, block of lines), so even copies with one timestamp spread over several tasks.
+    Group sizes come from a map-side-combined count; only rows of groups with copies are joined back
+    and ranked. Their ordered windows cut a large group into splits on a prefix of the sort key (time,
+    file, block of lines), so even copies with one timestamp spread over several tasks.
     """
     group = [*scope, *business]
-    d = attach_hot_flag(prepared.withColumn("_time", event_time()), group, hot_group_rows)
-    split = F.when(F.col("__hot"), F.struct(F.col("_time"), F.col(tie[0]),
-                                            F.floor(F.col(tie[1]) / LINES_PER_SPLIT).alias("_block")))
-    d = with_sequence(d, group, ["_time", tie[0], tie[1]], split=split, position=True, size=True,
-                      last=["_time"], prefix="_d_")
-    return d.withColumns({
+    d = prepared.withColumn("_time", event_time())
+    sizes = d.groupBy(*group).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(
+        *[F.col(c).alias(f"__g_{c}") for c in group], "__n")
+    cond = [F.col(c).eqNullSafe(F.col(f"__g_{c}")) for c in group]
+    copies = d.join(sizes, on=cond, how="inner").drop(*[f"__g_{c}" for c in group])
+    hot = F.col("__n") > hot_group_rows
+    split = F.when(hot, F.struct(F.col("_time"), F.col(tie[0]), F.floor(F.col(tie[1]) / LINES_PER_SPLIT).alias("_block")))
+    ranked = with_sequence(copies, group, ["_time", tie[0], tie[1]], split=split, position=True, size=True,
+                           last=["_time"], prefix="_d_")
+    return ranked.withColumns({
         "_rank": (F.col("_d_size") - F.col("_d_pos") + 1).cast("int"),
         "_winner_time": F.col("_d_last__time"),
-    }).drop("__hot", *[c for c in d.columns if c.startswith("_d_")])
+    }).drop("__n", *[c for c in ranked.columns if c.startswith("_d_")])
 
 
 def prepare(lines: DataFrame, classified: DataFrame | None = None) -> dict[str, DataFrame]:

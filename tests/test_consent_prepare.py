@@ -90,6 +90,8 @@ def test_split_ranking_equals_plain_ranking(spark):
     split = rank_duplicates(flat, ["batch_id"], hot_group_rows=0).select(*cols)
     assert sorted(plain.collect()) == sorted(split.collect())
     assert sorted(r._rank for r in plain.collect()) == [1, 1, 2, 2, 3, 3, 4, 5, 6]
+    lone = flatten_valid(classified_lines(_lines(spark, [GOOD])))
+    assert rank_duplicates(lone, ["batch_id"]).count() == 0
 
 
 def test_ordinals_are_gap_free_with_sparse_line_numbers(spark):
