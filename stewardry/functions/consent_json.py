@@ -214,7 +214,7 @@ def with_event(df: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.withColumns({col: _type_expr(path) for path, col in _TYPE_COLS.items()})
 
 
-def drop_checks(df: DataFrame) -> DataFrame:
+def drop_type_columns(df: DataFrame) -> DataFrame:
     """Remove the helper columns added by :func:`with_event` except the event itself."""
     return df.drop(*_TYPE_COLS.values())
 

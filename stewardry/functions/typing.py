@@ -29,6 +29,7 @@ def flag_to_yn(flag: Column) -> Column:
 
 
 def truncate_to_second(ts: Column) -> Column:
+    """Timestamp truncated to whole seconds."""
     return F.date_trunc("second", ts)
 
 
@@ -38,6 +39,7 @@ def expiration_from_next(next_ts: Column) -> Column:
 
 
 def camel_to_snake(name: str) -> str:
+    """camelCase name to snake_case."""
     out = []
     for i, ch in enumerate(name):
         if ch.isupper() and i > 0 and not name[i - 1].isupper():
@@ -98,6 +100,7 @@ ATTRIBUTE_COLUMNS = [c for c in BUSINESS_COLUMNS if c != "phone_no"]
 
 
 def history_name(prepared: str) -> str:
+    """History column name of a prepared column."""
     return HISTORY_RENAMES.get(prepared, camel_to_snake(prepared))
 
 

@@ -100,6 +100,7 @@ def prepare(lines: DataFrame, classified: DataFrame | None = None) -> dict[str,
 
 
 def prepared_rows(lines: DataFrame) -> DataFrame:
+    """Prepared, deduplicated rows of every batch in ``lines``."""
     return prepare(lines)["prepared"]
 
 
@@ -129,14 +130,17 @@ def consent_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_consent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every consent line with its first failing check (NULL when valid)."""
     return classified_lines(_lines(spark, tables_dir)).select(*LINE_KEYS, "reject_reason")
 
 
 def flatten_consent_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid consent lines as 36 flat prepared columns, before deduplication."""
     return flatten_valid(classified_lines(_lines(spark, tables_dir)))
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: files, records, valid lines and each reject reason; failed when nothing is valid."""
     return validation_counts(classified_lines(_lines(spark, tables_dir)))
 
 
@@ -222,6 +226,7 @@ def align_keys(lines: DataFrame) -> DataFrame:
 
 
 def align_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every object line with the union of all top-level keys of the table."""
     return align_keys(_lines(spark, tables_dir))
 
 
@@ -244,6 +249,7 @@ def infer_json(lines: DataFrame, keys: Iterable[str] = LINE_KEYS) -> DataFrame:
 
 
 def consent_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consent lines parsed with a schema inferred from all of them."""
     return infer_json(_lines(spark, tables_dir))
 
 
@@ -258,6 +264,7 @@ def quarantine_round_trip(spark: SparkSession, lines: DataFrame, path: str) -> D
 
 
 def reject_quarantine_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the reject quarantine by batch and reason and read it back."""
     from stewardry.plans.replay import job_state_dir
     path = f"{job_state_dir(spark, 'reject_quarantine', tables_dir)}/quarantine"
     return quarantine_round_trip(spark, _lines(spark, tables_dir), path)
@@ -272,6 +279,7 @@ def schema_findings(lines: DataFrame) -> DataFrame:
 
 
 def consent_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every object line with the schema paths it breaks."""
     return schema_findings(_lines(spark, tables_dir))
 
 

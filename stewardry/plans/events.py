@@ -32,6 +32,7 @@ def event_states(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFra
 
 
 def event_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-type states of every user of the events table, with validity intervals."""
     return event_states(read_table(spark, tables_dir, "events"))
 
 

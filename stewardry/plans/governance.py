@@ -36,6 +36,7 @@ def masking_policies(ddl: DataFrame) -> DataFrame:
 
 
 def sensitivity(policy: Column) -> Column:
+    """NON_SENSITIVE for a policy marked non-sensitive, else SENSITIVE when marked sensitive, else NULL."""
     return (F.when(policy.contains(NON_SENSITIVE_MARK), F.lit("NON_SENSITIVE"))
             .when(policy.contains(SENSITIVE_MARK), F.lit("SENSITIVE")))
 
@@ -50,10 +51,12 @@ def sensitivity_tags(ddl: DataFrame) -> DataFrame:
 
 
 def masking_policy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column and masking policy of every DDL line that declares one."""
     return masking_policies(read_table(spark, tables_dir, "ddl_lines"))
 
 
 def column_sensitivity_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sensitivity tag per column name from the DDL scripts."""
     return sensitivity_tags(read_table(spark, tables_dir, "ddl_lines"))
 
 
@@ -68,11 +71,13 @@ def description_parts(desc: Column) -> list[Column]:
 
 
 def ticket_fields(tickets: DataFrame) -> DataFrame:
+    """Ticket identity with the database, table and tags of its description."""
     return tickets.select("ticket_id", "number", "priority", F.col("sys_created_by").alias("requested_by"),
                           *description_parts(F.col("description")))
 
 
 def ticket_tag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Database, table and tag pairs of every ticket."""
     return ticket_fields(read_table(spark, tables_dir, "tickets"))
 
 
@@ -93,6 +98,7 @@ def envelope(events: DataFrame) -> DataFrame:
 
 
 def request_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket id and handler status code of every webhook call."""
     e = envelope(read_table(spark, tables_dir, "webhook_events"))
     status = (F.when(F.col("_unparsable"), F.lit(500)).when(F.col("ticket_id").isNull(), F.lit(400))
               .otherwise(F.lit(200)))
@@ -108,6 +114,7 @@ def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def webhook_ticket_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every webhook call with its ticket: found, unknown or missing."""
     j = _lookup(spark, tables_dir)
     lookup = (F.when(F.col("ticket_id").isNull() | F.col("_unparsable"), F.lit("missing"))
               .when(F.col("_tid").isNull(), F.lit("unknown")).otherwise(F.lit("found")))
@@ -161,6 +168,7 @@ def lineage_entries(manifests: DataFrame) -> DataFrame:
 
 
 def lineage_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All column lineage manifests as one table of documented columns."""
     return lineage_entries(read_table(spark, tables_dir, "lineage_manifests"))
 
 
@@ -185,10 +193,12 @@ def freshness(load_audit: DataFrame, schema_name: str, table_name: str, now: dt.
 
 def load_freshness_check(spark: SparkSession, tables_dir: str, schema_name: str = DEFAULT_SCHEMA,
                          table_name: str = DEFAULT_TABLE, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Whether the named table finished loading on today's Chicago date."""
     return freshness(read_table(spark, tables_dir, "load_audit"), schema_name, table_name, now)
 
 
 def export_folder_date(now: dt.datetime) -> Column:
+    """Chicago calendar date of ``now`` as yyyyMMdd."""
     return F.date_format(F.from_utc_timestamp(F.lit(now).cast("timestamp"), LOCAL_ZONE), "yyyyMMdd")
 
 

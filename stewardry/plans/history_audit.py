@@ -34,6 +34,7 @@ def versions_of(history: DataFrame) -> DataFrame:
 
 
 def version_and_current_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version number, version count and current flag of every stored version."""
     v = versions_of(_history(spark, tables_dir))
     return v.select(KEY, "id", "effective_ts", F.col("_version").alias("version"),
                     F.col("_versions").alias("max_version"),
@@ -41,11 +42,13 @@ def version_and_current_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expiration_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recomputed end of every stored version."""
     v = versions_of(_history(spark, tables_dir))
     return v.select(KEY, "id", "effective_ts", expiration_from_next(F.col("_next_ts")).alias("expiration_ts"))
 
 
 def duplicate_version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones with more than one stored version starting in the same second."""
     h = _history(spark, tables_dir).where(F.col("effective_ts").isNotNull())
     sec = F.date_trunc("second", "effective_ts")
     return h.groupBy(KEY, sec.alias("effective_second")).agg(F.count(F.lit(1)).alias("row_count")).where(
@@ -65,6 +68,7 @@ DEFAULT_AS_OF = dt.datetime(2024, 3, 31, 23, 59, 59)
 
 
 def consent_state_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each phone's consent flags at ``as_of``."""
     return state_as_of(_history(spark, tables_dir), as_of)
 
 

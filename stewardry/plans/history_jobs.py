@@ -65,6 +65,7 @@ def stored_current(history: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def typed_batch(prepared: DataFrame) -> DataFrame:
+    """Prepared rows typed into history form, keyed by file and line."""
     return to_history_types(prepared, keep=tuple(ROW_KEYS))
 
 
@@ -247,19 +248,23 @@ def _load(spark: SparkSession, tables_dir: str) -> HistoryLoad:
 
 
 def consent_typing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared consent rows of every batch in history form."""
     return typed_batch(prepared_rows(read_table(spark, tables_dir, "consent_lines")))
 
 
 def consent_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of the phones touched by all prepared rows, against the stored history."""
     return _load(spark, tables_dir).versions
 
 
 def consent_history_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history with the load's versions merged in."""
     load = _load(spark, tables_dir)
     return apply_versions(load.history, load.versions)
 
 
 def route_batch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route of every prepared row against the stored current version."""
     return _load(spark, tables_dir).routed.select(*ROW_KEYS, KEY, "effective_ts", "route")
 
 
@@ -273,14 +278,17 @@ def affected_current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and key counts of the load by route."""
     return _load(spark, tables_dir).counts
 
 
 def row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts at every stage of the load."""
     return _load(spark, tables_dir).reconciliation
 
 
 def current_consent_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row marked current."""
     history = read_table(spark, tables_dir, "consent_history")
     return history.where(F.col("current_yn") == "Y").select(*HISTORY_COLUMNS)
 
@@ -307,10 +315,12 @@ def _flag_regressions(spark: SparkSession, tables_dir: str, mode: str) -> DataFr
 
 
 def null_regression_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose consent flag turns NULL right after a Y or N."""
     return _flag_regressions(spark, tables_dir, "previous")
 
 
 def null_regression_last_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose consent flag is NULL after any earlier Y or N, the stored row first."""
     return _flag_regressions(spark, tables_dir, "last_known")
 
 
@@ -325,6 +335,7 @@ def dedup_keep_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collapse_unchanged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows that do not repeat the attributes of the row before them."""
     rows = attach_hot_flag(_typed_rows(spark, tables_dir), [KEY], HOT_KEY_ROWS)
     marked = changed_from_previous(rows, [KEY], ["effective_ts", "file_name", "line_no"], ATTRIBUTE_COLUMNS,
                                    time_split("effective_ts", "hour"))
@@ -332,6 +343,7 @@ def collapse_unchanged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def same_second_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All but the last typed row of each phone and second."""
     rows = _typed_rows(spark, tables_dir)
     sec = F.date_trunc("second", F.col("effective_ts"))
     w = Window.partitionBy(KEY, sec).orderBy(F.col("effective_ts").desc(), F.col("file_name").desc(),

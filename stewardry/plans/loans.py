@@ -77,6 +77,7 @@ def missing_flags(values: Column, tokens: Sequence[str]) -> Column:
 
 
 def with_missing(rows: DataFrame, tokens: Sequence[str] = DEFAULT_TOKENS) -> DataFrame:
+    """Add ``rejected`` and ``missing_columns`` for missing values and tokens."""
     flags = missing_flags(F.col("values"), tokens)
     names = F.filter(F.transform(F.arrays_zip(flags.alias("m"), F.col("header").alias("h")),
                                  lambda z: F.when(z["m"], z["h"])), lambda n: n.isNotNull())
@@ -84,6 +85,7 @@ def with_missing(rows: DataFrame, tokens: Sequence[str] = DEFAULT_TOKENS) -> Dat
 
 
 def is_ragged(rows_fields: Column, header: Column) -> Column:
+    """The row's field count differs from its header's."""
     return F.size(rows_fields) != F.coalesce(F.size(header), F.lit(0))
 
 
@@ -103,6 +105,7 @@ def loan_contract(spark: SparkSession, tables_dir: str, drop_last: bool = False)
 
 
 def observed(lines: DataFrame) -> DataFrame:
+    """Header fields of every file with position, name as written and normalised name."""
     h = headers(lines)
     return h.select("file_name", F.posexplode("header").alias("position", "column_name")).select(
         "file_name", F.col("position").cast("int").alias("position"), "column_name",
@@ -113,6 +116,7 @@ def observed(lines: DataFrame) -> DataFrame:
 
 
 def empty_files(lines: DataFrame) -> DataFrame:
+    """Per file: data rows and whether there are none."""
     counts = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("row_count"))
     return counts.withColumn("empty", F.col("row_count") == 0)
 
@@ -189,26 +193,32 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_csv_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of every loan row with its header name."""
     return cells(_lines(spark, tables_dir))
 
 
 def observed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns every loan file has, from its header."""
     return observed(_lines(spark, tables_dir))
 
 
 def contract_from_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loan tape column contract from the catalog export."""
     return loan_contract(spark, tables_dir)
 
 
 def column_set_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: header column set against the contract."""
     return ct.column_set_findings(headers(_lines(spark, tables_dir)), loan_contract(spark, tables_dir))
 
 
 def column_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: header positions whose name differs from the contract's."""
     return ct.column_order_findings(headers(_lines(spark, tables_dir)), loan_contract(spark, tables_dir))
 
 
 def column_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: contract columns whose type differs from the type found."""
     lines = _lines(spark, tables_dir)
     return ct.column_type_findings(observed(lines), loan_contract(spark, tables_dir), lines)
 
@@ -226,11 +236,13 @@ def nullability_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_missing_value_rows(spark: SparkSession, tables_dir: str, tokens: Sequence[str] = DEFAULT_TOKENS) -> DataFrame:
+    """Every loan row labelled clean or rejected for missing values."""
     rows = with_missing(data_rows(_lines(spark, tables_dir)), tokens)
     return rows.select("file_name", "line_no", "rejected", "missing_columns")
 
 
 def loan_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan rows with fewer non-null fields than header columns."""
     rows = data_rows(_lines(spark, tables_dir))
     non_null = F.size(F.filter("values", lambda v: v.isNotNull())).cast("int")
     width = F.coalesce(F.size("header"), F.lit(0)).cast("int")
@@ -239,6 +251,7 @@ def loan_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_vs_empty_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problem loan rows classed as short ('null') or with an empty field ('empty')."""
     rows = data_rows(_lines(spark, tables_dir))
     short = F.size("fields") < F.coalesce(F.size("header"), F.lit(0))
     empty = F.exists("fields", lambda v: v.isNull() | v.rlike(r"^\s*$"))
@@ -247,12 +260,14 @@ def null_vs_empty_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_null_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan rows with a NULL field, NULLs written as empty strings."""
     rows = data_rows(_lines(spark, tables_dir))
     return rows.where(F.exists("values", lambda v: v.isNull())).select(
         "file_name", "line_no", F.transform("values", lambda v: F.coalesce(v, F.lit(""))).alias("values"))
 
 
 def ragged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan rows whose field count differs from their header's."""
     rows = data_rows(_lines(spark, tables_dir))
     return rows.where(is_ragged(F.col("fields"), F.col("header"))).select(
         "file_name", "line_no", F.size("fields").cast("int").alias("field_count"),
@@ -260,10 +275,12 @@ def ragged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def empty_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan file: data rows and whether it is empty."""
     return empty_files(_lines(spark, tables_dir))
 
 
 def all_null_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan file, every column without a value in any row."""
     c = aligned_cells(data_rows(_lines(spark, tables_dir)))
     stats = c.groupBy("file_name", "_pos").agg(
         F.first("column_name").alias("column_name"),
@@ -275,14 +292,17 @@ def all_null_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_ratio_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan file: rejected share of rows and the 20% gate."""
     return reject_ratio(_lines(spark, tables_dir))
 
 
 def file_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One verdict per loan file with all failure reasons."""
     return verdicts(_lines(spark, tables_dir), loan_contract(spark, tables_dir))
 
 
 def loan_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows of every loan file with their reason (report-only check)."""
     return report_rejects(_lines(spark, tables_dir))
 
 
@@ -295,11 +315,13 @@ def distinct_loan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_loan_strings(spark: SparkSession, tables_dir: str, preset: str = "invisible") -> DataFrame:
+    """Every loan cell trimmed and cleaned with a preset."""
     c = cells(_lines(spark, tables_dir))
     return c.select("file_name", "line_no", "position", clean_string(F.col("value"), preset).alias("value"))
 
 
 def loan_column_profile_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Per loan file and column: rows, NULLs and approximate distinct values."""
     c = aligned_cells(data_rows(_lines(spark, tables_dir)))
     stats = c.groupBy("file_name", "_pos").agg(
         F.first("column_name").alias("column_name"),

@@ -49,6 +49,7 @@ def replay_typed(typed: DataFrame, history: DataFrame, run_id: str = DEFAULT_RUN
 
 def replay(lines: DataFrame, history: DataFrame, run_id: str = DEFAULT_RUN_ID,
            run_ts: dt.datetime | None = None) -> DataFrame:
+    """History after replaying every batch of ``lines`` in order on ``history``."""
     return replay_typed(prepare_all(lines), history, run_id, run_ts)
 
 

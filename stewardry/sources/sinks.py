@@ -57,6 +57,7 @@ def write_marker(spark: SparkSession, path: str, record: dict) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
+    """Read a progress record written by :func:`write_marker`; None when absent."""
     local = _local_path(path)
     if local is not None:
         if not os.path.exists(local):

@@ -8,6 +8,7 @@ from stewardry.session import configure
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -25,6 +25,7 @@ from stewardry.sources.sinks import read_marker, write_marker, write_partitioned
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of newly arrived files of one format and schema."""
     configure(spark)
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
@@ -78,6 +79,7 @@ def prepared_output(spark: SparkSession, out_dir: str, lines_schema: StructType)
 
 
 def reject_counts_micro_batch(out_dir: str):
+    """Handler writing per-batch reject counts of one micro-batch."""
     def handle(lines: DataFrame, epoch_id: int) -> None:
         outputs = prepare(lines)
         invalid = outputs["rejects"].select("batch_id", "reject_reason")
@@ -89,11 +91,13 @@ def reject_counts_micro_batch(out_dir: str):
 
 def stream_reject_counts(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
                          checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep per-batch reject counts current as lines arrive."""
     stream = file_stream(spark, source_dir, schema, max_files_per_trigger=max_files_per_trigger)
     return _run(stream, reject_counts_micro_batch(out_dir), checkpoint)
 
 
 def reject_counts_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The reject counts written so far."""
     return spark.read.parquet(f"{out_dir}/counts").select("batch_id", "reject_reason", "rejects")
 
 
@@ -129,10 +133,12 @@ def history_micro_batch(spark: SparkSession, base_history: DataFrame, state_dir:
 def stream_history(spark: SparkSession, source_dir: str, schema: StructType, history: DataFrame,
                    state_dir: str, run_id: str = "consent_stream_history",
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the history current as consent lines arrive, one micro-batch at a time."""
     stream = file_stream(spark, source_dir, schema, max_files_per_trigger=max_files_per_trigger)
     return _run(stream, history_micro_batch(spark, history, state_dir, run_id), f"{state_dir}/checkpoint")
 
 
 def current_history(spark: SparkSession, state_dir: str, base_history: DataFrame) -> DataFrame:
+    """The history as of the last committed micro-batch."""
     progress = read_marker(spark, f"{state_dir}/progress.json") or {}
     return spark.read.parquet(progress["history"]) if progress.get("history") else base_history

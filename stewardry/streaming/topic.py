@@ -154,6 +154,7 @@ def topic_prepare_micro_batch(spark: SparkSession, out_dir: str):
 
 
 def stream_topic_prepare(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Prepare consent records from the topic as they arrive."""
     q = (stream.writeStream.foreachBatch(topic_prepare_micro_batch(spark, out_dir))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -161,6 +162,7 @@ def stream_topic_prepare(spark: SparkSession, stream: DataFrame, out_dir: str, c
 
 
 def topic_prepared_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The prepared topic records written so far."""
     return spark.read.parquet(f"{out_dir}/prepared").select(*MESSAGE_KEYS, "batch_date", *cj.PREPARED_NAMES)
 
 
