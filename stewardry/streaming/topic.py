@@ -89,6 +89,17 @@ def split_frames(records: DataFrame) -> DataFrame:
         F.when(framed, F.expr("substring(value, 6)")).alias("payload"))
 
 
+def _avro_decoder(spark: SparkSession):
+    """``from_avro`` when Spark's Avro module is on the classpath, else None (probed by analysing a
+    one-off expression, since the Python function imports even without the module)."""
+    try:
+        from pyspark.sql.avro.functions import from_avro
+        spark.range(0).select(from_avro(F.lit(b"").cast("binary"), '"string"')).schema
+    except Exception:
+        return None
+    return from_avro
+
+
 def decode_frames(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Join each framed record to its schema (registry: schema_id, schema) and decode it with Avro when
     the Avro functions are available; ``status`` says what happened to each record."""
@@ -96,10 +107,7 @@ def decode_frames(records: DataFrame, registry: DataFrame) -> DataFrame:
     joined = frames.join(F.broadcast(registry.select("schema_id", "schema")), on="schema_id", how="left")
     status = (F.when(~F.col("framed"), F.lit("not_framed"))
               .when(F.col("schema").isNull(), F.lit("unknown_schema")))
-    try:
-        from pyspark.sql.avro.functions import from_avro
-    except ImportError:
-        from_avro = None
+    from_avro = _avro_decoder(records.sparkSession)
     schemas = [] if from_avro is None else [r["schema"] for r in registry.select("schema").distinct().collect()]
     decoded: Column = F.lit(None).cast("string")
     for schema in schemas:
