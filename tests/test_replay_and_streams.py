@@ -72,3 +72,19 @@ def test_publish_round_trip_without_resending(spark, sf0001):
     assert _same(parsed.select("v.*"), prepared.select(*PREPARED_NAMES))
     keys = sent.select(F.decode("key", "UTF-8").alias("k")).where(F.col("k").isNotNull()).count()
     assert keys == prepared.where(F.col("phoneNumber").isNotNull()).count()
+
+
+def test_stream_reject_counts_equal_batch_counts(spark, sf0001):
+    from stewardry.plans.consent_prepare import prepare
+
+    lines = read_table(spark, sf0001, "consent_lines")
+    root = tempfile.mkdtemp(prefix="run-")
+    lines.repartition(4, "batch_id").write.parquet(f"{root}/landing")
+    for _ in range(2):
+        cs.stream_reject_counts(spark, f"{root}/landing", lines.schema, f"{root}/out", f"{root}/ck")
+    streamed = cs.reject_counts_output(spark, f"{root}/out")
+    outputs = prepare(lines)
+    batch = (outputs["rejects"].select("batch_id", "reject_reason")
+             .unionByName(outputs["duplicates"].select("batch_id", F.lit("duplicate").alias("reject_reason")))
+             .groupBy("batch_id", "reject_reason").agg(F.count(F.lit(1)).alias("rejects")))
+    assert _same(streamed.withColumn("batch_id", F.col("batch_id").cast("string")), batch)
