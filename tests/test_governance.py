@@ -34,3 +34,19 @@ def test_lineage_bare_and_wrapped(spark):
     got = sorted((r.manifest_path, r.position, r.transformed_column_name, r.description, r.transformation_logic)
                  for r in G.lineage_entries(df).collect())
     assert got == [("m1", 0, "id", "", None), ("m1", 1, "x", None, None), ("m2", 0, "id", "", None)]
+
+
+def test_freshness_uses_chicago_calendar_date(spark):
+    import datetime as dt
+
+    rows = [(1, "edw", "t", dt.datetime(2024, 7, 1, 4, 30)),    # 2024-06-30 23:30 in Chicago (CDT)
+            (2, "edw", "t", dt.datetime(2024, 7, 1, 5, 30)),    # 2024-07-01 00:30 in Chicago
+            (3, "edw", "T", dt.datetime(2024, 6, 30, 12, 0)),   # other case: another table
+            (4, "edw", "t", None)]                              # still running
+    audit = spark.createDataFrame(rows, "load_id bigint, schema_name string, table_name string, load_end_time timestamp")
+    on_30th = G.freshness(audit, "edw", "t", dt.datetime(2024, 6, 30, 18, 0)).first()
+    assert (on_30th.loaded_tables, on_30th.passed) == (1, True)
+    on_29th = G.freshness(audit, "edw", "t", dt.datetime(2024, 6, 29, 18, 0)).first()
+    assert (on_29th.loaded_tables, on_29th.passed) == (0, False)
+    upper = G.freshness(audit, "edw", "T", dt.datetime(2024, 6, 30, 18, 0)).first()
+    assert upper.loaded_tables == 1
