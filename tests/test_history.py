@@ -100,3 +100,25 @@ def test_load_routes_and_versions(spark):
     merged = apply_versions(stored, load.versions)
     again = apply_versions(merged, load.versions)
     assert merged.exceptAll(again).count() == 0 and again.exceptAll(merged).count() == 0
+
+
+def test_typing_rules(spark):
+    from stewardry.functions.consent_json import PREPARED_COLUMNS
+    from stewardry.functions.typing import to_history_types
+
+    names = [n for n, _, _ in PREPARED_COLUMNS]
+    kinds = {n: k for n, _, k in PREPARED_COLUMNS}
+    base = {n: None for n in names}
+    rows = [dict(base, id="a", phoneNumber="p", appId="0123", uaiId="abc", customerAccountLookupId="99999999999999999999",
+                 createdAt="2024-01-01T10:00:00.123456789Z", updatedAt=None, busfunctionConsent_PROMOTIONAL_indicator=True),
+            dict(base, id="b", phoneNumber="p", appId="-7", createdAt="soon", updatedAt="2024-02-01T00:00:00Z",
+                 busfunctionConsent_PROMOTIONAL_indicator=False)]
+    schema = ", ".join(f"{n} {kinds[n]}" for n in names)
+    df = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schema)
+    out = {r.id: r for r in to_history_types(df.withColumn("file_name", F.lit("f")).withColumn("line_no", F.lit(1))).collect()}
+    a, b = out["a"], out["b"]
+    assert (a.application_id, a.uai_id, a.customer_account_lookup_id) == (123, None, None)
+    assert a.effective_ts == dt.datetime(2024, 1, 1, 10, 0, 0, 123456) and a.promo_consent_yn == "Y"
+    assert (a.YEAR_EFFECTIVE_TIMESTAMP, a.MONTH_EFFECTIVE_TIMESTAMP) == (2024, 1)
+    assert b.application_id == -7 and b.effective_ts == dt.datetime(2024, 2, 1) and b.promo_consent_yn == "N"
+    assert a.promo_dialer_consent_yn is None
