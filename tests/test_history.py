@@ -122,3 +122,16 @@ def test_typing_rules(spark):
     assert (a.YEAR_EFFECTIVE_TIMESTAMP, a.MONTH_EFFECTIVE_TIMESTAMP) == (2024, 1)
     assert b.application_id == -7 and b.effective_ts == dt.datetime(2024, 2, 1) and b.promo_consent_yn == "N"
     assert a.promo_dialer_consent_yn is None
+
+
+def test_load_with_every_phone_split_equals_plain_load(spark, sf0001):
+    from stewardry.plans.consent_prepare import prepared_rows
+    from stewardry.plans.history_jobs import typed_batch
+    from stewardry.sources.tables import read_table
+
+    batch = typed_batch(prepared_rows(read_table(spark, sf0001, "consent_lines")))
+    history = read_table(spark, sf0001, "consent_history")
+    run = dict(run_id="r", run_ts=dt.datetime(2024, 7, 1))
+    plain = HistoryLoad(batch, history, **run).versions
+    split = HistoryLoad(batch, history, hot_key_rows=0, **run).versions
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
