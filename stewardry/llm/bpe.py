@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from stewardry.sources.tables import read_table
 
@@ -181,7 +182,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(vocabulary)  # one vocabulary file of fixed size
     docs = docs.drop("ids", "decoded")
     text_at = docs.columns.index("text")
-    schema = docs.schema.add("ids", "array<int>").add("decoded", "string")
+    schema = StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = load_pairs(shared.value)
