@@ -69,8 +69,13 @@ PREPARED_BUSINESS = [n for n in PREPARED_NAMES if n != "id" and n not in PREPARE
 
 
 def parse(line: Column) -> Column:
-    """Line to VARIANT, NULL when it is not JSON."""
-    return F.try_parse_json(line)
+    """Line to VARIANT, NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value, so the line is parsed as the only element of an array: anything
+    that follows the value breaks the array or adds an element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_single_object(line: Column, event: Column) -> Column:
@@ -78,7 +83,10 @@ def is_single_object(line: Column, event: Column) -> Column:
     return F.coalesce(
         event.isNotNull()
         & line.rlike(r"^[ \t\r\n]*\{")
-        & line.rlike(r"\}[ \t\r\n]*$"),
+        & line.rlike(r"\}[ \t\r\n]*$")
+        # A bracket after a brace could close the wrapping array early; as an object's member it could not.
+        & F.when(line.rlike(r"\}[ \t\r\n]*\]"), F.try_parse_json(F.concat(F.lit('{"a":'), line, F.lit("}"))).isNotNull())
+        .otherwise(F.lit(True)),
         F.lit(False),
     )
 

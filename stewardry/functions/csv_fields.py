@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # One field after a leading comma: a quoted field ("" inside is a quote) or a run of non-commas.
 # The line is matched with a comma prepended, so every field, even the first and empty ones, is a
-# non-empty match.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# non-empty match. Possessive quantifiers keep the match of a long quoted field flat.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def raw_fields(line: Column) -> Column:

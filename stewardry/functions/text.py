@@ -20,7 +20,7 @@ CLEAN_PRESETS = {
 
 def trim_spaces(value: Column) -> Column:
     """Remove leading and trailing U+0020 only."""
-    return F.regexp_replace(value, r"^ +| +$", "")
+    return F.trim(value)
 
 
 def clean_string(value: Column, preset: str = "invisible") -> Column:

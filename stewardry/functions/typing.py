@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{0,9})?Z?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+def utc_timestamp(instant: dt.datetime) -> Column:
+    """Literal timestamp; an instant without a zone is in UTC, whatever zone this machine is in."""
+    return F.lit(instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def parse_utc_timestamp(text: Column) -> Column:
     """ISO-8601 UTC text to a timestamp truncated to microseconds; NULL when it does not parse."""
     return F.when(text.rlike(ISO_UTC_PATTERN), text.try_cast("timestamp"))

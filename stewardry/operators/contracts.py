@@ -39,15 +39,8 @@ def contract_from_catalog(assets: DataFrame, relations: DataFrame, attributes: D
     )
 
 
-# A contract larger than this is not a column list; refuse it rather than ship it to every task.
-MAX_CONTRACT_COLUMNS = 100_000
-
-
 def contract_columns(contract: DataFrame) -> list[tuple[str, str]]:
-    """(column_name, data_type) of the contract ordered by position, read as bounded metadata."""
-    n = contract.count()
-    if n > MAX_CONTRACT_COLUMNS:
-        raise ValueError(f"contract has {n} columns, more than {MAX_CONTRACT_COLUMNS}")
+    """(column_name, data_type) of the contract ordered by position: as many rows as one table has columns."""
     rows = contract.select("position", "column_name", "data_type").collect()
     rows.sort(key=lambda r: (r.position is not None, r.position if r.position is not None else 0, r.column_name or ""))
     return [(r.column_name, r.data_type) for r in rows]

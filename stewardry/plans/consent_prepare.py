@@ -7,6 +7,7 @@ the latest one. Rejected lines and duplicate losers go to a quarantine laid out
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,8 +20,6 @@ from stewardry.operators.sequence import with_sequence
 from stewardry.sources.tables import read_table, spread
 
 LINE_KEYS = ["batch_id", "file_name", "line_no"]
-# Largest set of distinct top-level keys the key alignment accepts (every output row carries all of them).
-MAX_ALIGNED_KEYS = 10_000
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
@@ -212,12 +211,9 @@ def align_keys(lines: DataFrame) -> DataFrame:
     # Rebuilding the map applies the session's last-wins rule to keys repeated in one object.
     fields = F.map_from_arrays(F.map_keys(raw), F.map_values(raw))
     objects = objects.select("file_name", "line_no", fields.alias("_fields"))
-    # The key set is metadata: gathered distinct, size-checked, and applied to every line as a literal.
-    keys = [r.k for r in objects.select(F.explode(F.map_keys("_fields")).alias("k")).distinct().limit(
-        MAX_ALIGNED_KEYS + 1).collect()]
-    if len(keys) > MAX_ALIGNED_KEYS:
-        raise ValueError(f"more than {MAX_ALIGNED_KEYS} distinct top-level keys")
-    key_array = F.array(*[F.lit(k) for k in sorted(keys)]).cast("array<string>")
+    # Every aligned row holds the whole key set, so the set is no larger than one row; it enters as one constant.
+    keys = [r.k for r in objects.select(F.explode(F.map_keys("_fields")).alias("k")).distinct().collect()]
+    key_array = F.from_json(F.lit(json.dumps(sorted(keys))), "array<string>")
     aligned = F.map_from_arrays(
         key_array,
         F.transform(key_array, lambda k: F.when(F.map_contains_key("_fields", k), F.col("_fields")[k])

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.text import labelled_value, tag_pairs
+from stewardry.functions.typing import utc_timestamp
 from stewardry.sources.tables import read_table
 
 MASKING_MARKER = "WITH MASKING POLICY"
@@ -183,7 +184,7 @@ LOCAL_ZONE = "America/Chicago"
 
 def freshness(load_audit: DataFrame, schema_name: str, table_name: str, now: dt.datetime) -> DataFrame:
     """Whether the table finished loading on today's Chicago calendar date (status is not consulted)."""
-    today = F.to_date(F.from_utc_timestamp(F.lit(now).cast("timestamp"), LOCAL_ZONE))
+    today = F.to_date(F.from_utc_timestamp(utc_timestamp(now), LOCAL_ZONE))
     ended = F.to_date(F.from_utc_timestamp(F.col("load_end_time"), LOCAL_ZONE))
     rows = load_audit.where((F.col("schema_name") == schema_name) & (F.col("table_name") == table_name)
                             & F.col("load_end_time").isNotNull() & (ended == today))
@@ -199,7 +200,7 @@ def load_freshness_check(spark: SparkSession, tables_dir: str, schema_name: str
 
 def export_folder_date(now: dt.datetime) -> Column:
     """Chicago calendar date of ``now`` as yyyyMMdd."""
-    return F.date_format(F.from_utc_timestamp(F.lit(now).cast("timestamp"), LOCAL_ZONE), "yyyyMMdd")
+    return F.date_format(F.from_utc_timestamp(utc_timestamp(now), LOCAL_ZONE), "yyyyMMdd")
 
 
 def dated_export(spark: SparkSession, tables_dir: str, schema_name: str = DEFAULT_SCHEMA,

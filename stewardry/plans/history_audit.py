@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.functions.typing import ALL_FLAGS, CONSENT_FLAGS, expiration_from_next
+from stewardry.functions.typing import ALL_FLAGS, CONSENT_FLAGS, expiration_from_next, utc_timestamp
 from stewardry.operators.history import close_intervals
 from stewardry.operators.sequence import attach_hot_flag, time_split, with_sequence
 from stewardry.sources.tables import read_table
@@ -57,7 +57,7 @@ def duplicate_version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per phone, the flags of the latest version starting at or before ``as_of`` (ties: greatest id)."""
-    rows = history.where(F.col("effective_ts") <= F.lit(as_of).cast("timestamp"))
+    rows = history.where(F.col("effective_ts") <= utc_timestamp(as_of))
     order = F.struct("effective_ts", "id")
     latest = rows.groupBy(KEY).agg(F.max_by(F.struct("effective_ts", *ALL_FLAGS), order).alias("_r"))
     return latest.select(KEY, "_r.effective_ts", *[F.col(f"_r.{f}").alias(f) for f in ALL_FLAGS])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.typing import (
     ALL_FLAGS, ATTRIBUTE_COLUMNS, CONSENT_FLAGS, HISTORY_COLUMNS, TYPED_COLUMNS, expiration_from_next,
-    to_history_types,
+    to_history_types, utc_timestamp,
 )
 from stewardry.operators.history import changed_from_previous, close_intervals, flag_null_regressions
 from stewardry.operators.sequence import attach_hot_flag, time_split
@@ -45,6 +45,11 @@ STAGES = ["input", "null_key", "null_effective_ts", "backdated", "stored_added",
           "same_second", "unchanged_dropped", "output"]
 
 
+def source_split() -> Column:
+    """Splits of a hot phone in the order of its rows: the stored row first, then the batch by hour."""
+    return F.struct(F.when(F.col("__hot"), F.col("_src")).otherwise(F.lit(0)), time_split("effective_ts", "hour"))
+
+
 def chicago_wall_clock(now: dt.datetime | None = None) -> dt.datetime:
     """Run time stamp: US Central wall time in whole seconds, as the history's audit columns hold it."""
     from zoneinfo import ZoneInfo
@@ -141,7 +146,7 @@ class HistoryLoad:
 
     @property
     def split(self) -> Column:
-        return time_split("effective_ts", "hour")
+        return source_split()
 
     @cached_property
     def regression(self) -> DataFrame:
@@ -166,7 +171,7 @@ class HistoryLoad:
         """The versions of the affected phones: 44 history columns."""
         kept = self.collapsed.where("_changed")
         closed = close_intervals(kept, [KEY], self.order, "effective_ts", self.split)
-        run_ts = F.lit(self.run_ts or chicago_wall_clock()).cast("timestamp")
+        run_ts = utc_timestamp(self.run_ts or chicago_wall_clock())
         from_batch = F.col("_src") == 1
         stamped = closed.withColumns({
             "expiration_ts": expiration_from_next(F.col("_next_ts")),
@@ -309,7 +314,7 @@ def _flag_regressions(spark: SparkSession, tables_dir: str, mode: str) -> DataFr
             KEY, "effective_ts", *CONSENT_FLAGS).withColumn("_src", F.lit(0))
         rows = stored.unionByName(rows.select("file_name", "line_no", KEY, "effective_ts", *CONSENT_FLAGS, "_src"))
     rows = attach_hot_flag(rows, [KEY], HOT_KEY_ROWS)
-    flagged = flag_null_regressions(rows, [KEY], order, CONSENT_FLAGS, mode, time_split("effective_ts", "hour"))
+    flagged = flag_null_regressions(rows, [KEY], order, CONSENT_FLAGS, mode, source_split())
     return flagged.where((F.col("_src") == 1) & (F.size("_regressed_flags") > 0)).select(
         "file_name", "line_no", KEY, F.col("_regressed_flags").alias("flags"))
 

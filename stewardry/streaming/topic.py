@@ -35,10 +35,11 @@ def topic_stream(spark: SparkSession, fmt: str, options: dict[str, str], path: s
 
 
 def project_messages(records: DataFrame) -> DataFrame:
-    """Key as UTF-8 text, value as lower-case hex, headers as given; NULL key or value stays NULL."""
+    """Key as UTF-8 text (other bytes become replacement characters), value as lower-case hex, headers as
+    given; NULL key or value stays NULL."""
     return records.select(
         "topic", "partition", "offset", "timestamp",
-        F.decode(F.col("key"), "UTF-8").alias("key_text"),
+        F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
         F.lower(F.hex(F.col("value"))).alias("value_hex"),
         "headers")
 
@@ -120,10 +121,10 @@ def decode_frames(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Records as lines: the value decoded as UTF-8 (a NULL value is invalid JSON), dated by the UTC day
+    """Records as lines: the value read as UTF-8 (NULL and other bytes are invalid JSON), dated by the UTC day
     of the record time."""
     lines = records.select(*MESSAGE_KEYS, F.date_format("timestamp", "yyyyMMdd").alias("batch_date"),
-                           F.coalesce(F.decode(F.col("value"), "UTF-8"), F.lit("")).alias("line"))
+                           F.coalesce(F.try_validate_utf8(F.col("value").cast("string")), F.lit("")).alias("line"))
     return cj.classify(lines)
 
 
