@@ -81,7 +81,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, target: float) -> tuple[
         return 0, np.zeros(len(lengths), np.int64)
     passes = int(target // total)
     budget = round(target - passes * total)
-    extra = np.floor(counts * (budget / total)).astype(np.int64)
+    # An even share of each length, less two documents that leave the knapsack its choice.
+    extra = np.maximum(np.floor(counts * (budget / total)).astype(np.int64) - 2, 0)
     left = budget - int((lengths * extra).sum())
     steps = int(np.ceil(np.log2(counts + 1)).sum())
     most = KNAPSACK_BITS // steps
