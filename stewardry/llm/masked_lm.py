@@ -24,6 +24,8 @@ DIMENSIONS = 16
 # Places of the words that are read, relative to the masked one.
 WINDOW = (-2, -1, 1, 2)
 BATCH = 16_384
+# Words multiplied at once: few enough for numpy to stay on the thread of its task, whose neighbours use the other cores.
+PIECE = 256
 RATE = 0.5
 # Rounds of training and averaging; each reads another part of the documents, all of them together everything.
 ROUNDS = 2
@@ -55,42 +57,49 @@ class Network:
 
     def step(self, around: np.ndarray, target: np.ndarray, rate: float = 0.0) -> np.ndarray:
         """Log-probability of each target given the classes around it; learns from them if ``rate`` is set."""
-        hidden = np.tanh(sum(self.words[i, around[i]] for i in range(len(WINDOW))))
-        group, member = np.divmod(target, SIDE)
-        logs, error = _softmax(hidden @ self.group + self.group_base, group)
-        back = error @ self.group.T
-        if rate:
-            self.group += rate * (hidden.T @ error) / len(target)
-            self.group_base += rate * error.mean(0)
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(SIDE + 1))
+        order = np.argsort((target // SIDE).astype(np.uint8), kind="stable")
+        around, (group, member) = around[:, order], np.divmod(target[order], SIDE)
+        hidden = np.tanh(sum(np.take(self.words[i], around[i], 0) for i in range(len(WINDOW)))).T
+        logs, back = np.zeros(len(target), np.float32), np.zeros(hidden.shape, np.float32)
+        ends = np.searchsorted(group, np.arange(SIDE + 1))
+        group_slope = np.zeros((DIMENSIONS + 1, SIDE), np.float32)
         for g in np.flatnonzero(np.diff(ends)):
-            rows = order[ends[g]:ends[g + 1]]
-            log, error = _softmax(hidden[rows] @ self.member[g] + self.member_base[g], member[rows])
-            logs[rows] += log
+            # Both softmaxes of the words of one group, side by side.
+            outputs = np.concatenate([self.group, self.member[g]], 1)
+            base = np.concatenate([self.group_base, self.member_base[g]])[:, None]
+            slope = np.zeros((DIMENSIONS + 1, 2 * SIDE), np.float32)
+            for a in range(ends[g], ends[g + 1], PIECE):
+                part = slice(a, min(a + PIECE, ends[g + 1]))
+                wanted = member[part], np.arange(part.stop - a)
+                logits = (outputs.T @ hidden[:, part] + base).reshape(2, SIDE, -1)
+                logits -= logits.max(1, keepdims=True)
+                odds = np.exp(logits)
+                total = odds.sum(1, keepdims=True)
+                logs[part] = logits[0, g] + logits[1][wanted] - np.log(total).sum((0, 1))
+                if rate:
+                    error = odds / -total
+                    error[0, g] += 1
+                    error[1][wanted] += 1
+                    error = error.reshape(2 * SIDE, -1)
+                    back[:, part] = outputs @ error
+                    slope[:-1] += hidden[:, part] @ error.T
+                    slope[-1] += error.sum(1)
             if rate:
-                back[rows] += error @ self.member[g].T
-                self.member[g] += rate * (hidden[rows].T @ error) / len(rows)
-                self.member_base[g] += rate * error.mean(0)
+                group_slope += slope[:, :SIDE]
+                slope *= rate / (ends[g + 1] - ends[g])
+                self.member[g] += slope[:-1, SIDE:]
+                self.member_base[g] += slope[-1, SIDE:]
         if rate:
-            back *= 1 - hidden * hidden
+            group_slope *= rate / len(target)
+            self.group += group_slope[:-1]
+            self.group_base += group_slope[-1]
+            back = (back * (1 - hidden * hidden)).astype(np.float64)
             for i in range(len(WINDOW)):
-                order = np.argsort(around[i], kind="stable")
-                seen, first, count = np.unique(around[i][order], return_index=True, return_counts=True)
-                self.words[i, seen] += rate * np.add.reduceat(back[order], first) / np.sqrt(count)[:, None]
-        return logs
-
-
-def _softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the targets, and its slope by the logits."""
-    logits -= logits.max(1, keepdims=True)
-    odds = np.exp(logits)
-    total = odds.sum(1, keepdims=True)
-    rows = np.arange(len(target))
-    logs = logits[rows, target] - np.log(total[:, 0])
-    error = odds / -total
-    error[rows, target] += 1
-    return logs, error
+                often = np.sqrt(np.maximum(np.bincount(around[i], minlength=CLASSES + 1), 1))
+                self.words[i] += (rate * np.stack([np.bincount(around[i], b, CLASSES + 1) for b in back]) / often).T
+        out = np.empty_like(logs)
+        out[order] = logs
+        return out
 
 
 def masked_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
