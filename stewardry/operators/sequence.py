@@ -7,39 +7,47 @@ crosses a split boundary (the last row, the first row, counts, whether a column
 small window over the summaries stitches the splits back together. The large side is shuffled once by
 ``(key, split)`` and keeps that partitioning through the stitching join; only summaries move again.
 
-With ``split=None`` the helper uses plain per-key windows, which is right when no key is large.
+With ``split=None`` the helper uses plain per-key windows, which is right when no key is large;
+:func:`by_heat` sends every key down the path that suits its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stewardry.session import state_root
+
 SPLIT_COL = "__split"
 
 
-def attach_hot_flag(df: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
-    """Add boolean ``__hot``: the row's key has more than ``min_rows`` rows.
+def _hot_keys(df: DataFrame, key: Sequence[str], min_rows: int) -> tuple[DataFrame, list[Column]]:
+    """Keys with more than ``min_rows`` rows, and the condition that joins them to the rows of ``df``."""
+    hot = df.groupBy(*key).count().where(F.col("count") > min_rows).select(*[F.col(k).alias(f"__h_{k}") for k in key])
+    return hot, [F.col(k).eqNullSafe(F.col(f"__h_{k}")) for k in key]
 
-    The hot keys come from a partially aggregated count. There can be at most ``rows / min_rows`` of
-    them, so the set is small by construction (a million keys for 10^12 rows at the default threshold
-    of the jobs) and is broadcast to the rows without another pass over the data.
-    """
-    hot = (df.groupBy(*key).count().where(F.col("count") > min_rows)
-           .select(*[F.col(k).alias(f"__h_{k}") for k in key]).withColumn("__hot", F.lit(True)))
-    cond = [F.col(k).eqNullSafe(F.col(f"__h_{k}")) for k in key]
-    joined = df.join(F.broadcast(hot), on=cond, how="left").drop(*[f"__h_{k}" for k in key])
+
+def attach_hot_flag(df: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
+    """Add boolean ``__hot``: the row's key has more than ``min_rows`` rows."""
+    hot, same_key = _hot_keys(df, key, min_rows)
+    joined = df.join(hot.withColumn("__hot", F.lit(True)), on=same_key, how="left").drop(*[f"__h_{k}" for k in key])
     return joined.withColumn("__hot", F.coalesce("__hot", F.lit(False)))
 
 
-def time_split(ts: str, unit: str = "hour", hot_col: str | None = "__hot") -> Column:
-    """Split value: the ``unit`` of ``ts`` for hot keys, one constant split for all others."""
-    cut = F.date_trunc(unit, F.col(ts))
-    if hot_col is None:
-        return cut
-    return F.when(F.col(hot_col), cut).otherwise(F.lit(0).cast("timestamp"))
+def by_heat(df: DataFrame, key: Sequence[str], min_rows: int, steps: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """``steps(rows, hot)`` for the rows of all keys, where ``hot`` asks for split windows.
+
+    Keys of up to ``min_rows`` rows go through plain windows, which need one shuffle; only rows of larger keys
+    take the split path. Finding the large keys counts ``df`` once, so give it rows that are cheap to read again.
+    """
+    hot, same_key = _hot_keys(df, key, min_rows)
+    state_root(df.sparkSession)
+    hot = hot.checkpoint()
+    if hot.isEmpty():
+        return steps(df, False)
+    return steps(df.join(hot, same_key, "left_anti"), False).unionByName(steps(df.join(hot, same_key, "left_semi"), True))
 
 
 def with_sequence(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.typing import expiration_from_next
 from stewardry.operators.history import state_history
-from stewardry.operators.sequence import attach_hot_flag, time_split
+from stewardry.operators.sequence import by_heat
 from stewardry.sources.tables import read_table
 
 # A key with more rows than this is cut by hour so that no single task sorts all of it.
@@ -19,9 +19,8 @@ def event_states(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFra
     interval: start at its second, end 1 ms before the next kept event's second, current on the last."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id", "ts", "event_id", "event_type")
-    rows = attach_hot_flag(rows, ["user_id"], hot_key_rows)
-    split = time_split("ts", "hour")
-    kept = state_history(rows, ["user_id"], ["ts", "event_id", "event_type"], "ts", ["event_type"], split)
+    kept = by_heat(rows, ["user_id"], hot_key_rows, lambda r, hot: state_history(
+        r, ["user_id"], ["ts", "event_id", "event_type"], "ts", ["event_type"], F.date_trunc("hour", "ts") if hot else None))
     return kept.select(
         "user_id",
         "event_type",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.typing import ALL_FLAGS, CONSENT_FLAGS, expiration_from_next, utc_timestamp
 from stewardry.operators.history import close_intervals
-from stewardry.operators.sequence import attach_hot_flag, time_split, with_sequence
+from stewardry.operators.sequence import by_heat, with_sequence
 from stewardry.sources.tables import read_table
 
 KEY = "phone_no"
@@ -21,16 +21,18 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "consent_history")
 
 
-def _ordered(history: DataFrame) -> DataFrame:
+def _in_order(history: DataFrame, hot_key_rows: int = HOT_KEY_ROWS, **context) -> DataFrame:
+    """Rows with a start, with the ordered ``context`` of :func:`with_sequence`; a hot phone is split by day."""
     rows = history.where(F.col("effective_ts").isNotNull())
-    return attach_hot_flag(rows, [KEY], HOT_KEY_ROWS)
+    return by_heat(rows, [KEY], hot_key_rows, lambda r, hot: with_sequence(
+        r, [KEY], ORDER, F.date_trunc("day", "effective_ts") if hot else None, **context))
 
 
-def versions_of(history: DataFrame) -> DataFrame:
+def versions_of(history: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per phone, rows in (effective_ts, id) order with 1-based version, row count and the current flag."""
-    closed = close_intervals(_ordered(history), [KEY], ORDER, "effective_ts",
-                             time_split("effective_ts", "day"), position=True)
-    return closed
+    rows = history.where(F.col("effective_ts").isNotNull())
+    return by_heat(rows, [KEY], hot_key_rows, lambda r, hot: close_intervals(
+        r, [KEY], ORDER, "effective_ts", F.date_trunc("day", "effective_ts") if hot else None, position=True))
 
 
 def version_and_current_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +76,7 @@ def consent_state_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 
 def daily_consent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes per UTC day, flag and transition (null-safe), between consecutive versions of a phone."""
-    rows = _ordered(_history(spark, tables_dir))
-    d = with_sequence(rows, [KEY], ORDER, split=time_split("effective_ts", "day"), lag=ALL_FLAGS, prefix="_p_")
+    d = _in_order(_history(spark, tables_dir), lag=ALL_FLAGS, prefix="_p_")
     changes = F.array(*[
         F.when(F.col("_p_has_prev") & ~F.col(f).eqNullSafe(F.col(f"_p_prev_{f}")),
                F.struct(F.lit(f).alias("flag"), F.col(f"_p_prev_{f}").alias("from_value"), F.col(f).alias("to_value")))
@@ -88,9 +89,7 @@ def daily_consent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per phone and failing check, the number of rows that break it."""
-    rows = _ordered(_history(spark, tables_dir))
-    d = with_sequence(rows, [KEY], ORDER, split=time_split("effective_ts", "day"), lead=["effective_ts"],
-                      prefix="_n_")
+    d = _in_order(_history(spark, tables_dir), lead=["effective_ts"], prefix="_n_")
     is_y = F.col("current_yn") == "Y"
     per_row = d.select(
         KEY,

@@ -29,7 +29,7 @@ from stewardry.functions.typing import (
     to_history_types, utc_timestamp,
 )
 from stewardry.operators.history import changed_from_previous, close_intervals, flag_null_regressions
-from stewardry.operators.sequence import attach_hot_flag, time_split
+from stewardry.operators.sequence import attach_hot_flag, by_heat
 from stewardry.plans.consent_prepare import prepared_rows
 from stewardry.session import state_root
 from stewardry.sources.tables import read_table
@@ -47,7 +47,7 @@ STAGES = ["input", "null_key", "null_effective_ts", "backdated", "stored_added",
 
 def source_split() -> Column:
     """Splits of a hot phone in the order of its rows: the stored row first, then the batch by hour."""
-    return F.struct(F.when(F.col("__hot"), F.col("_src")).otherwise(F.lit(0)), time_split("effective_ts", "hour"))
+    return F.struct("_src", F.date_trunc("hour", "effective_ts").alias("hour"))
 
 
 def chicago_wall_clock(now: dt.datetime | None = None) -> dt.datetime:
@@ -122,7 +122,7 @@ class HistoryLoad:
     @cached_property
     def affected_stored(self) -> DataFrame:
         """Stored current rows whose phone appears in the batch."""
-        phones = self.batch.where(F.col(KEY).isNotNull()).select(KEY)
+        phones = self.routed.where(F.col(KEY).isNotNull()).select(KEY)
         return self.stored.join(phones, on=KEY, how="left_semi")
 
     @cached_property
@@ -144,9 +144,10 @@ class HistoryLoad:
     def order(self) -> list[str]:
         return ["_src", "effective_ts", "file_name", "line_no"]
 
-    @property
-    def split(self) -> Column:
-        return source_split()
+    @cached_property
+    def split(self) -> Column | None:
+        """Splits of the hot phones; without any, all windows are plain and share one shuffle."""
+        return None if self.sequence.where("__hot").isEmpty() else F.when(F.col("__hot"), source_split())
 
     @cached_property
     def regression(self) -> DataFrame:
@@ -224,7 +225,7 @@ class HistoryLoad:
             stages(self.routed, {"input": F.count(F.lit(1)), "null_key": F.count_if(r == "null_key"),
                                  "null_effective_ts": F.count_if(r == "null_effective_ts"),
                                  "backdated": F.count_if(r == "backdated")}),
-            stages(self.affected_stored, {"stored_added": F.count(F.lit(1))}),
+            stages(self.sequence, {"stored_added": F.count_if(F.col("_src") == 0)}),
             stages(self.regression, {"null_regression": F.count_if("_regressed")}),
             stages(self.same_second, {"same_second": F.count_if("_superseded")}),
             stages(self.collapsed, {"unchanged_dropped": F.count_if(~F.col("_changed")),
@@ -303,8 +304,11 @@ def _typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(F.col(KEY).isNotNull() & F.col("effective_ts").isNotNull())
 
 
-def _flag_regressions(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
-    rows = _typed_rows(spark, tables_dir).withColumn("_src", F.lit(1))
+def _flag_regressions(spark: SparkSession, tables_dir: str, mode: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    state_root(spark)
+    # The parsed lines are read up to three times.
+    rows = _typed_rows(spark, tables_dir).select("file_name", "line_no", KEY, "effective_ts", *CONSENT_FLAGS).checkpoint()
+    rows = rows.withColumn("_src", F.lit(1))
     order = ["_src", "effective_ts", "file_name", "line_no"]
     if mode == "last_known":
         stored = stored_current(read_table(spark, tables_dir, "consent_history"),
@@ -312,9 +316,9 @@ def _flag_regressions(spark: SparkSession, tables_dir: str, mode: str) -> DataFr
         stored = stored.join(rows.select(KEY).distinct(), on=KEY, how="left_semi").select(
             F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
             KEY, "effective_ts", *CONSENT_FLAGS).withColumn("_src", F.lit(0))
-        rows = stored.unionByName(rows.select("file_name", "line_no", KEY, "effective_ts", *CONSENT_FLAGS, "_src"))
-    rows = attach_hot_flag(rows, [KEY], HOT_KEY_ROWS)
-    flagged = flag_null_regressions(rows, [KEY], order, CONSENT_FLAGS, mode, source_split())
+        rows = stored.unionByName(rows)
+    flagged = by_heat(rows, [KEY], hot_key_rows, lambda r, hot: flag_null_regressions(
+        r, [KEY], order, CONSENT_FLAGS, mode, source_split() if hot else None))
     return flagged.where((F.col("_src") == 1) & (F.size("_regressed_flags") > 0)).select(
         "file_name", "line_no", KEY, F.col("_regressed_flags").alias("flags"))
 
@@ -341,9 +345,10 @@ def dedup_keep_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collapse_unchanged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows that do not repeat the attributes of the row before them."""
-    rows = attach_hot_flag(_typed_rows(spark, tables_dir), [KEY], HOT_KEY_ROWS)
-    marked = changed_from_previous(rows, [KEY], ["effective_ts", "file_name", "line_no"], ATTRIBUTE_COLUMNS,
-                                   time_split("effective_ts", "hour"))
+    state_root(spark)
+    rows = _typed_rows(spark, tables_dir).select(*ROW_KEYS, KEY, "effective_ts", *ATTRIBUTE_COLUMNS).checkpoint()
+    marked = by_heat(rows, [KEY], HOT_KEY_ROWS, lambda r, hot: changed_from_previous(
+        r, [KEY], ["effective_ts", "file_name", "line_no"], ATTRIBUTE_COLUMNS, F.date_trunc("hour", "effective_ts") if hot else None))
     return marked.where("_changed").select("file_name", "line_no", KEY, "effective_ts")
 
 

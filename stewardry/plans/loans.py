@@ -17,7 +17,6 @@ from stewardry.functions.csv_fields import parse_fields, parse_header
 from stewardry.functions.text import clean_string
 from stewardry.operators import contracts as ct
 from stewardry.operators.history import state_history
-from stewardry.operators.sequence import attach_hot_flag, time_split
 from stewardry.sources.tables import read_table, spread
 
 # Missing-value tokens: empty, one blank and the text None (exact).
@@ -348,9 +347,8 @@ def loan_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     dated = picked.where(usable).withColumn("effective_date", F.try_to_date(F.col("_date"), "yyyy-MM-dd")) \
         .where(F.col("effective_date").isNotNull())
     per_date = dated.groupBy("loan_num", "effective_date").agg(F.max("primary_status").alias("primary_status"))
-    per_date = attach_hot_flag(per_date, ["loan_num"], 1_000_000)
-    kept = state_history(per_date, ["loan_num"], ["effective_date"], "effective_date", ["primary_status"],
-                         time_split("effective_date", "month"))
+    # One row per loan and day, so no loan has more rows than a task can sort.
+    kept = state_history(per_date, ["loan_num"], ["effective_date"], "effective_date", ["primary_status"])
     return kept.select(
         "loan_num", "primary_status", "effective_date",
         F.date_sub(F.col("_next_ts"), 1).alias("expiration_date"),

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.typing import HISTORY_COLUMNS, TYPED_COLUMNS
 from stewardry.operators.history import changed_from_previous, flag_null_regressions
-from stewardry.operators.sequence import attach_hot_flag, time_split, with_sequence
-from stewardry.plans.history_jobs import HistoryLoad, apply_versions
+from stewardry.operators.sequence import by_heat, with_sequence
+from stewardry.plans.events import event_states
+from stewardry.plans.history_audit import versions_of
+from stewardry.plans.history_jobs import HistoryLoad, _flag_regressions, apply_versions
+from stewardry.sources.tables import read_table
 
 T0 = dt.datetime(2024, 1, 1, 10, 0, 0)
 
@@ -35,11 +38,25 @@ def test_split_windows_equal_plain_windows(spark):
     rows = [("p", T0 + dt.timedelta(minutes=7 * i), i, ["A", None, "B"][i % 3]) for i in range(40)]
     rows += [("q", T0, 0, "A")]
     df = spark.createDataFrame(rows, "k string, ts timestamp, n int, v string")
-    hot = attach_hot_flag(df, ["k"], 5)
     kw = dict(lag=["v"], lead=["ts"], seen=["v"], position=True, size=True)
-    plain = with_sequence(hot, ["k"], ["ts", "n"], None, **kw).drop("__hot")
-    split = with_sequence(hot, ["k"], ["ts", "n"], time_split("ts", "hour"), **kw).drop("__hot")
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    plain = with_sequence(df, ["k"], ["ts", "n"], None, **kw)
+    for min_rows in (0, 5, 100):  # all keys are hot, one of them, none
+        found = by_heat(df, ["k"], min_rows, lambda r, hot: with_sequence(
+            r, ["k"], ["ts", "n"], F.date_trunc("hour", "ts") if hot else None, **kw))
+        assert sorted(plain.collect(), key=str) == sorted(found.collect(), key=str)
+
+
+@pytest.mark.parametrize("query", ["previous", "last_known", "events", "versions"])
+def test_queries_do_not_depend_on_what_counts_as_hot(spark, sf0001, query):
+    def run(**limit):
+        if query == "events":
+            return event_states(read_table(spark, sf0001, "events"), **limit)
+        if query == "versions":
+            return versions_of(read_table(spark, sf0001, "consent_history"), **limit)
+        return _flag_regressions(spark, sf0001, query, **limit)
+
+    rows = sorted(run().collect(), key=str)
+    assert rows and rows == sorted(run(hot_key_rows=0).collect(), key=str)
 
 
 def _typed(spark, rows):
