@@ -228,7 +228,7 @@ def nullability_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     strict = loan_contract(spark, tables_dir).where(F.col("nullable") == F.lit(False)).select(
         F.col("column_name").alias("_contract_name"))
     c = aligned_cells(data_rows(lines)).withColumn("_norm", F.upper(F.trim("column_name")))
-    hits = c.join(F.broadcast(strict), F.col("_norm") == F.col("_contract_name"))
+    hits = c.join(strict, F.col("_norm") == F.col("_contract_name"))
     counts = hits.groupBy("file_name", "_contract_name").agg(F.count_if(F.col("value").isNull()).alias("null_count"))
     return counts.where(F.col("null_count") > 0).select(
         "file_name", F.col("_contract_name").alias("column_name"), "null_count")

@@ -23,7 +23,7 @@ from stewardry.session import state_root
 from stewardry.sources.tables import read_table
 
 # Bumped when the layout or meaning of a job's state folder changes, so old state is never resumed.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 DEFAULT_RUN_ID = "consent_history_replay"
 
 

@@ -7,9 +7,10 @@ overwrite, so writing a batch again replaces only that batch's folders.
 from __future__ import annotations
 
 import json
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -34,38 +35,31 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: st
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
+MARKER = "number long, record string"
 
 
 def write_marker(spark: SparkSession, path: str, record: dict) -> None:
-    """Record a small JSON document (progress of a job). Written as a one-row JSON dataset so it works on
-    any file system Spark can write to."""
-    local = _local_path(path)
-    if local is not None:
-        os.makedirs(os.path.dirname(local) or ".", exist_ok=True)
-        tmp = local + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump(record, fh)
-        os.replace(tmp, local)
-        return
-    spark.createDataFrame([(json.dumps(record),)], "value string").write.mode("overwrite").text(path)
+    """Add a job's progress record to the folder ``path``, on the file system that Spark resolves it to.
+
+    Earlier records stay, so a write that stops halfway leaves the last complete one in force. One job writes
+    to a folder at a time.
+    """
+    number = (_last_marker(spark, path) or (0,))[0] + 1
+    spark.createDataFrame([(number, json.dumps(record))], MARKER).coalesce(1).write.mode("append").json(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """Read a progress record written by :func:`write_marker`; None when absent."""
-    local = _local_path(path)
-    if local is not None:
-        if not os.path.exists(local):
-            return None
-        with open(local) as fh:
-            return json.load(fh)
+    """The latest progress record of :func:`write_marker`; None when there is none. A folder that cannot be read raises."""
+    last = _last_marker(spark, path)
+    return json.loads(last[1]) if last else None
+
+
+def _last_marker(spark: SparkSession, path: str) -> tuple[int, str] | None:
     try:
-        row = spark.read.text(path).first()
-    except Exception:
-        return None
-    return json.loads(row["value"]) if row else None
+        records = spark.read.schema(MARKER).json(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    last = records.agg(F.max(F.struct("number", "record")).alias("last")).first()["last"]
+    return tuple(last) if last else None

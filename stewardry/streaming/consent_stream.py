@@ -110,23 +110,25 @@ def history_micro_batch(spark: SparkSession, base_history: DataFrame, state_dir:
 
     The new history goes to its own folder; the progress record is switched to it only after the write
     completes, so readers always see a complete table and a repeated micro-batch is skipped.
+    Lines of a batch that is not newer than the last one applied are kept under ``late``, by micro-batch.
     """
-    progress_path = f"{state_dir}/progress.json"
+    progress_path = f"{state_dir}/progress"
 
     def handle(lines: DataFrame, epoch_id: int) -> None:
         progress = read_marker(spark, progress_path) or {}
         if progress.get("epoch", -1) >= epoch_id:
             return
         current = spark.read.parquet(progress["history"]) if progress.get("history") else base_history
-        batch_ids = sorted(r["batch_id"] for r in lines.select("batch_id").distinct().collect())
-        last = progress.get("last_batch")
+        newest, last = lines.agg(F.max("batch_id")).first()[0], progress.get("last_batch")
         if last is not None:
+            late = lines.where(F.col("batch_id") <= last).withColumn("reject_reason", F.lit("late_batch"))
+            late.write.mode("overwrite").json(f"{state_dir}/late/{epoch_id:08d}")
             lines = lines.where(F.col("batch_id") > last)
         new_history = replay_typed(prepare_all(lines), current, run_id, run_ts)
         path = f"{state_dir}/history/{epoch_id:08d}"
         new_history.write.mode("overwrite").parquet(path)
         write_marker(spark, progress_path, {"epoch": epoch_id, "history": path,
-                                            "last_batch": batch_ids[-1] if batch_ids else last})
+                                            "last_batch": max(filter(None, (newest, last)), default=None)})
     return handle
 
 
@@ -140,5 +142,5 @@ def stream_history(spark: SparkSession, source_dir: str, schema: StructType, his
 
 def current_history(spark: SparkSession, state_dir: str, base_history: DataFrame) -> DataFrame:
     """The history as of the last committed micro-batch."""
-    progress = read_marker(spark, f"{state_dir}/progress.json") or {}
+    progress = read_marker(spark, f"{state_dir}/progress") or {}
     return spark.read.parquet(progress["history"]) if progress.get("history") else base_history

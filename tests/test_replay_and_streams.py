@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stewardry.plans import history_jobs as hj
 from stewardry.plans.consent_prepare import prepared_rows
 from stewardry.plans.replay import replay
+from stewardry.sources.sinks import read_marker, write_marker
 from stewardry.sources.tables import read_table
 from stewardry.streaming import consent_stream as cs
 
@@ -88,3 +89,26 @@ def test_stream_reject_counts_equal_batch_counts(spark, sf0001):
              .unionByName(outputs["duplicates"].select("batch_id", F.lit("duplicate").alias("reject_reason")))
              .groupBy("batch_id", "reject_reason").agg(F.count(F.lit(1)).alias("rejects")))
     assert _same(streamed.withColumn("batch_id", F.col("batch_id").cast("string")), batch)
+
+
+def test_history_stream_keeps_lines_of_late_batches(spark, sf0001):
+    lines = read_table(spark, sf0001, "consent_lines")
+    history = read_table(spark, sf0001, "consent_history")
+    old, new = sorted(r.batch_id for r in lines.select("batch_id").distinct().collect())[:2]
+    root = tempfile.mkdtemp(prefix="run-")
+    for batch in (new, old):
+        lines.where(F.col("batch_id") == batch).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        cs.stream_history(spark, f"{root}/landing", lines.schema, history, f"{root}/state")
+    stamps = ["created_by", "record_created_ts", "update_by", "record_update_ts"]
+    expected = replay(lines.where(F.col("batch_id") == new), history)
+    assert _same(cs.current_history(spark, f"{root}/state", history).drop(*stamps), expected.drop(*stamps))
+    late = spark.read.schema(lines.schema).json(f"{root}/state/late/*")
+    assert _same(late, lines.where(F.col("batch_id") == old))
+
+
+def test_progress_records(spark):
+    folder = tempfile.mkdtemp(prefix="run-") + "/progress"
+    assert read_marker(spark, folder) is None
+    for epoch in (9, 10):
+        write_marker(spark, folder, {"epoch": epoch})
+        assert read_marker(spark, folder) == {"epoch": epoch}
