@@ -1,15 +1,13 @@
-"""Batch-by-batch history replay as one distributed pass.
-
-Replaying batches in order makes a phone's versions depend on the state its earlier batches left, so
-the work per phone is sequential; phones are independent of each other. The rows are therefore
-hash-partitioned by phone, sorted by (phone, batch, time), and folded partition by partition with
-``mapInPandas``. The fold streams: it holds the rows of one phone's current batch and the phone's
-current version, never a whole phone or partition.
-
-The rules applied to each batch are those of :class:`stewardry.plans.history_jobs.HistoryLoad`: route
-against the current version, reject null regressions (seeded with the current version's flags), keep
-the last row of each second, drop rows that repeat their predecessor, and close each version at the
-next one.
+"""Batch-by-batch history loads as one distributed pass.
+
+Applying batches in order makes a phone's versions depend on the state its earlier batches left, so the work
+per phone is sequential; phones are independent of each other. Rows are therefore partitioned by phone, sorted
+by (phone, batch, time), and read once in that order. The fold remembers three rows of one phone, however many
+rows the phone has, and hands on every outcome as soon as it is certain.
+
+The rules are those of :class:`stewardry.plans.history_jobs.HistoryLoad`: route against the current version,
+reject null regressions (its flags count as known), keep the last row of each second, drop rows that repeat
+their predecessor, and close each version at the next one.
 """
 
 from __future__ import annotations
@@ -17,170 +15,137 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from stewardry.functions.typing import ATTRIBUTE_COLUMNS, BIGINT_IDS, CONSENT_FLAGS, HISTORY_COLUMNS
 
 KEY = "phone_no"
-SEQ = "_seq"
-_ORDER = ["_batch", "_src", "effective_ts", "file_name", "line_no"]
-
-
-def _clean(value):
-    if value is None:
-        return None
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return value
-
-
-def _second(ts: pd.Timestamp) -> pd.Timestamp:
-    return ts.floor("s")
-
+ROW = ["batch_id", "file_name", "line_no"]
+# Year and month follow from the start of a version and are added afterwards.
+CARRIED = [c for c in HISTORY_COLUMNS if not c.endswith("EFFECTIVE_TIMESTAMP")]
+SECOND = 1_000_000  # microseconds
+OUTPUT_ROWS = 5000
+
+
+def _is_number(name: str) -> bool:
+    """Ids, line numbers and timestamps (as microseconds, so that every year fits) travel as integers."""
+    return name.endswith("_ts") or name in (*BIGINT_IDS, "line_no")
+
+
+def _second(row: dict) -> int:
+    return row["effective_ts"] // SECOND
+
+
+class _PhoneHistory:
+    """The current version of one phone and the batch that is being applied to it."""
+
+    def __init__(self, stamps: dict):
+        self.stamps = stamps
+        self.current: dict | None = None
+
+    def open_batch(self, batch_id: str | None) -> None:
+        self.batch_id = batch_id
+        self.stored = self.before = self.current
+        self.known = {f for f in CONSENT_FLAGS if self.current and self.current[f] is not None}
+        self.waiting: dict | None = None  # the last row so far of its second
+
+    def reject_reason(self, row: dict) -> str | None:
+        if row[KEY] is None:
+            return "null_key"
+        if row["effective_ts"] is None:
+            return "null_effective_ts"
+        if self.stored and (self.stored["effective_ts"] is None or _second(row) <= _second(self.stored)):
+            return "backdated"
+        lost = any(row[f] is None for f in self.known)
+        self.known.update(f for f in CONSENT_FLAGS if row[f] is not None)
+        return "null_regression" if lost else None
+
+    def add(self, row: dict) -> Iterator[dict]:
+        reason = self.reject_reason(row)
+        if reason:
+            yield {**row, "reject_reason": reason}
+            return
+        if self.waiting and _second(self.waiting) == _second(row):
+            yield {**self.waiting, "reject_reason": "same_second"}
+        elif self.waiting:
+            yield from self.accept(self.waiting)
+        self.waiting = row
+
+    def accept(self, row: dict) -> Iterator[dict]:
+        repeats = self.before is not None and all(row[a] == self.before[a] for a in ATTRIBUTE_COLUMNS)
+        self.before = row
+        if repeats:
+            return
+        if self.current:
+            yield self.version(_second(row) * SECOND - 1000)
+        self.current = {**row, **self.stamps}
+
+    def close_batch(self) -> Iterator[dict]:
+        if self.waiting:
+            yield from self.accept(self.waiting)
+        if self.current:
+            yield self.version(None)
+
+    def version(self, end: int | None) -> dict:
+        return {**self.current, "batch_id": self.batch_id, "expiration_ts": end, "current_yn": "N" if end is not None else "Y"}
+
+
+def _outcomes(rows: Iterator[dict], stamps: dict) -> Iterator[dict]:
+    phone, place = _PhoneHistory(stamps), None
+    for row in rows:
+        here = (row[KEY], row["_src"], row["batch_id"])
+        if here != place:
+            if place and place[1]:
+                yield from phone.close_batch()
+            if not place or place[0] != row[KEY]:
+                phone = _PhoneHistory(stamps)
+            if row["_src"]:
+                phone.open_batch(row["batch_id"])
+            place = here
+        if row["_src"]:
+            yield from phone.add(row)
+        else:
+            phone.current = row
+    if place and place[1]:
+        yield from phone.close_batch()
 
-class _PhoneFold:
-    """Folds the batches of one phone; emits finished versions with the batch that last wrote them."""
 
-    def __init__(self, run_id: str, run_ts: pd.Timestamp):
-        self.run_id = run_id
-        self.run_ts = run_ts
-        self.reset()
+def fold_batches(typed: DataFrame, stored: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
+    """What loading the ``typed`` batches in ascending ``batch_id`` order does to the ``stored`` current rows.
 
-    def reset(self) -> None:
-        self.current: dict | None = None       # current version (a history row)
-        self.current_seq: str | None = None    # batch that last wrote it
-        self.touched = False                   # the phone appeared in some batch
-        self.out: list[dict] = []
+    One row for each version that a batch writes or writes again, with the 44 history columns and a null
+    ``reject_reason``, and one for each row that a batch rejects. All carry ``batch_id``, ``file_name`` and
+    ``line_no``. ``stored`` has at most one row per phone; ``run_ts`` without a zone is in UTC.
+    """
+    def plain(name: str) -> Column:
+        return F.unix_micros(F.col(name).cast("timestamp")).alias(name) if name.endswith("_ts") else F.col(name)
 
-    def _emit_current(self, next_start: pd.Timestamp | None, seq: str) -> None:
-        row = dict(self.current)
-        if next_start is not None:
-            row["expiration_ts"] = _second(next_start) - pd.Timedelta(milliseconds=1)
-            row["current_yn"] = "N"
-        else:
-            row["expiration_ts"] = None
-            row["current_yn"] = "Y"
-        row[SEQ] = seq
-        self.out.append(row)
-
-    def stored(self, row: dict) -> None:
-        self.current = row
-        self.current_seq = ""
-
-    def batch(self, batch_id: str, rows: list[dict]) -> None:
-        """Apply one batch's rows of this phone, in (effective_ts, file_name, line_no) order."""
-        self.touched = True
-        cur = self.current
-        cur_sec = _second(cur["effective_ts"]) if cur is not None else None
-        survivors = [r for r in rows if r["effective_ts"] is not None
-                     and (cur_sec is None or _second(r["effective_ts"]) > cur_sec)]
-        seen = {f: (cur is not None and cur[f] is not None) for f in CONSENT_FLAGS}
-        remaining = []
-        for r in survivors:
-            regressed = any(r[f] is None and seen[f] for f in CONSENT_FLAGS)
-            for f in CONSENT_FLAGS:
-                if r[f] is not None:
-                    seen[f] = True
-            if not regressed:
-                remaining.append(r)
-        last_of_second = []
-        for i, r in enumerate(remaining):
-            nxt = remaining[i + 1] if i + 1 < len(remaining) else None
-            if nxt is None or _second(nxt["effective_ts"]) != _second(r["effective_ts"]):
-                last_of_second.append(r)
-        prev = cur
-        kept = []
-        for r in last_of_second:
-            if prev is not None and all(r[a] == prev[a] for a in ATTRIBUTE_COLUMNS):
-                prev = r
-                continue
-            kept.append(r)
-            prev = r
-        for r in kept:
-            version = {c: r.get(c) for c in HISTORY_COLUMNS}
-            version.update(created_by=self.run_id, record_created_ts=self.run_ts,
-                           update_by=self.run_id, record_update_ts=self.run_ts)
-            if self.current is not None:
-                self._emit_current(version["effective_ts"], batch_id)
-            self.current = version
-            self.current_seq = batch_id
-        if not kept and self.current is not None:
-            # The load re-writes the current version unchanged.
-            self.current_seq = batch_id
-
-    def finish(self) -> list[dict]:
-        if self.current is not None and self.touched:
-            self._emit_current(None, self.current_seq)
-        out, self.out = self.out, []
-        return out
-
-
-def _fold(run_id: str, run_ts: pd.Timestamp):
-    def fold_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fold = _PhoneFold(run_id, run_ts)
-        phone = None
-        group_key = None
-        group: list[dict] = []
-
-        def flush_group():
-            if group_key is not None and group_key[1] != "":
-                fold.batch(group_key[1], group)
-
-        for frame in frames:
-            records = frame.to_dict("records")
-            out: list[dict] = []
-            for raw in records:
-                row = {k: _clean(v) for k, v in raw.items()}
-                key = (row[KEY], row["_batch"])
-                if key != group_key:
-                    flush_group()
-                    group = []
-                    if row[KEY] != phone:
-                        out.extend(fold.finish())
-                        fold.reset()
-                        phone = row[KEY]
-                    group_key = key
-                if row["_src"] == 0:
-                    fold.stored(row)
-                else:
-                    group.append(row)
-            if out:
-                yield pd.DataFrame(out, columns=HISTORY_COLUMNS + [SEQ])
-        flush_group()
-        out = fold.finish()
-        if out:
-            yield pd.DataFrame(out, columns=HISTORY_COLUMNS + [SEQ])
-
-    return fold_partition
-
-
-def replay_versions(typed: DataFrame, stored: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
-    """Versions written by replaying ``typed`` batches (column ``batch_id``) over the ``stored`` current
-    rows, each with ``_seq``, the batch that last wrote it."""
-    batch_rows = typed.where(F.col(KEY).isNotNull()).select(
-        F.col("batch_id").cast("string").alias("_batch"), F.lit(1).alias("_src"), "file_name", "line_no",
-        *[F.col(c) for c in HISTORY_COLUMNS[:36]])
-    phones = batch_rows.select(KEY).distinct()
-    stored_rows = stored.join(phones, on=KEY, how="left_semi").select(
-        F.lit("").alias("_batch"), F.lit(0).alias("_src"), F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"), *[F.col(c) for c in HISTORY_COLUMNS])
+    phones = typed.select(KEY).distinct()
+    batch_rows = typed.select(*ROW, F.lit(1).alias("_src"), *[plain(c) for c in CARRIED if c in typed.columns])
+    stored_rows = stored.join(phones, KEY, "left_semi").select(F.lit(0).alias("_src"), *[plain(c) for c in CARRIED])
     rows = stored_rows.unionByName(batch_rows, allowMissingColumns=True)
-    # Large ids travel as text so that pandas never turns them into floats.
-    rows = rows.withColumns({c: F.col(c).cast("string") for c in BIGINT_IDS})
-    rows = rows.repartition(KEY).sortWithinPartitions(KEY, *_ORDER)
-    text_ids = {c: StringType() for c in BIGINT_IDS}
-    fields = [StructField(f.name, text_ids.get(f.name, f.dataType), True)
-              for f in stored.select(*HISTORY_COLUMNS).schema.fields]
-    schema = StructType(fields + [StructField(SEQ, StringType(), True)])
-    folded = rows.mapInPandas(_fold(run_id, pd.Timestamp(run_ts)), schema)
-    return folded.withColumns({
-        **{c: F.col(c).cast("bigint") for c in BIGINT_IDS},
-        "YEAR_EFFECTIVE_TIMESTAMP": F.coalesce("YEAR_EFFECTIVE_TIMESTAMP", F.year("effective_ts")),
-        "MONTH_EFFECTIVE_TIMESTAMP": F.coalesce("MONTH_EFFECTIVE_TIMESTAMP", F.month("effective_ts")),
-    })
+    # Rows without a phone need no order, so they are spread by their place instead of meeting in one task.
+    rows = (rows.repartition(F.coalesce(KEY, F.concat_ws(":", *ROW)))
+            .sortWithinPartitions(KEY, "_src", "batch_id", "effective_ts", "file_name", "line_no"))
+
+    columns = [*ROW, "reject_reason", *CARRIED]
+    schema = pa.schema([(c, pa.int64() if _is_number(c) else pa.string()) for c in columns])
+    micros = int((run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=dt.timezone.utc)).timestamp()) * SECOND
+    stamps = {"created_by": run_id, "record_created_ts": micros, "update_by": run_id, "record_update_ts": micros}
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready = []
+        for outcome in _outcomes((row for batch in batches for row in batch.to_pylist()), stamps):
+            ready.append(outcome)
+            if len(ready) == OUTPUT_ROWS:
+                yield pa.RecordBatch.from_pylist(ready, schema)
+                ready = []
+        yield pa.RecordBatch.from_pylist(ready, schema)
+
+    folded = rows.mapInArrow(fold, ", ".join(f"{c} {'long' if _is_number(c) else 'string'}" for c in columns))
+    folded = folded.withColumns({c: F.timestamp_micros(c) for c in CARRIED if c.endswith("_ts")})
+    return folded.select(
+        *[F.col(c).cast("int") if c == "line_no" else F.col(c) for c in ROW], "reject_reason", *CARRIED,
+        F.year("effective_ts").alias("YEAR_EFFECTIVE_TIMESTAMP"), F.month("effective_ts").alias("MONTH_EFFECTIVE_TIMESTAMP"))

@@ -1,30 +1,32 @@
-"""Replay consent batches in order: each batch is prepared, loaded against the history left by the
-previous batch, and merged.
+"""Load consent batches in order, each against the history that the batches before it left.
 
-Phones are independent, so the whole replay is one distributed pass: the prepared rows of all batches
-are folded per phone in batch order (:mod:`stewardry.operators.history_fold`), and the versions the
-loads would have written replace the stored rows with the same (phone_no, effective_ts). The result
-equals running prepare, load and apply batch after batch, without one Spark job per batch.
+Phones are independent, so a whole backlog is one distributed pass: the prepared rows of all batches are folded
+per phone in batch order (:mod:`stewardry.operators.history_fold`). What each batch adds or changes is kept in a
+log, one folder per batch, beside the stored history, which is never rewritten. The history after any batch is a
+view: for each (phone_no, effective_ts) the latest logged version, else the stored one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.typing import HISTORY_COLUMNS, to_history_types
-from stewardry.operators.history_fold import replay_versions
+from stewardry.operators.history_fold import fold_batches
 from stewardry.plans.consent_prepare import prepared_rows
 from stewardry.plans.history_jobs import KEY, chicago_wall_clock, stored_current
 from stewardry.session import state_root
+from stewardry.sources.sinks import read_marker, read_partitioned, write_marker, write_partitioned, write_quarantine
 from stewardry.sources.tables import read_table
 
 # Bumped when the layout or meaning of a job's state folder changes, so old state is never resumed.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 DEFAULT_RUN_ID = "consent_history_replay"
+REJECT_SCHEMA = "batch_id string, file_name string, line_no int, phone_no string, effective_ts string, reject_reason string"
 
 
 def job_state_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -33,28 +35,126 @@ def job_state_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{state_root(spark)}/{job}/{STATE_VERSION}-{digest}"
 
 
+def fresh_dir(spark: SparkSession, job: str) -> str:
+    """A new folder under the shared state root, for one run of a job."""
+    return f"{state_root(spark)}/{job}-{spark.sql('select uuid()').first()[0]}"
+
+
 def prepare_all(lines: DataFrame) -> DataFrame:
     """Prepared and typed rows of every batch (deduplication is per batch, so one pass serves all)."""
     return to_history_types(prepared_rows(lines), keep=("batch_id", "file_name", "line_no"))
 
 
-def replay_typed(typed: DataFrame, history: DataFrame, run_id: str = DEFAULT_RUN_ID,
-                 run_ts: dt.datetime | None = None) -> DataFrame:
-    """History after applying the typed batches (column ``batch_id``) in ascending batch order."""
-    versions = replay_versions(typed, stored_current(history), run_id, run_ts or chicago_wall_clock())
-    keys = versions.select(KEY, "effective_ts").distinct()
-    kept = history.join(keys, on=[KEY, "effective_ts"], how="left_anti").select(*HISTORY_COLUMNS)
-    return kept.unionByName(versions.select(*HISTORY_COLUMNS))
+def latest_versions(history: DataFrame, log: DataFrame) -> DataFrame:
+    """``history`` with each logged (phone_no, effective_ts) replaced by its version of the greatest batch."""
+    rest = [c for c in HISTORY_COLUMNS if c not in (KEY, "effective_ts")]
+    newest = (log.groupBy(KEY, "effective_ts").agg(F.max_by(F.struct(*rest), F.coalesce("batch_id", F.lit(""))).alias("_v"))
+              .select(KEY, "effective_ts", "_v.*").select(*HISTORY_COLUMNS))
+    kept = history.join(newest.select(KEY, "effective_ts"), [KEY, "effective_ts"], "left_anti")
+    return kept.select(*HISTORY_COLUMNS).unionByName(newest)
+
+
+@dataclass
+class HistoryLog:
+    """The stored ``history`` and, in the folder ``path``, what later batches changed.
+
+    ``versions/`` holds one delta per batch, ``rejects/`` the rejected rows as JSON lines by batch and reason,
+    ``counts/`` how many of each, and ``progress/`` the last batch applied. Batches after that one do not count
+    as applied: what a stopped run left of them is not read, and is replaced when they are applied again.
+    """
+
+    history: DataFrame
+    path: str
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.history.sparkSession
+
+    def progress(self) -> dict:
+        """``last_batch`` and the caller's notes of the last completed step; empty before the first."""
+        return read_marker(self.spark, f"{self.path}/progress") or {}
+
+    def _applied(self, part: str, schema, fmt: str = "parquet") -> DataFrame:
+        last = self.progress().get("last_batch")
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        return read_partitioned(self.spark, f"{self.path}/{part}", schema, fmt).where(_batch() <= last)
+
+    def versions(self) -> DataFrame:
+        """``batch_id`` and the 44 history columns of every version that a batch wrote or wrote again."""
+        types = {f.name: f.dataType.simpleString() for f in self.history.schema.fields}
+        schema = ", ".join(["batch_id string", *(f"{c} {types[c]}" for c in HISTORY_COLUMNS)])
+        return self._applied("versions", schema).select("batch_id", *HISTORY_COLUMNS)
+
+    def rejects(self) -> DataFrame:
+        """Every rejected row with its batch, place, phone, start and reason."""
+        rows = self._applied("rejects", REJECT_SCHEMA, "json").withColumn("effective_ts", F.col("effective_ts").cast("timestamp"))
+        return rows.select("batch_id", "file_name", "line_no", KEY, "effective_ts", "reject_reason")
+
+    def current(self) -> DataFrame:
+        """The history after the last applied batch."""
+        return latest_versions(self.history, self.versions())
+
+    def apply(self, lines: DataFrame, run_id: str = DEFAULT_RUN_ID, run_ts: dt.datetime | None = None,
+              batches_at_once: int | None = None, **notes) -> HistoryLog:
+        """Load the batches of ``lines`` that come after the last applied one, in order.
+
+        Progress is recorded after every ``batches_at_once`` batches (default: after all), so a run that was
+        stopped goes on from there. ``notes`` are kept in the progress record.
+        """
+        run_ts = run_ts or chicago_wall_clock()
+        last = self.progress().get("last_batch")
+        waiting = lines if last is None else lines.where(_batch() > last)
+        names = sorted(r[0] for r in waiting.select(_batch()).distinct().collect())
+        step = batches_at_once or max(len(names), 1)
+        for first in range(0, len(names), step):
+            part = names[first:first + step]
+            self._load(lines.where(_batch().between(part[0], part[-1])), run_id, run_ts)
+            last = part[-1]
+            write_marker(self.spark, f"{self.path}/progress", {**notes, "last_batch": last})
+        if not names and notes:
+            write_marker(self.spark, f"{self.path}/progress", {**notes, "last_batch": last})
+        return self
+
+    def _load(self, lines: DataFrame, run_id: str, run_ts: dt.datetime) -> None:
+        state_root(self.spark)
+        done = fold_batches(prepare_all(lines), stored_current(self.current()), run_id, run_ts).checkpoint()
+        reason = F.col("reject_reason")
+        write_partitioned(done.where(reason.isNull()).select("batch_id", *HISTORY_COLUMNS), f"{self.path}/versions", ["batch_id"])
+        # Text keeps the microseconds, which JSON timestamps would lose.
+        rejects = done.where(reason.isNotNull()).withColumn("effective_ts", F.col("effective_ts").cast("string"))
+        write_quarantine(rejects.select("batch_id", "file_name", "line_no", KEY, "effective_ts", "reject_reason"), f"{self.path}/rejects")
+        counts = done.groupBy("batch_id", F.coalesce(reason, F.lit("version")).alias("outcome")).count()
+        write_partitioned(counts, f"{self.path}/counts", ["batch_id"])
+
+
+def _batch() -> Column:
+    """Batches are ordered by their id as text; lines without one come first."""
+    return F.coalesce(F.col("batch_id").cast("string"), F.lit(""))
 
 
 def replay(lines: DataFrame, history: DataFrame, run_id: str = DEFAULT_RUN_ID,
            run_ts: dt.datetime | None = None) -> DataFrame:
-    """History after replaying every batch of ``lines`` in order on ``history``."""
-    return replay_typed(prepare_all(lines), history, run_id, run_ts)
+    """History after loading every batch of ``lines`` in order on ``history``, without writing a log."""
+    log = fold_batches(prepare_all(lines), stored_current(history), run_id, run_ts or chicago_wall_clock())
+    return latest_versions(history, log.where(F.col("reject_reason").isNull()))
+
+
+def _logged(spark: SparkSession, tables_dir: str, log_dir: str | None) -> HistoryLog:
+    log = HistoryLog(read_table(spark, tables_dir, "consent_history"), log_dir or fresh_dir(spark, "consent-history"))
+    return log.apply(read_table(spark, tables_dir, "consent_lines"))
+
+
+def consent_history_replay(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Final history after loading every consent batch in order; an earlier run's ``log_dir`` is resumed."""
+    return _logged(spark, tables_dir, log_dir).current()
+
+
+def consent_history_delta_log(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The versions that each consent batch adds or changes."""
+    return _logged(spark, tables_dir, log_dir).versions()
 
 
-def consent_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final history after replaying every consent batch in order."""
-    lines = read_table(spark, tables_dir, "consent_lines")
-    history = read_table(spark, tables_dir, "consent_history")
-    return replay(lines, history)
+def consent_history_rejects(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Every prepared row that its batch's history load turns away, with the reason."""
+    return _logged(spark, tables_dir, log_dir).rejects()

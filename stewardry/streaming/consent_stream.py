@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from stewardry.functions.consent_json import PREPARED_NAMES
 from stewardry.plans.consent_prepare import LINE_KEYS, classified_lines, prepare
-from stewardry.plans.replay import prepare_all, replay_typed
+from stewardry.plans.replay import HistoryLog
 from stewardry.session import configure
-from stewardry.sources.sinks import read_marker, write_marker, write_partitioned, write_quarantine
+from stewardry.sources.sinks import write_partitioned, write_quarantine
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, fmt: str = "parquet",
@@ -104,31 +104,21 @@ def reject_counts_output(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
-def history_micro_batch(spark: SparkSession, base_history: DataFrame, state_dir: str, run_id: str,
-                        run_ts: dt.datetime | None = None):
-    """Replay the batches of one micro-batch on the current history and publish the new history.
+def history_micro_batch(log: HistoryLog, run_id: str, run_ts: dt.datetime | None = None):
+    """Load the batches of one micro-batch and add what they change to the history log.
 
-    The new history goes to its own folder; the progress record is switched to it only after the write
-    completes, so readers always see a complete table and a repeated micro-batch is skipped.
-    Lines of a batch that is not newer than the last one applied are kept under ``late``, by micro-batch.
+    The log's progress record is written last, so readers see whole micro-batches only and a repeated one is
+    skipped. Lines of a batch that is not newer than the last one applied are kept under ``late``, by micro-batch.
     """
-    progress_path = f"{state_dir}/progress"
-
     def handle(lines: DataFrame, epoch_id: int) -> None:
-        progress = read_marker(spark, progress_path) or {}
+        progress = log.progress()
         if progress.get("epoch", -1) >= epoch_id:
             return
-        current = spark.read.parquet(progress["history"]) if progress.get("history") else base_history
-        newest, last = lines.agg(F.max("batch_id")).first()[0], progress.get("last_batch")
+        last = progress.get("last_batch")
         if last is not None:
             late = lines.where(F.col("batch_id") <= last).withColumn("reject_reason", F.lit("late_batch"))
-            late.write.mode("overwrite").json(f"{state_dir}/late/{epoch_id:08d}")
-            lines = lines.where(F.col("batch_id") > last)
-        new_history = replay_typed(prepare_all(lines), current, run_id, run_ts)
-        path = f"{state_dir}/history/{epoch_id:08d}"
-        new_history.write.mode("overwrite").parquet(path)
-        write_marker(spark, progress_path, {"epoch": epoch_id, "history": path,
-                                            "last_batch": max(filter(None, (newest, last)), default=None)})
+            late.write.mode("overwrite").json(f"{log.path}/late/{epoch_id:08d}")
+        log.apply(lines, run_id, run_ts, epoch=epoch_id)
     return handle
 
 
@@ -137,10 +127,9 @@ def stream_history(spark: SparkSession, source_dir: str, schema: StructType, his
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the history current as consent lines arrive, one micro-batch at a time."""
     stream = file_stream(spark, source_dir, schema, max_files_per_trigger=max_files_per_trigger)
-    return _run(stream, history_micro_batch(spark, history, state_dir, run_id), f"{state_dir}/checkpoint")
+    return _run(stream, history_micro_batch(HistoryLog(history, state_dir), run_id), f"{state_dir}/checkpoint")
 
 
 def current_history(spark: SparkSession, state_dir: str, base_history: DataFrame) -> DataFrame:
     """The history as of the last committed micro-batch."""
-    progress = read_marker(spark, f"{state_dir}/progress") or {}
-    return spark.read.parquet(progress["history"]) if progress.get("history") else base_history
+    return HistoryLog(base_history, state_dir).current()

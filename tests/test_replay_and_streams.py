@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stewardry.plans import history_jobs as hj
 from stewardry.plans.consent_prepare import prepared_rows
-from stewardry.plans.replay import replay
+from stewardry.plans.replay import HistoryLog, latest_versions, replay
 from stewardry.sources.sinks import read_marker, write_marker
 from stewardry.sources.tables import read_table
 from stewardry.streaming import consent_stream as cs
@@ -42,6 +42,39 @@ def test_replay_laws(spark, sf0001):
     assert _same(final, again)
 
 
+def test_log_of_a_stopped_run_equals_loads_in_turn(spark, sf0001):
+    lines = read_table(spark, sf0001, "consent_lines")
+    history = read_table(spark, sf0001, "consent_history")
+    batches = sorted(r.batch_id for r in lines.select("batch_id").distinct().collect())[:3]
+    some = lines.where(F.col("batch_id").isin(batches))
+    log = HistoryLog(history, tempfile.mkdtemp(prefix="run-") + "/log")
+    log.apply(some.where(F.col("batch_id") == batches[0]), "r", RUN_TS)
+    log.apply(some, "r", RUN_TS, batches_at_once=1)
+    assert log.progress() == {"last_batch": batches[2]}
+    expected, keys = history, ["file_name", "line_no"]
+    for batch in batches:
+        one = some.where(F.col("batch_id") == batch)
+        load = hj.HistoryLoad(hj.typed_batch(prepared_rows(one)), expected, run_id="r", run_ts=RUN_TS)
+        assert _same(log.versions().where(F.col("batch_id") == batch).drop("batch_id"), load.versions)
+        assert _same(log.rejects().where(F.col("batch_id") == batch).drop("batch_id"), load.rejects)
+        expected = hj.apply_versions(expected, load.versions).checkpoint()
+        view = latest_versions(history, log.versions().where(F.col("batch_id") <= batch))
+        assert _same(view, expected)
+    assert _same(replay(some, history, "r", RUN_TS), expected)
+    assert log.rejects().groupBy(*keys).count().where("count > 1").isEmpty()
+
+
+def test_dates_of_any_year_are_replayed(spark, sf0001):
+    lines = read_table(spark, sf0001, "consent_lines")
+    history = read_table(spark, sf0001, "consent_history")
+    row = prepared_rows(lines).where("phoneNumber is not null and updatedAt is not null and deletedAt is null").first()
+    line = lines.where((F.col("file_name") == row.file_name) & (F.col("line_no") == row.line_no))
+    # A made-up deletion date beyond what pandas can hold.
+    text = F.regexp_replace("line", r"\}\s*$", ', "deletedAt": "9999-12-31T00:00:00Z"}')
+    final = replay(line.withColumn("line", text), history.limit(0))
+    assert [r.delete_ts.year for r in final.collect()] == [9999]
+
+
 def test_stream_prepare_equals_batch_after_restart(spark, sf0001):
     lines = read_table(spark, sf0001, "consent_lines")
     root = tempfile.mkdtemp(prefix="run-")
