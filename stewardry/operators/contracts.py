@@ -13,30 +13,36 @@ from pyspark.sql import functions as F
 MISSING_TYPE = "Data type missing in catalog"
 
 
+def column_attributes(assets: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Every asset read as a column: ``asset_id, position, column_name, data_type, nullable, description``.
+
+    Names are trimmed and upper-cased; a repeated attribute counts with its greatest value.
+    """
+    kinds = {"Technical Data Type": "_type", "Is Nullable": "_nullable", "Original Position": "_position", "Description": "description"}
+    attrs = attributes.where(F.col("type_name").isin(*kinds)).groupBy("asset_id").agg(
+        *[F.max(F.when(F.col("type_name") == k, F.col("value"))).alias(v) for k, v in kinds.items()])
+    flag = F.lower(F.trim(F.col("_nullable")))
+    return assets.select(F.col("id").alias("asset_id"), "name").join(attrs, "asset_id", "left").select(
+        "asset_id",
+        F.trim(F.col("_position")).try_cast("int").alias("position"),
+        F.upper(F.trim(F.col("name"))).alias("column_name"),
+        F.coalesce(F.col("_type"), F.lit(MISSING_TYPE)).alias("data_type"),
+        F.when(flag.isin("true", "yes"), F.lit(True)).when(flag.isin("false", "no"), F.lit(False)).alias("nullable"),
+        "description")
+
+
 def contract_from_catalog(assets: DataFrame, relations: DataFrame, attributes: DataFrame, table_name: str,
                           domain_id: str, community_id: str, relation_type_id: str) -> DataFrame:
     """Columns of the table asset with exactly this name, domain and community.
 
-    Its columns are the sources of relations of ``relation_type_id`` that target it. Names are trimmed
-    and upper-cased; a repeated attribute counts with its greatest value.
+    Its columns are the sources of relations of ``relation_type_id`` that target it.
     """
     table = assets.where((F.col("name") == table_name) & (F.col("domain_id") == domain_id)
                          & (F.col("community_id") == community_id)).select(F.col("id").alias("_table_id"))
     links = relations.where(F.col("relation_type_id") == relation_type_id).join(
         table, F.col("target_id") == F.col("_table_id")).select(F.col("source_id").alias("asset_id")).distinct()
-    kinds = {"Technical Data Type": "_type", "Is Nullable": "_nullable", "Original Position": "_position"}
-    attrs = attributes.where(F.col("type_name").isin(*kinds)).groupBy("asset_id").agg(
-        *[F.max(F.when(F.col("type_name") == k, F.col("value"))).alias(v) for k, v in kinds.items()])
-    names = assets.select(F.col("id").alias("asset_id"), F.col("name").alias("_name"))
-    cols = links.join(names, on="asset_id").join(attrs, on="asset_id", how="left")
-    flag = F.lower(F.trim(F.col("_nullable")))
-    return cols.select(
-        F.lit(table_name).alias("table_name"),
-        F.trim(F.col("_position")).try_cast("int").alias("position"),
-        F.upper(F.trim(F.col("_name"))).alias("column_name"),
-        F.coalesce(F.col("_type"), F.lit(MISSING_TYPE)).alias("data_type"),
-        F.when(flag.isin("true", "yes"), F.lit(True)).when(flag.isin("false", "no"), F.lit(False)).alias("nullable"),
-    )
+    return links.join(column_attributes(assets, attributes), "asset_id").select(
+        F.lit(table_name).alias("table_name"), "position", "column_name", "data_type", "nullable")
 
 
 def contract_columns(contract: DataFrame) -> list[tuple[str, str]]:

@@ -8,6 +8,7 @@ the latest one. Rejected lines and duplicate losers go to a quarantine laid out
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -188,6 +189,8 @@ def scan_batches(lines: DataFrame, batch_ids: list[str] | DataFrame) -> DataFram
     """
     if isinstance(batch_ids, DataFrame):
         wanted = batch_ids.select("batch_id").distinct()
+        if wanted.isEmpty():
+            raise ValueError("the list of batches is empty")
         picked = lines.join(wanted, on="batch_id", how="left_semi")
     else:
         if not batch_ids:
@@ -226,6 +229,12 @@ def align_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return align_keys(_lines(spark, tables_dir))
 
 
+def struct_type(variant_type: str) -> str:
+    """The schema text of a variant as a type that columns can have; names, quoted or not, stay as they are."""
+    names = {"OBJECT": "STRUCT", "VOID": "STRING"}
+    return re.sub(r"`(?:[^`]|``)*`|\b(?:OBJECT(?=<)|VOID(?=[,>]|$))", lambda m: names.get(m[0], m[0]), variant_type)
+
+
 def infer_json(lines: DataFrame, keys: Iterable[str] = LINE_KEYS) -> DataFrame:
     """Parse lines with a schema inferred from all of them, the way a JSON file reader does.
 
@@ -237,7 +246,7 @@ def infer_json(lines: DataFrame, keys: Iterable[str] = LINE_KEYS) -> DataFrame:
     merged = objects.select(F.expr("schema_of_variant_agg(try_parse_json(line))").alias("s")).first()["s"]
     if not merged or not merged.startswith("OBJECT"):
         return lines.select(*keys, F.col("line").alias("_corrupt_record"))
-    ddl = merged.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+    ddl = struct_type(merged).replace("\\", "\\\\").replace("'", "\\'")
     parsed = lines.select(*keys, "line", F.expr(f"try_variant_get(try_parse_json(line), '$', '{ddl}')").alias("_r"))
     return parsed.select(
         *keys, "_r.*",

@@ -4,12 +4,15 @@ column lineage from manifests, and the freshness check that gates a dated export
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.text import labelled_value, tag_pairs
 from stewardry.functions.typing import utc_timestamp
+from stewardry.operators.contracts import column_attributes
+from stewardry.sources.sinks import fresh_dir, written
 from stewardry.sources.tables import read_table
 
 MASKING_MARKER = "WITH MASKING POLICY"
@@ -56,9 +59,9 @@ def masking_policy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return masking_policies(read_table(spark, tables_dir, "ddl_lines"))
 
 
-def column_sensitivity_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One sensitivity tag per column name from the DDL scripts."""
-    return sensitivity_tags(read_table(spark, tables_dir, "ddl_lines"))
+def column_sensitivity_tags(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of one sensitivity tag per column name from the DDL scripts."""
+    return written(sensitivity_tags(read_table(spark, tables_dir, "ddl_lines")), out_dir or fresh_dir(spark, "column-tags"))
 
 
 # ---------------------------------------------------------------- tickets and webhook calls
@@ -147,6 +150,25 @@ def request_documents(requests: DataFrame) -> DataFrame:
                                          "ticket_number")).alias("document"))
 
 
+def current_tags(requests: DataFrame) -> DataFrame:
+    """The tags that each table carries after all accepted ``requests``, with the request that last set each.
+
+    Requests apply by time of arrival, then request and ticket id. A later value replaces an earlier one, and
+    nothing is removed. Requests that name no database or table are left out.
+    """
+    named = requests.where((F.col("status_code") == 200) & (F.col("database") != "") & (F.col("table_name") != ""))
+    tags = named.select("*", F.explode("tags").alias("tag_key", "tag_value"))
+    last = tags.groupBy("database", "table_name", "tag_key").agg(F.max_by(
+        F.struct("tag_value", "ticket_number", "requested_by", "received_at"),
+        F.struct("received_at", "request_id", "ticket_id", "tag_value")).alias("_t"))
+    return last.select("database", "table_name", "tag_key", "_t.*")
+
+
+def table_tag_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of access tags that every table now carries."""
+    return written(current_tags(ticket_tag_requests(spark, tables_dir)), out_dir or fresh_dir(spark, "table-tags"))
+
+
 # ---------------------------------------------------------------- lineage manifests
 
 
@@ -173,6 +195,41 @@ def lineage_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lineage_entries(read_table(spark, tables_dir, "lineage_manifests"))
 
 
+# ---------------------------------------------------------------- data dictionary
+
+# The table whose columns the lineage manifests describe.
+LINEAGE_TABLE = "CONSENT_HISTORY"
+
+
+def dictionary(assets: DataFrame, relations: DataFrame, attributes: DataFrame, lineage: DataFrame, tags: DataFrame) -> DataFrame:
+    """One row per catalog table and column: type, nullability, description, lineage and sensitivity.
+
+    Tables are the targets of relations and columns their sources. An asset listed more than once counts with
+    its greatest name. Columns without a type, lineage entry or tag still appear.
+    """
+    known = assets.groupBy("id").agg(F.max(F.struct("name", "domain_id", "community_id")).alias("_a")).select("id", "_a.*")
+    tables = known.select(F.col("id").alias("table_id"), F.col("name").alias("table_name"), "domain_id", "community_id")
+    links = relations.select(F.col("target_id").alias("table_id"), F.col("source_id").alias("column_id")).distinct()
+    columns = column_attributes(known, attributes).withColumnRenamed("asset_id", "column_id")
+
+    name = F.upper(F.trim("transformed_column_name"))
+    newest = lineage.groupBy(name.alias("column_name")).agg(F.max_by(
+        F.struct("description", "transformation_logic"), F.struct("batch_id", "manifest_path", "position")).alias("_l"))
+    newest = newest.select(F.lit(LINEAGE_TABLE).alias("table_name"), "column_name", F.col("_l.description").alias("_described"),
+                           "_l.transformation_logic")
+    return (links.join(tables, "table_id").join(columns, "column_id")
+            .join(newest, ["table_name", "column_name"], "left")
+            .join(tags.select("column_name", "sensitivity"), "column_name", "left")
+            .select("table_id", "column_id", "table_name", "domain_id", "community_id", "position", "column_name", "data_type",
+                    "nullable", F.coalesce("_described", "description").alias("description"), "transformation_logic", "sensitivity"))
+
+
+def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column of every catalog table with what is known about it."""
+    catalog = [read_table(spark, tables_dir, f"catalog_{part}") for part in ("assets", "relations", "attributes")]
+    return dictionary(*catalog, lineage_table(spark, tables_dir), sensitivity_tags(read_table(spark, tables_dir, "ddl_lines")))
+
+
 # ---------------------------------------------------------------- freshness and export
 
 # Defaults of the freshness check: the history table of the consent schema, checked at a fixed instant.
@@ -198,28 +255,22 @@ def load_freshness_check(spark: SparkSession, tables_dir: str, schema_name: str
     return freshness(read_table(spark, tables_dir, "load_audit"), schema_name, table_name, now)
 
 
-def export_folder_date(now: dt.datetime) -> Column:
-    """Chicago calendar date of ``now`` as yyyyMMdd."""
-    return F.date_format(F.from_utc_timestamp(utc_timestamp(now), LOCAL_ZONE), "yyyyMMdd")
+def export_folder(now: dt.datetime) -> str:
+    """Chicago calendar date of ``now`` (UTC unless it has a zone) as yyyyMMdd."""
+    instant = now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
+    return instant.astimezone(ZoneInfo(LOCAL_ZONE)).strftime("%Y%m%d")
 
 
 def dated_export(spark: SparkSession, tables_dir: str, schema_name: str = DEFAULT_SCHEMA,
                  table_name: str = DEFAULT_TABLE, now: dt.datetime = DEFAULT_NOW,
                  export_root: str | None = None) -> DataFrame:
-    """When the freshness check passes, write the table's load records under ``<yyyyMMdd>/`` (Chicago
-    date of ``now``) and return what was exported; otherwise export nothing."""
-    from stewardry.plans.replay import job_state_dir
-    audit = read_table(spark, tables_dir, "load_audit")
-    check = freshness(audit, schema_name, table_name, now)
-    rows = audit.where((F.col("schema_name") == schema_name) & (F.col("table_name") == table_name))
-    # The gate is one row; the decision is taken once, before any table data is read.
-    passed = bool(check.first()["passed"])
-    out = rows.withColumn("export_date", export_folder_date(now))
-    if not passed:
-        out = out.limit(0)
-    root = export_root or job_state_dir(spark, "dated_export", tables_dir)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_date").parquet(root)
-    return spark.read.schema(out.schema).parquet(root)
+    """When the freshness check passes, write the whole table to ``<export_root>/<yyyyMMdd>`` (Chicago date of
+    ``now``) and return what was exported; otherwise write nothing and return no rows."""
+    table = read_table(spark, tables_dir, table_name)
+    # The gate is one row; the decision is taken before any row of the table is read.
+    if not load_freshness_check(spark, tables_dir, schema_name, table_name, now).first()["passed"]:
+        return table.limit(0)
+    return written(table, f"{export_root or fresh_dir(spark, 'dated-export')}/{export_folder(now)}")
 
 
 def consent_distinct_phones_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.functions.typing import ALL_FLAGS, CONSENT_FLAGS, expiration_from_next, utc_timestamp
+from stewardry.functions.typing import ALL_FLAGS, CONSENT_FLAGS, HISTORY_COLUMNS, expiration_from_next, utc_timestamp
 from stewardry.operators.history import close_intervals
 from stewardry.operators.sequence import by_heat, with_sequence
+from stewardry.session import state_root
+from stewardry.sources.sinks import fresh_dir, written
 from stewardry.sources.tables import read_table
 
 KEY = "phone_no"
@@ -49,6 +51,38 @@ def expiration_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.select(KEY, "id", "effective_ts", expiration_from_next(F.col("_next_ts")).alias("expiration_ts"))
 
 
+def last_of_second(history: DataFrame) -> DataFrame:
+    """Of each phone's rows that start in one second, the last by (effective_ts, id)."""
+    rows = history.groupBy(KEY, F.date_trunc("second", "effective_ts").alias("_second")).agg(
+        F.max_by(F.struct(*HISTORY_COLUMNS), F.struct("effective_ts", "id")).alias("_r"))
+    return rows.select("_r.*")
+
+
+def repair(history: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The repaired history, and the rows set aside for it.
+
+    Each phone keeps one version per second; intervals do not overlap, and its last version is the current one.
+    The stored intervals and flags are not used. Rows set aside are as stored, repeats included.
+    """
+    state_root(history.sparkSession)
+    kept = last_of_second(history).checkpoint()
+    closed = by_heat(kept, [KEY], hot_key_rows, lambda r, hot: close_intervals(
+        r, [KEY], ["effective_ts"], "effective_ts", F.date_trunc("day", "effective_ts") if hot else None))
+    repaired = closed.withColumns({
+        "expiration_ts": expiration_from_next(F.col("_next_ts")),
+        "current_yn": F.when(F.col("_is_last"), F.lit("Y")).otherwise(F.lit("N")),
+    })
+    return repaired.select(*HISTORY_COLUMNS), history.select(*HISTORY_COLUMNS).exceptAll(kept)
+
+
+def consent_history_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the repaired history and, beside it, the versions set aside; the stored table is left as it is."""
+    out_dir = out_dir or fresh_dir(spark, "history-repair")
+    repaired, set_aside = repair(_history(spark, tables_dir))
+    written(set_aside, f"{out_dir}/set_aside")
+    return written(repaired, f"{out_dir}/history")
+
+
 def duplicate_version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones with more than one stored version starting in the same second."""
     h = _history(spark, tables_dir).where(F.col("effective_ts").isNotNull())

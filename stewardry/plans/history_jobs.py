@@ -74,17 +74,19 @@ def typed_batch(prepared: DataFrame) -> DataFrame:
     return to_history_types(prepared, keep=tuple(ROW_KEYS))
 
 
-def route(batch: DataFrame, stored: DataFrame, key: str = KEY, ts: str = "effective_ts") -> DataFrame:
+def route(batch: DataFrame, stored: DataFrame, key: str = KEY, ts: str = "effective_ts",
+          reject_nulls: bool = True) -> DataFrame:
     """Add ``route``: null_key, null_effective_ts, new, update or backdated (first match wins).
 
     ``stored`` holds at most one row per key. Keys compare exactly. A row is an update when its
-    effective second is after the stored one's, so the same second or a replay is back-dated.
+    effective second is after the stored one's, so the same second or a replay is back-dated. Without
+    ``reject_nulls``, a row without a key is new, and one without a time is never an update.
     """
     s = stored.select(F.col(key).alias("_s_phone"), F.col(ts).alias("_s_ts"))
     joined = batch.join(s, batch[key] == s["_s_phone"], "left")
     sec = F.date_trunc("second", F.col(ts))
-    routed = (F.when(F.col(key).isNull(), "null_key")
-              .when(F.col(ts).isNull(), "null_effective_ts")
+    routed = (F.when(F.lit(reject_nulls) & F.col(key).isNull(), "null_key")
+              .when(F.lit(reject_nulls) & F.col(ts).isNull(), "null_effective_ts")
               .when(F.col("_s_phone").isNull(), "new")
               .when(sec > F.date_trunc("second", F.col("_s_ts")), "update")
               .otherwise("backdated"))
@@ -364,9 +366,12 @@ def same_second_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_history_load(load: HistoryLoad, out_dir: str) -> DataFrame:
     """Write one load: versions partitioned by year and month of their start, rejects as JSON by reason,
-    and the route counts for monitoring. Returns the counts as written."""
+    and the route counts for monitoring. Every output has a folder for each run id, so loads with ids of their
+    own stay side by side. Returns the counts of all loads in ``out_dir``."""
     from stewardry.sources.sinks import write_partitioned
-    write_partitioned(load.versions, f"{out_dir}/versions", ["YEAR_EFFECTIVE_TIMESTAMP", "MONTH_EFFECTIVE_TIMESTAMP"])
-    write_partitioned(load.rejects, f"{out_dir}/rejects", ["reject_reason"], fmt="json")
-    load.counts.write.mode("overwrite").json(f"{out_dir}/counts")
+    run = F.lit(load.run_id)
+    write_partitioned(load.versions.withColumn("run_id", run), f"{out_dir}/versions",
+                      ["run_id", "YEAR_EFFECTIVE_TIMESTAMP", "MONTH_EFFECTIVE_TIMESTAMP"])
+    write_partitioned(load.rejects.withColumn("run_id", run), f"{out_dir}/rejects", ["run_id", "reject_reason"], fmt="json")
+    write_partitioned(load.counts.withColumn("run_id", run), f"{out_dir}/counts", ["run_id"], fmt="json")
     return load.batch.sparkSession.read.json(f"{out_dir}/counts")

@@ -156,8 +156,8 @@ class LoanGateFailed(RuntimeError):
     """Raised after all verdicts are written when at least one file failed."""
 
 
-def run_quality_gate(lines: DataFrame, contract: DataFrame, out_dir: str) -> DataFrame:
-    """Write verdicts, clean rows of passing files and rejected rows; raise afterwards if any file failed."""
+def write_quality_gate(lines: DataFrame, contract: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``verdicts``, ``clean`` rows of passing files and ``rejects``; returns the verdicts as written."""
     from stewardry.sources.sinks import write_partitioned
     v = verdicts(lines, contract)
     v.write.mode("overwrite").parquet(f"{out_dir}/verdicts")
@@ -170,6 +170,12 @@ def run_quality_gate(lines: DataFrame, contract: DataFrame, out_dir: str) -> Dat
     passing = written.where("passed").select("file_name")
     write_partitioned(clean.join(passing, on="file_name", how="left_semi").select("file_name", "line_no", "values"),
                       f"{out_dir}/clean", ["file_name"])
+    return written
+
+
+def run_quality_gate(lines: DataFrame, contract: DataFrame, out_dir: str) -> DataFrame:
+    """:func:`write_quality_gate`, then raise if any file failed."""
+    written = write_quality_gate(lines, contract, out_dir)
     failed = written.where(~F.col("passed")).count()
     if failed:
         raise LoanGateFailed(f"{failed} loan file(s) failed the quality gate; see {out_dir}/verdicts")
@@ -300,6 +306,15 @@ def file_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdicts(_lines(spark, tables_dir), loan_contract(spark, tables_dir))
 
 
+def loan_quality_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole gate, write its outputs and return the clean rows of the files that pass."""
+    from stewardry.sources.sinks import fresh_dir, read_partitioned
+    out_dir = out_dir or fresh_dir(spark, "loan-quality-gate")
+    write_quality_gate(_lines(spark, tables_dir), loan_contract(spark, tables_dir), out_dir)
+    return read_partitioned(spark, f"{out_dir}/clean", "file_name string, line_no int, values array<string>").select(
+        "file_name", "line_no", "values")
+
+
 def loan_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows of every loan file with their reason (report-only check)."""
     return report_rejects(_lines(spark, tables_dir))

@@ -20,7 +20,9 @@ from stewardry.operators.history_fold import fold_batches
 from stewardry.plans.consent_prepare import prepared_rows
 from stewardry.plans.history_jobs import KEY, chicago_wall_clock, stored_current
 from stewardry.session import state_root
-from stewardry.sources.sinks import read_marker, read_partitioned, write_marker, write_partitioned, write_quarantine
+from stewardry.sources.sinks import (
+    fresh_dir, read_marker, read_partitioned, write_marker, write_partitioned, write_quarantine,
+)
 from stewardry.sources.tables import read_table
 
 # Bumped when the layout or meaning of a job's state folder changes, so old state is never resumed.
@@ -35,11 +37,6 @@ def job_state_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{state_root(spark)}/{job}/{STATE_VERSION}-{digest}"
 
 
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the shared state root, for one run of a job."""
-    return f"{state_root(spark)}/{job}-{spark.sql('select uuid()').first()[0]}"
-
-
 def prepare_all(lines: DataFrame) -> DataFrame:
     """Prepared and typed rows of every batch (deduplication is per batch, so one pass serves all)."""
     return to_history_types(prepared_rows(lines), keep=("batch_id", "file_name", "line_no"))
@@ -59,8 +56,8 @@ class HistoryLog:
     """The stored ``history`` and, in the folder ``path``, what later batches changed.
 
     ``versions/`` holds one delta per batch, ``rejects/`` the rejected rows as JSON lines by batch and reason,
-    ``counts/`` how many of each, and ``progress/`` the last batch applied. Batches after that one do not count
-    as applied: what a stopped run left of them is not read, and is replaced when they are applied again.
+    and ``progress/`` the last batch applied. Batches after that one do not count as applied: what a stopped run
+    left of them is not read, and is replaced when they are applied again.
     """
 
     history: DataFrame
@@ -91,6 +88,12 @@ class HistoryLog:
         rows = self._applied("rejects", REJECT_SCHEMA, "json").withColumn("effective_ts", F.col("effective_ts").cast("timestamp"))
         return rows.select("batch_id", "file_name", "line_no", KEY, "effective_ts", "reject_reason")
 
+    def counts(self) -> DataFrame:
+        """Per batch and outcome (``version`` or a reject reason), the number of rows."""
+        outcomes = self.versions().select("batch_id", F.lit("version").alias("outcome")).unionByName(
+            self.rejects().select("batch_id", F.col("reject_reason").alias("outcome")))
+        return outcomes.groupBy("batch_id", "outcome").count()
+
     def current(self) -> DataFrame:
         """The history after the last applied batch."""
         return latest_versions(self.history, self.versions())
@@ -124,8 +127,6 @@ class HistoryLog:
         # Text keeps the microseconds, which JSON timestamps would lose.
         rejects = done.where(reason.isNotNull()).withColumn("effective_ts", F.col("effective_ts").cast("string"))
         write_quarantine(rejects.select("batch_id", "file_name", "line_no", KEY, "effective_ts", "reject_reason"), f"{self.path}/rejects")
-        counts = done.groupBy("batch_id", F.coalesce(reason, F.lit("version")).alias("outcome")).count()
-        write_partitioned(counts, f"{self.path}/counts", ["batch_id"])
 
 
 def _batch() -> Column:

@@ -13,6 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stewardry.session import state_root
+
+
+def fresh_dir(spark: SparkSession, job: str) -> str:
+    """A new folder under the shared state root, for one run of a job."""
+    return f"{state_root(spark)}/{job}-{spark.sql('select uuid()').first()[0]}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table to ``path`` and return the table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
                       mode: str = "overwrite") -> None:

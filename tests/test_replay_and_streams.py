@@ -62,6 +62,7 @@ def test_log_of_a_stopped_run_equals_loads_in_turn(spark, sf0001):
         assert _same(view, expected)
     assert _same(replay(some, history, "r", RUN_TS), expected)
     assert log.rejects().groupBy(*keys).count().where("count > 1").isEmpty()
+    assert log.counts().agg(F.sum("count")).first()[0] == log.versions().count() + log.rejects().count()
 
 
 def test_dates_of_any_year_are_replayed(spark, sf0001):
