@@ -38,8 +38,12 @@ def job_state_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def prepare_all(lines: DataFrame) -> DataFrame:
-    """Prepared and typed rows of every batch (deduplication is per batch, so one pass serves all)."""
-    return to_history_types(prepared_rows(lines), keep=("batch_id", "file_name", "line_no"))
+    """Prepared and typed rows of every batch (deduplication is per batch, so one pass serves all).
+
+    They are written to the checkpoint folder, as the fold reads them twice and lines should be parsed once.
+    """
+    state_root(lines.sparkSession)
+    return to_history_types(prepared_rows(lines), keep=("batch_id", "file_name", "line_no")).checkpoint()
 
 
 def latest_versions(history: DataFrame, log: DataFrame) -> DataFrame:
