@@ -82,7 +82,7 @@ def split_frames(records: DataFrame) -> DataFrame:
     """Split a framed value: a zero byte, a 4-byte big-endian schema id, then the encoded payload."""
     magic = F.substring(F.col("value"), 1, 1)
     framed = (F.length("value") >= 5) & (F.hex(magic) == "00")
-    schema_id = F.conv(F.hex(F.substring(F.col("value"), 2, 4)), 16, 10).cast("int")
+    schema_id = F.conv(F.hex(F.substring(F.col("value"), 2, 4)), 16, 10).cast("long")
     return records.select(
         *MESSAGE_KEYS,
         framed.alias("framed"),
@@ -106,15 +106,20 @@ def decode_frames(records: DataFrame, registry: DataFrame) -> DataFrame:
     the Avro functions are available; ``status`` says what happened to each record."""
     frames = split_frames(records)
     joined = frames.join(F.broadcast(registry.select("schema_id", "schema")), on="schema_id", how="left")
-    status = (F.when(~F.col("framed"), F.lit("not_framed"))
+    status = (F.when(~F.coalesce("framed", F.lit(False)), F.lit("not_framed"))
               .when(F.col("schema").isNull(), F.lit("unknown_schema")))
     from_avro = _avro_decoder(records.sparkSession)
     schemas = [] if from_avro is None else [r["schema"] for r in registry.select("schema").distinct().collect()]
     decoded: Column = F.lit(None).cast("string")
     for schema in schemas:
-        decoded = F.when(F.col("schema") == schema, F.to_json(from_avro(F.col("payload"), schema))).otherwise(decoded)
-    status = status.otherwise(F.lit("decoded") if schemas else F.lit("decoder_unavailable"))
-    return joined.select(*MESSAGE_KEYS, "framed", "schema_id", decoded.alias("decoded"), status.alias("status"))
+        decoded = F.when(F.col("schema") == schema, F.to_json(from_avro(F.col("payload"), schema, {"mode": "PERMISSIVE"}))).otherwise(decoded)
+    if from_avro is None:
+        status = status.otherwise(F.lit("decoder_unavailable"))
+    else:
+        # A payload that does not fit its schema becomes a record without values.
+        status = status.when(F.coalesce(decoded, F.lit("{}")) == "{}", F.lit("unreadable")).otherwise(F.lit("decoded"))
+    return joined.select(*MESSAGE_KEYS, F.coalesce("framed", F.lit(False)).alias("framed"), "schema_id", "schema",
+                         decoded.alias("decoded"), status.alias("status"))
 
 
 # ---------------------------------------------------------------- prepare from the topic
@@ -186,8 +191,9 @@ def consent_topic_publish(spark: SparkSession, tables_dir: str, topic: str = DEF
 
 
 def consent_topic_decode(spark: SparkSession, tables_dir: str, registry: DataFrame | None = None) -> DataFrame:
-    """Frame split, schema lookup and decode of every topic record (registry: schema_id int, schema string)."""
+    """Frame split, schema lookup and decode of every framed topic record (registry: schema_id, schema; the exported
+    one unless another is given)."""
     from stewardry.sources.tables import read_table
     if registry is None:
-        registry = spark.createDataFrame([], "schema_id int, schema string")
-    return decode_frames(read_table(spark, tables_dir, "consent_messages"), registry)
+        registry = read_table(spark, tables_dir, "message_schemas")
+    return decode_frames(read_table(spark, tables_dir, "framed_messages"), registry)

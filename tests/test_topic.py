@@ -31,3 +31,15 @@ def test_frames_are_split_and_looked_up(spark):
     assert got[(1, 1)].framed and got[(1, 1)].schema_id == 300
     assert got[(0, 1)].status == "not_framed" and not got[(0, 1)].framed
     assert got[(1, 1)].status in ("decoded", "decoder_unavailable")
+
+
+def test_exported_schemas_are_found_for_framed_messages(spark, sf0001):
+    rows = topic.consent_topic_decode(spark, sf0001).collect()
+    schemas = {r.schema_id: r.schema for r in spark.read.parquet(f"{sf0001}/message_schemas.parquet").collect()}
+    messages = spark.read.parquet(f"{sf0001}/framed_messages.parquet").collect()
+    ids = {(r.partition, r.offset): int.from_bytes(r.value[1:5], "big") for r in messages if r.value and len(r.value) >= 5 and r.value[0] == 0}
+    assert len(rows) == len(messages) and any(r.schema for r in rows)
+    for r in rows:
+        own = ids.get((r.partition, r.offset))
+        assert (r.framed, r.schema_id, r.schema) == (own is not None, own, schemas.get(own))
+        assert (r.status == "not_framed") == (own is None) and (r.status == "unknown_schema") == (own is not None and own not in schemas)
