@@ -4,11 +4,15 @@ A small network predicts every word of a document from the words on both sides o
 log-probabilities scores the document. Words are hashed into ``CLASSES`` classes, which the output layer reaches in
 two steps (a group, then a member), so a prediction costs two small softmaxes. Every partition trains a copy of the
 network in numpy on all of its text, and the copies are averaged, weighted by their words.
+
+The network gives the probability of a word's class; how often each word of the whole corpus is used gives its
+probability within the class. That table has a row for every distinct word and stays distributed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.llm.hashing import slices, word_hashes
+from stewardry.llm.rows import checkpoint
 from stewardry.sources.tables import read_table
 
 SIDE = 32
@@ -29,6 +34,17 @@ PIECE = 256
 RATE = 0.5
 # Rounds of training and averaging; each reads another part of the documents, all of them together everything.
 ROUNDS = 2
+# The class of a word lies in its hash above so many bits.
+CLASS_SHIFT = 40
+# Words that are at least one in so many of the corpus are looked up in memory (there are at most so many), others by a join.
+COMMON = 1_000_000
+
+
+class Model(NamedTuple):
+    """Weights of the network, and ``word`` (its hash) with its uses ``n`` for every word of the corpus."""
+
+    weights: np.ndarray
+    words: DataFrame
 
 
 class Network:
@@ -102,22 +118,33 @@ class Network:
         return out
 
 
-def masked_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each slice of a column: first row, word counts, classes around every word, and its own class."""
+def masked_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each slice of a column: first row, word counts, classes around every word, its own class, and its hash."""
     for row, _, data, starts in slices(texts):
         hashes, rows = word_hashes(data, starts)
-        target = (hashes >> np.uint64(40)).astype(np.int64) % CLASSES
+        target = (hashes >> np.uint64(CLASS_SHIFT)).astype(np.int64) % CLASSES
         counts = np.diff(rows)
         place, low, high = np.arange(len(target)), np.repeat(rows[:-1], counts), np.repeat(rows[1:], counts)
         around = np.full((len(WINDOW), len(target)), CLASSES)
         for i, shift in enumerate(WINDOW):
             inside = (place + shift >= low) & (place + shift < high)
             around[i, inside] = target[place[inside] + shift]
-        yield row, counts, around, target
+        yield row, counts, around, target, hashes.view(np.int64)
+
 
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word, n``: the hash of every distinct word of ``docs`` and how often it is used."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, starts in slices(batch.column("text")):
+                words, uses = np.unique(word_hashes(data, starts)[0].view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(uses)], names=["word", "n"])
+
+    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-def train(docs: DataFrame, rounds: int = ROUNDS, rate: float = RATE, seed: int = 0) -> np.ndarray:
-    """Weights learned from every text of ``docs``; the untrained ones if there is no word."""
+
+def train(docs: DataFrame, rounds: int = ROUNDS, rate: float = RATE, seed: int = 0) -> Model:
+    """The model learned from every text of ``docs``; its network is the untrained one if there is no word."""
     context, weights = docs.sparkSession.sparkContext, Network(seed).flat()
     part = F.pmod(F.xxhash64("text"), F.lit(rounds))
     for turn in range(rounds):
@@ -126,7 +153,7 @@ def train(docs: DataFrame, rounds: int = ROUNDS, rate: float = RATE, seed: int =
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             network, words = Network(seed).load(shared.value), 0
             for batch in batches:
-                for _, _, around, target in masked_words(batch.column("text")):
+                for _, _, around, target, _ in masked_words(batch.column("text")):
                     for i in range(0, len(target), BATCH):
                         network.step(around[:, i:i + BATCH], target[i:i + BATCH], rate)
                     words += len(target)
@@ -139,33 +166,57 @@ def train(docs: DataFrame, rounds: int = ROUNDS, rate: float = RATE, seed: int =
             (0.0, 0), _add, _add, depth=3)
         if words:
             weights = (total / words).astype(np.float32)
-    return weights
+    return Model(weights, checkpoint(docs.sparkSession, count_words(docs)))
 
 
 def _add(a: tuple, b: tuple) -> tuple:
     return a[0] + b[0], a[1] + b[1]
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def score(docs: DataFrame, model: Model, common: int = COMMON) -> DataFrame:
     """One row per document: ``doc_id, n_words, log_prob`` (natural logarithm, summed) and ``per_word``.
 
-    Texts without words (null ones too) have the sum 0 and no mean. Other columns are ignored.
+    A word used n times has n + 1 parts of its class, and all words that the corpus lacks have one together. Texts
+    without words (null ones too) have the sum 0 and no mean. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    context = docs.sparkSession.sparkContext
+    classes = (model.words.groupBy((F.shiftrightunsigned("word", CLASS_SHIFT) % CLASSES).alias("class"))
+               .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas())
+    parts = np.ones(CLASSES)
+    parts[classes["class"]] += classes["n"] + classes["words"]
+    often = model.words.where(F.col("n") * common >= int(classes["n"].sum())).toPandas().sort_values("word")
+    # The last entry ends the search for any word beyond the others.
+    known, uses = np.append(often["word"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(often["n"].to_numpy(np.int64), 0)
+    shared = context.broadcast((model.weights, np.log(parts), known, np.log(uses + 1)))  # bounded by CLASSES and common
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network().load(shared.value)
+        weights, class_logs, known, word_logs = shared.value
+        network = Network().load(weights)
         for batch in batches:
-            for row, counts, around, target in masked_words(batch.column("text")):
+            for row, counts, around, target, words in masked_words(batch.column("text")):
+                at = np.searchsorted(known, words)
+                rare = known[at] != words
                 logs = np.zeros(len(target) + 1)
+                logs[1:] = np.where(rare, 0, word_logs[at]) - class_logs[target]
                 for i in range(0, len(target), BATCH):
-                    logs[i + 1:i + 1 + BATCH] = network.step(around[:, i:i + BATCH], target[i:i + BATCH])
+                    logs[i + 1:i + 1 + BATCH] += network.step(around[:, i:i + BATCH], target[i:i + BATCH])
                 ends = np.concatenate([[0], np.cumsum(counts)])
                 sums = np.diff(np.cumsum(logs)[ends])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(counts)), pa.array(counts), pa.array(sums)], names=["doc_id", "n_words", "log_prob"])
-
-    scored = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "doc_id long, n_words long, log_prob double")
-    return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words")))
+                rare_ends = np.concatenate([[0], np.cumsum(rare)])[ends].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(row, len(counts)), pa.array(counts), pa.array(sums),
+                     pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(words[rare]))],
+                    names=["doc_id", "n_words", "log_prob", "rare"])
+
+    scored = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        run, "doc_id long, n_words long, log_prob double, rare array<long>")
+    scored = checkpoint(docs.sparkSession, scored.withColumn("row", F.monotonically_increasing_id()))
+    # A word that the corpus lacks would add log(1).
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(model.words, "word")
+            .groupBy("row").agg(F.sum(F.log(F.col("n") + 1)).alias("rare_logs")))
+    return (scored.join(rare, "row", "left")
+            .select("doc_id", "n_words", (F.col("log_prob") + F.coalesce("rare_logs", F.lit(0.0))).alias("log_prob"))
+            .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words"))))
 
 
 def score_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,6 +91,18 @@ def test_natural_order_is_likelier_than_shuffled(spark):
     assert rows[0]["per_word"] > rows[1]["per_word"] and (rows[2]["log_prob"], rows[2]["per_word"]) == (0, None)
 
 
+def test_rare_words_are_less_likely_than_common_ones_of_their_class(spark):
+    names = pa.array([f"w{i}" for i in range(5000)])
+    _, _, _, classes, _ = next(masked_lm.masked_words(names))
+    often, seldom, unseen = (f"w{i}" for i in np.flatnonzero(classes == classes[0])[:3])
+    docs = frame(spark, [f"the {often} was here"] * 50 + [f"the {seldom} was here"])
+    model = masked_lm.train(docs)
+    asked = frame(spark, [f"the {w} was here" for w in (often, seldom, unseen)])
+    for common in (1, 10, masked_lm.COMMON):
+        logs = [r["log_prob"] for r in masked_lm.score(asked, model, common).orderBy("doc_id").collect()]
+        assert np.diff(logs) == pytest.approx([math.log(2 / 51), math.log(1 / 2)], abs=1e-4)
+
+
 def test_quality_counts_equal_brute_force(spark):
     rng = random.Random(10)
     texts = [*ODD, *("".join(rng.choice(["a ", "b ", "c\n", "# ", "é ", "\n", "Zz "]) for _ in range(80)) for _ in range(40))]
