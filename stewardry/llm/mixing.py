@@ -1,8 +1,8 @@
 """Mixing sources to target weights by fitting a word budget per source.
 
-Documents are counted by exact length in words. Whole passes over a source and an even share of each
-length fill most of its target; a bounded knapsack over the lengths that are left fills the remaining
-budget as exactly as they allow. The documents of each length are then drawn in a seeded order.
+Documents are counted by exact length in words. Whole passes over a source and a seeded draw, even across
+lengths, fill its target but for a few words; a knapsack over a few documents, drawn from all lengths, makes
+the sum fit as exactly as they allow. The documents of each length are then drawn in a seeded order.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ SHARE = 1.5
 MAX_PASSES = 2
 # Bits that the knapsack of one source may hold: one for each word of the budget and each of its steps.
 KNAPSACK_BITS = 400_000_000
+# So many documents that the draw took, and as many that it left, are open to the knapsack.
+SPARE = 12
 # Documents of one source and length are ranked in this many pieces.
 PIECES = 1024
 
@@ -74,36 +76,55 @@ def knapsack(lengths: list[int], counts: list[int], budget: int) -> dict[int, in
     return taken
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, target: float) -> tuple[int, np.ndarray]:
+def _some(counts: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of ``n`` documents drawn from ``counts`` have each length."""
+    total = int(counts.sum())
+    picks = rng.choice(total, min(n, total), replace=False) if total else np.zeros(0, np.int64)
+    return np.bincount(np.searchsorted(np.cumsum(counts), picks, "right"), minlength=len(counts))
+
+
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, target: float, seed: Sequence[int] = (0,)) -> tuple[int, np.ndarray]:
     """Whole passes over all documents, and how many documents of each length to take once more."""
     total = int((lengths * counts).sum())
+    extra = np.zeros(len(lengths), np.int64)
     if not total:
-        return 0, np.zeros(len(lengths), np.int64)
+        return 0, extra
+    rng = np.random.default_rng(seed)
     passes = int(target // total)
-    budget = round(target - passes * total)
-    # An even share of each length, less two documents that leave the knapsack its choice.
-    extra = np.maximum(np.floor(counts * (budget / total)).astype(np.int64) - 2, 0)
-    left = budget - int((lengths * extra).sum())
-    steps = int(np.ceil(np.log2(counts + 1)).sum())
-    most = KNAPSACK_BITS // steps
+    left, words = round(target - passes * total), total
+    # From the longest on, each length gives its part of what is left to take, rounded up or down at random. That
+    # keeps the chance of all lengths equal, and shorter documents make up for the rounding of longer ones.
+    for i, chance in zip(np.argsort(-lengths), rng.random(len(lengths))):
+        length, count = int(lengths[i]), int(counts[i])
+        if not length:
+            break
+        part = int(count * left / words + chance)
+        words -= length * count
+        extra[i] = min(max(part, -((words - left) // length)), left // length, count)
+        left -= length * int(extra[i])
+    # A few documents of any length are chosen anew, so that the sum fits.
+    some = np.where(lengths > 0, counts, 0)
+    back = _some(extra, SPARE, rng)
+    free = back + _some(some - extra, SPARE, rng)
     for i in np.argsort(-lengths):
-        # The longest documents bring the budget within the knapsack's reach and leave it half to fill.
-        if left <= most or not lengths[i]:
+        if (left + int((lengths * back).sum())) * int(free.sum()) <= KNAPSACK_BITS:
             break
-        more = min(int(counts[i] - extra[i]), max(0, left - most // 2) // int(lengths[i]))
-        extra[i] += more
-        left -= more * int(lengths[i])
-    if 0 < left <= most:
-        free = {int(n): int(c) for n, c in zip(lengths, counts - extra) if c > 0 and 0 < n <= most}
-        for length, more in knapsack(list(free), list(free.values()), left).items():
-            extra[lengths == length] += more
+        back[i] = free[i] = 0
+    extra -= back
+    order = [i for i in rng.permutation(len(lengths)) if free[i]]
+    taken = knapsack([int(lengths[i]) for i in order], [int(free[i]) for i in order], left + int((lengths * back).sum()))
+    for i in order:
+        extra[i] += taken.get(int(lengths[i]), 0)
     return passes, extra
 
 
-def _fit_source(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("size", ignore_index=True)
-    passes, extra = fit_budget(rows["size"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), float(rows["target"].iloc[0]))
-    return rows[["place", "size"]].assign(passes=passes, extra=extra)
+def _fit_source(seed: int):
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("size", ignore_index=True)
+        passes, extra = fit_budget(rows["size"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), float(rows["target"].iloc[0]),
+                                   (seed % 2**64, int(key[0])))
+        return rows[["place", "size"]].assign(passes=passes, extra=extra)
+    return fit
 
 
 def plan_mix(spark: SparkSession, docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
@@ -130,7 +151,7 @@ def plan_mix(spark: SparkSession, docs: DataFrame, weights: Sequence[float] = WE
     group = ["place", "size"]
     pieces = rows.groupBy(*group, "piece").agg(F.count(F.lit(1)).alias("n"), F.first("target").alias("target"))
     fitted = (pieces.groupBy(*group).agg(F.sum("n").alias("n"), F.first("target").alias("target"))
-              .groupBy("place").applyInPandas(_fit_source, "place int, size long, passes int, extra long"))
+              .groupBy("place").applyInPandas(_fit_source(seed), "place int, size long, passes int, extra long"))
     earlier = Window.partitionBy(*group).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     drawn = (pieces.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
              .join(fitted, group).select(*group, "piece", "start", "passes", "extra"))

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+import numpy as np
+
 from stewardry.llm import exact_dedup, mixing, ngram_join, sharding
 from stewardry.llm.components import connected_components
 
@@ -99,6 +101,21 @@ def test_knapsack_is_as_near_as_brute_force():
         assert abs(sum(n * k for n, k in taken.items()) - budget) == min(abs(s - budget) for s in sums)
 
 
+def test_budget_is_drawn_evenly_across_lengths():
+    rng = np.random.default_rng(4)
+    for n in (300, 60_000):
+        taken, longest = [], []
+        for seed in range(12):
+            lengths, counts = np.unique(rng.lognormal(6, 1, n).astype(int) + 1, return_counts=True)
+            budget = int((lengths * counts).sum()) // 2
+            passes, extra = mixing.fit_budget(lengths, counts, budget, (seed,))
+            assert passes == 0 and (extra >= 0).all() and (extra <= counts).all() and (lengths * extra).sum() == budget
+            top = np.cumsum(counts) > 0.95 * n
+            taken.append(extra[~top].sum() / counts[~top].sum())
+            longest.append(extra[top].sum() / counts[top].sum())
+        assert 0.4 < np.mean(taken) < 0.6 and 0.4 < np.mean(longest) < 0.6
+
+
 def test_mix_meets_its_targets(spark):
     docs = documents(spark)
     plan = mixing.plan_mix(spark, docs).collect()
