@@ -27,8 +27,11 @@ THRESHOLD = 0.3
 SAMPLE_ROWS = (4000, 2000)
 SAMPLE_BYTES = 20_000
 EPOCHS = 80
-# Slots seen in a smaller share of the sampled documents get no embedding: they would only memorise them.
-LEAST_SHARE = 0.02
+# Slots get an embedding if this share of the documents has them, or if at least so many toxic ones do and chance
+# would hardly bring so many of them together: others would only memorise documents.
+COMMON_SHARE = 0.02
+LEAST_TOXIC = 3
+CHANCE = 1e-5
 # Means of many small embeddings are short; the outputs read them so many times enlarged.
 GAIN = 100.0
 SHRINK = 1.0
@@ -56,8 +59,11 @@ def gram_slots(data: np.ndarray, starts: np.ndarray, grams: tuple[int, ...] = GR
 
 
 def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS, rate: float = 0.03,
-          least: float = LEAST_SHARE, seed: int = 0) -> tuple[np.ndarray, float]:
-    """Fit embeddings and outputs; returns each slot's weight in the log-odds of toxicity, and their offset."""
+          least: int = LEAST_TOXIC, seed: int = 0) -> tuple[np.ndarray, float]:
+    """Fit embeddings and outputs; returns each slot's weight in the log-odds of toxicity, and their offset.
+
+    Few toxic texts weigh as much as the toxic part of a full sample.
+    """
     slots, rows, counts = [], [], []
     for row, end, data, starts in slices(texts):
         pairs = np.concatenate([r * 2**TABLE_BITS + s for s, r in gram_slots(data, starts)])
@@ -67,7 +73,13 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS, rate: float
         counts.append(count.astype(np.float32))
     slot, row, share = np.concatenate(slots), np.concatenate(rows), np.concatenate(counts)
     share *= GAIN / np.bincount(row, share, len(texts)).astype(np.float32)[row]
-    known = np.bincount(slot, minlength=2**TABLE_BITS) >= max(2, least * len(texts))
+    kinds = toxic.astype(int)
+    clean, bad = np.bincount(kinds, minlength=2)
+    seen, seen_bad = (np.bincount(s, minlength=2**TABLE_BITS) for s in (slot, slot[kinds[row] == 1]))
+    # Chernoff's bound on the chance that so many of the documents with an n-gram are toxic.
+    base, part = bad / len(texts), np.clip(seen_bad / np.maximum(seen, 1), 1e-9, 1 - 1e-9)
+    surprise = seen * (part * np.log(part / base) + (1 - part) * np.log((1 - part) / (1 - base)))
+    known = (seen >= max(2, COMMON_SHARE * len(texts))) | (seen_bad >= least) & (part > base) & (surprise > -np.log(CHANCE))
     numbers = np.cumsum(known, dtype=np.int32) - 1
     often = known[slot]
     slot, row, share = numbers[slot[often]], row[often], share[often]
@@ -75,13 +87,15 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS, rate: float
     table = rng.normal(0, 0.01, (int(known.sum()), DIMENSIONS)).astype(np.float32)
     outputs = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     offset = np.zeros(2, np.float32)
-    wanted = np.eye(2, dtype=np.float32)[toxic.astype(int)]
+    wanted = np.eye(2, dtype=np.float32)[kinds]
+    weight = np.where(kinds == 1, max(1.0, clean * SAMPLE_ROWS[1] / SAMPLE_ROWS[0] / max(bad, 1)), 1.0)[:, None]
+    weight /= weight.sum()
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in (table, outputs, offset)]
     for step in range(1, epochs + 1):
         scores = table @ outputs
         logits = np.stack([np.bincount(row, share * scores[slot, c], len(texts)) for c in (0, 1)], 1) + offset
         odds = np.exp(logits - logits.max(1, keepdims=True))
-        error = (odds / odds.sum(1, keepdims=True) - wanted) / len(texts)
+        error = (odds / odds.sum(1, keepdims=True) - wanted) * weight
         pull = np.stack([np.bincount(slot, share * error[row, c], len(table)) for c in (0, 1)], 1)
         slopes = (pull @ outputs.T, table.T @ pull, error.sum(0))
         for value, slope, (mean, square) in zip((table, outputs, offset), slopes, moments):

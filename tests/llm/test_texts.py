@@ -76,6 +76,15 @@ def test_toxicity_finds_unseen_misspellings():
     assert scores[0] > 0.5 > 0.3 > scores[1] and (scores >= 0).all() and (scores <= 1).all()
 
 
+def test_toxicity_learns_from_few_toxic_texts():
+    rng = random.Random(12)
+    plain = lambda: [rng.choice(["river", "stone", "window", "garden", "letter", "summer"]) for _ in range(30)]
+    texts = [" ".join([*plain(), "horrid"] if i < 12 else plain()) for i in range(1200)]
+    model = toxicity.train(pa.array(texts), np.arange(1200) < 12)
+    scores = toxicity.score_texts(pa.array([" ".join([*plain(), "horrid"]), " ".join(plain())]), *model)
+    assert scores[0] > toxicity.THRESHOLD > scores[1]
+
+
 def test_toxicity_without_labels(spark):
     docs, labels = frame(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(spark, docs, labels, threshold=0.6).count() == 2
