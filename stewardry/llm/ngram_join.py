@@ -1,7 +1,7 @@
-"""Self-join of documents on the Jaccard similarity of their word n-grams, by a MinHash LSH forest.
+"""Self-join of documents on the Jaccard similarity of their word n-grams, by MinHash bands.
 
-Each of ``TREES`` tries holds every distinct text under a path of min-hashes. The matched prefix starts at the
-full depth and is shortened until texts at the threshold meet in some trie with the target recall. Texts that
+Each of ``TREES`` flat tries holds every distinct text under a prefix of min-hashes. Its length is set before any text
+is read: the longest with which texts at the threshold meet in some trie with the target recall. Texts that
 share such a prefix are compared exactly. A crowded trie node is cut into blocks, and each pair of blocks is
 compared in one task, which counts links in place and returns one row per text, never the pairs.
 """
