@@ -32,7 +32,8 @@ PIECES = regex.compile(
 CACHED_PIECES = 400_000
 # Symbols encoded at once, which bounds the memory of the trees.
 SYMBOLS_AT_ONCE = 65_536
-NO_PAIR = np.int64(2**40)
+# Above every rank * width + place of a tree.
+NO_PAIR = np.int64(2**62)
 
 
 def byte_letters() -> dict[str, int]:
@@ -160,7 +161,8 @@ def read_vocabulary(folder: str | None = None, name: str = TOKENIZER) -> str:
         return file.read()
 
 
-def _text_groups(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
+def text_groups(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
+    """Cut a list of texts into lists of about ``chars`` characters."""
     group, size = [], 0
     for text in texts:
         group.append(text)
@@ -188,7 +190,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
         pairs = load_pairs(shared.value)
         for batch in batches:
             row = 0
-            for texts in _text_groups(batch.column(text_at).fill_null("").to_pylist()):
+            for texts in text_groups(batch.column(text_at).fill_null("").to_pylist()):
                 ids = list(pairs.encode(texts))
                 part = batch.slice(row, len(texts))
                 row += len(texts)
