@@ -1,22 +1,21 @@
 """Aligns two tokenizers' tokens over the same text and counts which token pairs go together in a corpus.
 
 All tokens of both kinds are sorted by their first byte. The running maximum of their ends shows where everything so far
-is closed: a token that starts there opens a new group, all others overlap the group they fall in. Both tokenizers
-always cut where a blank follows another character, so a text is aligned stretch by stretch, and a stretch seen before
-is not aligned again.
+is closed: a token that starts there opens a new group, all others overlap the group they fall in. The texts of a batch
+lie behind one another on one scale of bytes, so they are aligned together.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from collections import Counter
+import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +25,12 @@ from stewardry.session import state_root
 from stewardry.sources.tables import read_table
 
 BYTE_TOKENS, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
-# A stretch begins with a blank and goes on to the next blank that follows a character other than white space.
-STRETCH = regex.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
-# Stretches kept by a task, and the longest one kept; beyond the former the cache starts anew.
-CACHED, CACHED_CHARS = 200_000, 100
+# The split pattern of the byte-level vocabulary.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space that runs on longer than this overflows the fast encoder's pattern matcher.
+LONG_BLANK = re.compile(r"\s{10000}")
+# Groups with more links than this are counted by distinct ids.
+LARGE_GROUP = 10_000
 # Pairs of tokens whose counts every task holds are at most so many.
 FREQUENT = 2**18
 
@@ -46,86 +47,98 @@ def coalesce_intervals(starts: np.ndarray, ends: np.ndarray, kind: np.ndarray) -
     return order, np.cumsum(opens) - 1
 
 
+class Vocabulary:
+    """What each token id of one tokenizer spells, and its number as text before each separator."""
+
+    def __init__(self, spelt: list[bytes]) -> None:
+        self.spelt, self.lengths = spelt, np.array([len(b) for b in spelt], np.int64)
+        self.texts = {end: np.array([f"{i}{end}" for i in range(len(spelt))], object) for end in ",|;"}
+
+    def spell(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.spelt.__getitem__, ids))
+
+
 class Aligner:
     """Aligns a byte-level tokenizer (A) with one of sentence pieces (B)."""
 
     def __init__(self, byte_tokens: str, pieces: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_str(byte_tokens)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b = SentencePieceProcessor(model_proto=pieces)
-        letters = byte_letters()
-        # Added tokens are never found in a text; only those may have letters that stand for no byte.
-        self.a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
-        names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-        self.cache: dict[str, tuple | None] = {}
-
-    def _align(self, stretches: list[str]) -> Iterator[tuple | None]:
-        """For each stretch: tokens of A and of B, groups, links, the groups as text, linked pairs and their links.
-
-        None where the tokens do not spell the stretch.
-        """
-        a = [e.ids for e in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
-        # B sets the first blank itself, but not before nothing.
-        b = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode([s[1:] for s in stretches], num_threads=1)]
-        whole = []
-        for i, s in enumerate(stretches):
-            plain = s.encode()
-            whole.append(b"".join(map(self.a_bytes.__getitem__, a[i])) == plain == b"".join(map(self.b_bytes.__getitem__, b[i])))
-        ids = [np.fromiter(chain.from_iterable(x for x, w in zip(side, whole) if w), np.int64) for side in (a, b)]
-        spans = []
-        for table, side in zip((self.a_bytes, self.b_bytes), ids):
-            ends = np.cumsum([len(table[i]) for i in side.tolist()], dtype=np.int64)
-            spans.append((np.concatenate([[0], ends[:-1]]) if len(ends) else ends, ends))
-        kind = np.repeat([0, 1], [len(i) for i in ids])
-        order, group = coalesce_intervals(*(np.concatenate(s) for s in zip(*spans)), kind)
-        groups: list[tuple[list[int], list[int]]] = [([], []) for _ in range(int(group[-1]) + 1)] if len(group) else []
-        for g, k, i in zip(group.tolist(), kind[order].tolist(), np.concatenate(ids)[order].tolist()):
-            groups[g][k].append(i)
-        at = 0
-        for i, w in enumerate(whole):
-            if not w:
-                yield None
-                continue
-            own, left = [], len(a[i])
-            while left:
-                own.append(groups[at])
-                left -= len(groups[at][0])
-                at += 1
-            pairs: Counter[int] = Counter()
-            for x, y in own:
-                if len(x) == len(y) == 1:
-                    pairs[x[0] << 32 | y[0]] += 1
-                else:
-                    for p, n in Counter(x).items():
-                        for q, m in Counter(y).items():
-                            pairs[p << 32 | q] += n * m
-            text = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in own)
-            yield len(a[i]), len(b[i]), len(own), sum(pairs.values()), text, tuple(pairs), tuple(pairs.values())
+        spec, letters = json.loads(byte_tokens), byte_letters()
+        special = {t["content"] for t in spec["added_tokens"]}  # ordinary text where a text holds them
+        ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        fast = Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        plain = Tokenizer.from_str(byte_tokens)
+        plain.encode_special_tokens = True
+        self.encode_a = lambda text: plain.encode(text, add_special_tokens=False).ids if LONG_BLANK.search(text) else fast.encode_ordinary(text)
+        by_id = {i: token for token, i in ranks.items()}
+        self.a = Vocabulary([by_id.get(i, b"") for i in range(max(by_id) + 1)])
+        model = SentencePieceProcessor(model_proto=pieces)
+        self.encode_b = lambda texts: model.encode(texts, num_threads=1)
+        names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.b = Vocabulary([bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)])
 
     def align(self, texts: list[str]) -> Iterator[tuple]:
         """For each text: tokens of A and of B, groups, links, the groups as text, its distinct linked pairs and their links."""
-        if len(self.cache) > CACHED:
-            self.cache = {}
-        split = [STRETCH.findall(" " + t) if t else [] for t in texts]
-        fresh = list(dict.fromkeys(s for s in chain.from_iterable(split) if s not in self.cache))
-        if fresh:
-            self.cache.update(zip(fresh, self._align(fresh)))
-        for stretches in split:
-            parts = [self.cache[s] for s in stretches]
-            if not parts or None in parts:
-                yield 0, 0, 0, 0, "", [], []
-                continue
-            n_a, n_b, n_groups, n_links, text, pairs, times = zip(*parts)
-            pairs, place = np.unique(np.fromiter(chain.from_iterable(pairs), np.int64), return_inverse=True)
-            times = np.bincount(place, np.fromiter(chain.from_iterable(times), np.int64), len(pairs)).astype(np.int64)
-            yield sum(n_a), sum(n_b), sum(n_groups), sum(n_links), ";".join(text), pairs, times
-        for s in fresh:
-            if len(s) > CACHED_CHARS:
-                del self.cache[s]
+        plain = [f" {t}" if t else "" for t in texts]
+        tokens = [[self.encode_a(t) for t in plain], self.encode_b(texts)]
+        for i, t in enumerate(plain):
+            if not self.a.spell(tokens[0][i]) == self.b.spell(tokens[1][i]) == t.encode():
+                tokens[0][i], tokens[1][i] = [], []
+        # Tokens of both kinds in order; cuts say where each text's begin.
+        ids = [np.fromiter(chain.from_iterable(t), np.int64) for t in tokens]
+        cuts = [np.concatenate([[0], np.cumsum([len(i) for i in t])]).astype(np.int64) for t in tokens]
+        lengths = np.concatenate([v.lengths[i] for v, i in zip((self.a, self.b), ids)])
+        kind = np.repeat([0, 1], [len(i) for i in ids])
+        ends = np.concatenate([np.cumsum(lengths[kind == k]) for k in (0, 1)])
+        order, in_order = coalesce_intervals(ends - lengths, ends, kind)
+        group = np.empty_like(order)
+        group[order] = in_order
+        n_groups = int(in_order[-1]) + 1 if len(order) else 0
+        groups = np.split(group, [len(ids[0])])
+        sizes = [np.bincount(g, minlength=n_groups) for g in groups]
+        firsts = [np.cumsum(s) - s for s in sizes]
+        bounds = np.searchsorted(groups[0], np.arange(n_groups + 1))  # first A token of each group
+        group_cuts = np.searchsorted(bounds[:-1], cuts[0])
+
+        # In the text of a group, its A tokens come before its B tokens.
+        parts = np.empty(len(order), object)
+        for k, (vocabulary, last) in enumerate(((self.a, "|"), (self.b, ";"))):
+            place = np.arange(len(ids[k])) + (firsts[1][groups[k]] if k == 0 else (firsts[0] + sizes[0])[groups[k]])
+            closing = np.append(groups[k][1:] != groups[k][:-1], True)[:len(ids[k])]
+            parts[place] = np.where(closing, vocabulary.texts[last][ids[k]], vocabulary.texts[","][ids[k]])
+        parts = parts.tolist()
+
+        row, pairs, times = self._pairs(ids, groups, sizes, firsts, np.searchsorted(cuts[0], bounds[:-1], "right") - 1)
+        pair_cuts = np.searchsorted(row, np.arange(len(texts) + 1))
+        links = np.concatenate([[0], np.cumsum(sizes[0] * sizes[1])])[group_cuts]
+        for i in range(len(texts)):
+            (a, a_end), (b, b_end) = (c[i:i + 2].tolist() for c in cuts)
+            own = slice(pair_cuts[i], pair_cuts[i + 1])
+            yield (a_end - a, b_end - b, int(group_cuts[i + 1] - group_cuts[i]), int(links[i + 1] - links[i]),
+                   "".join(parts[a + b:a_end + b_end])[:-1], pairs[own], times[own])
+
+    def _pairs(self, ids: list[np.ndarray], groups: list[np.ndarray], sizes: list[np.ndarray], firsts: list[np.ndarray],
+               row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Linked pairs of ids in each row, each once, with their links; ``row`` is that of each group."""
+        width = len(self.b.spelt)
+        area = len(self.a.spelt) * width
+        small = sizes[0] * sizes[1] <= LARGE_GROUP
+        repeats = np.where(small, sizes[1], 0)[groups[0]]
+        partner = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats - firsts[1][groups[0]], repeats)
+        codes = np.repeat(row[groups[0]] * area + ids[0] * width, repeats) + ids[1][partner]
+        codes, times = np.unique(codes, return_counts=True)
+        for g in np.flatnonzero(~small).tolist():
+            a, b = (np.unique(i[f[g]:f[g] + s[g]], return_counts=True) for i, f, s in zip(ids, firsts, sizes))
+            codes = np.append(codes, (row[g] * area + a[0][:, None] * width + b[0]).ravel())
+            times = np.append(times, np.outer(a[1], b[1]).ravel())
+        if not small.all():
+            codes, place = np.unique(codes, return_inverse=True)
+            times = np.bincount(place, times).astype(np.int64)
+        pair = codes % area
+        return codes // area, pair // width << 32 | pair % width, times
 
 
 @cache
@@ -152,7 +165,6 @@ def align_texts(docs: DataFrame, tokenizers: tuple[str, bytes]) -> DataFrame:
     counts = ("n_a", "n_b", "n_groups", "n_links")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         aligner = load_aligner(*shared.value)
         for batch in batches:
             row = 0

@@ -1,4 +1,4 @@
-"""Aligned tokens against whole-text encoding and a pair-by-pair comparison. All texts are made up."""
+"""Aligned tokens against the original tokenizers and a comparison of all pairs. All texts are made up."""
 
 import os
 import random
@@ -8,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from stewardry.llm import token_alignment
 from stewardry.llm.bpe import byte_letters
 from stewardry.llm.token_alignment import BYTE_TOKENS, PIECES, align_texts, rate_links, read_tokenizers
 
@@ -50,8 +51,9 @@ def brute_force(texts):
     return out
 
 
-@pytest.mark.parametrize("frequent", [2**18, 4])
-def test_alignment_equals_whole_text_encoding(spark, frequent):
+@pytest.mark.parametrize("frequent, large", [(2**18, 10_000), (4, 1)])
+def test_alignment_equals_a_comparison_of_all_tokens(spark, monkeypatch, frequent, large):
+    monkeypatch.setattr(token_alignment, "LARGE_GROUP", large)
     rng = random.Random(2)
     texts = TEXTS + ["".join(rng.choices("ab é.\n\t'1ß漢", k=200)) for _ in range(20)]
     docs = spark.createDataFrame([(i % 30, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, PAIRS string")
@@ -61,7 +63,7 @@ def test_alignment_equals_whole_text_encoding(spark, frequent):
 
 
 def test_empty_table_and_long_token(spark):
-    docs = spark.createDataFrame([(1, "x1" * 500_000)], "doc_id long, text string")
-    row = align_texts(docs, read_tokenizers()).first()
-    assert row["n_a"] > 1000 and row["n_links"] >= row["n_a"]
+    docs = spark.createDataFrame([(i, t * 500_000) for i, t in enumerate(["x1", "a", " ", "\n ", "é"])], "doc_id long, text string")
+    for row in align_texts(docs, read_tokenizers()).collect():
+        assert row["n_a"] > 1000 and row["n_links"] >= row["n_a"] and sum(row["times"]) == row["n_links"]
     assert rate_links(spark, align_texts(docs.limit(0), read_tokenizers())).count() == 0
