@@ -32,7 +32,7 @@ RULES = (
     ("many repeated lines", "n_dup_lines > 0.4 * n_lines", BAD),
     ("mostly capitals", "n_upper > 0.3 * word_chars", BAD),
     ("more marks than prose has", "n_marks > 0.5 * n_words", BAD),
-    ("very short or long words", "n_words > 0 and word_chars / n_words not between 3 and 10", BAD),
+    ("very short or long words", "word_chars < 3 * n_words or word_chars > 10 * n_words", BAD),
     ("looks like prose", "n_words > 0 and n_symbols < 0.05 * n_words and n_upper < 0.15 * word_chars and n_marks < 0.5 * n_words", GOOD),
 )
 
@@ -124,7 +124,7 @@ def judge_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
     stats = checkpoint(spark, measure(docs).withColumn("votes", vote_pattern()))
     # At most 2 ** len(RULES) patterns, as every rule votes one way or abstains.
     patterns = stats.groupBy("votes").count().orderBy("votes").collect()
-    votes = np.array([[int(v) for v in p["votes"]] for p in patterns]).reshape(-1, len(RULES))
+    votes = np.array([[int(v) for v in p["votes"]] for p in patterns], np.int64).reshape(-1, len(RULES))
     quality = trust_rules(votes, np.array([p["count"] for p in patterns], float))
     trusted = spark.createDataFrame([(p["votes"], float(q)) for p, q in zip(patterns, quality)], "votes string, quality double")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
