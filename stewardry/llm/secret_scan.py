@@ -25,9 +25,9 @@ WINDOW = 20
 # Character classes of candidates, tried in order, and the window entropy in bits from which one counts as random.
 # Random windows of 20 reach about 3.2 bits in hexadecimal and 4.0 in letters and digits.
 CLASSES = ((r"^[0-9A-Fa-f-]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.6), (r".", 3.7))
-# Words, numbers, paths and hyphenated names of plain words, and UUIDs.
-ALLOWED = (r"^(?:[/_=+-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))(?:[/_=+-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[/_=+-]*$"
-           r"|^[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$")
+# Allowed are UUIDs, and words, numbers, paths and hyphenated names, whose parts are all plain.
+UUID = r"^[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$"
+SEPARATORS, PLAIN_PART = r"[/_=+-]+", r"^(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]+)$"
 # Private characters that mark matches; the first is replaced by the second where a text holds it.
 MARK, STAND_IN = "\ue000", "\ue001"
 
@@ -77,7 +77,8 @@ def is_random(found: Column) -> Column:
     limit = F.lit(math.inf)
     for pattern, bits in reversed(CLASSES):
         limit = F.when(found.rlike(pattern), F.lit(bits)).otherwise(limit)
-    return F.when(found.rlike(ALLOWED), F.lit(False)).otherwise(window_entropy(found) >= limit)
+    allowed = found.rlike(UUID) | F.forall(F.split(found, SEPARATORS), lambda part: part.rlike(PLAIN_PART))
+    return F.when(allowed, F.lit(False)).otherwise(window_entropy(found) >= limit)
 
 
 def _named(spans: Column, rank: int, kind: str) -> Column:
