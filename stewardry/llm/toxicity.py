@@ -23,7 +23,7 @@ GRAMS = (4, 5, 6)
 TABLE_BITS = 20
 DIMENSIONS = 8
 THRESHOLD = 0.3
-# At most so many clean and toxic labelled documents, of at most so many bytes each, are learned from.
+# At most so many clean and toxic documents are learned from, drawn from those of at most so many bytes.
 SAMPLE_ROWS = (4000, 2000)
 SAMPLE_BYTES = 20_000
 EPOCHS = 80
@@ -121,16 +121,19 @@ def score_texts(texts: pa.Array, weights: np.ndarray, offset: float) -> np.ndarr
     return out
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: tuple[int, int] = SAMPLE_ROWS) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: tuple[int, int] = SAMPLE_ROWS,
+                    most_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """A bounded sample of labelled documents, ``(text, toxic)``, the same one in each run.
 
-    A document with several labels counts as toxic if one of them says so.
+    A document with several labels counts as toxic if one of them says so. Texts of more than ``most_bytes``
+    are left out before the sample is drawn, so they never make it smaller; null texts are left out too.
     """
+    docs = docs.where(F.octet_length("text") <= most_bytes)
     known = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-             .withColumn("draw", F.xxhash64("doc_id")))
+             .join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id")))
     chosen = [known.where(F.col("toxic") == kind).orderBy("draw", "doc_id").limit(n) for kind, n in enumerate(rows)]
     # The chosen ids are at most sum(rows), a few kilobytes.
-    return (docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
+    return (docs.select("doc_id", "text")
             .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("draw", "text", "toxic"))
 
 
@@ -141,7 +144,10 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> tuple[np.nda
     are none.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)).sort_by([("draw", "ascending"), ("text", "ascending")])
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches).sort_by([("draw", "ascending"), ("text", "ascending")])
         toxic = table["toxic"].to_numpy()
         if len(np.unique(toxic)) < 2:
             weights, offset = np.zeros(1), float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
@@ -174,7 +180,7 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents whose score is below ``threshold``, with their own columns."""
+    """The documents whose score is below ``threshold``, with their own columns; repeated rows stay."""
     score = free_name(docs, "score")
     return with_score(docs, fit(spark, docs, labels.where(~held_out())), score).where(F.col(score) < threshold).select(*docs.columns)
 
