@@ -20,7 +20,8 @@ from stewardry.sources.tables import read_table
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_PASSES = 2
-# Bits that the knapsack of one source may hold: one for each word of the budget and each of its steps.
+# Bits that the knapsack of one source may hold: one for each word of the budget and each of its steps. Where very long
+# documents need more, all their sums are compared instead.
 KNAPSACK_BITS = 400_000_000
 # So many documents that the draw took, and as many that it left, are open to the knapsack.
 SPARE = 12
@@ -76,6 +77,26 @@ def knapsack(lengths: list[int], counts: list[int], budget: int) -> dict[int, in
     return taken
 
 
+def nearest_sum(lengths: list[int], counts: list[int], budget: int) -> dict[int, int]:
+    """What :func:`knapsack` gives, for few documents of any length: each sum of one half meets the best of the other."""
+    items = np.repeat(np.array(lengths, np.int64), counts)
+    sums = []
+    for half in np.array_split(items, 2):
+        sums.append(np.zeros(1, np.int64))
+        for length in half:
+            sums[-1] = np.concatenate([sums[-1], sums[-1] + length])
+    order = np.argsort(sums[1], kind="stable")
+    ranked = sums[1][order]
+    at = np.searchsorted(ranked, budget - sums[0])
+    choices = np.stack([np.maximum(at - 1, 0), np.minimum(at, len(ranked) - 1)])
+    side, left = np.unravel_index(np.argmin(np.abs(sums[0] + ranked[choices] - budget)), choices.shape)
+    # Bit i of a sum's place tells whether it holds item i of its half.
+    halves = np.array_split(items, 2)
+    picked = [half[(place >> np.arange(len(half))) & 1 == 1] for half, place in zip(halves, (left, order[choices[side, left]]))]
+    found, taken = np.unique(np.concatenate(picked), return_counts=True)
+    return dict(zip(found.tolist(), taken.tolist()))
+
+
 def _some(counts: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
     """How many of ``n`` documents drawn from ``counts`` have each length."""
     total = int(counts.sum())
@@ -106,13 +127,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, target: float, seed: Seq
     some = np.where(lengths > 0, counts, 0)
     back = _some(extra, SPARE, rng)
     free = back + _some(some - extra, SPARE, rng)
-    for i in np.argsort(-lengths):
-        if (left + int((lengths * back).sum())) * int(free.sum()) <= KNAPSACK_BITS:
-            break
-        back[i] = free[i] = 0
     extra -= back
+    left += int((lengths * back).sum())
     order = [i for i in rng.permutation(len(lengths)) if free[i]]
-    taken = knapsack([int(lengths[i]) for i in order], [int(free[i]) for i in order], left + int((lengths * back).sum()))
+    fit = knapsack if left * int(free.sum()) <= KNAPSACK_BITS else nearest_sum
+    taken = fit([int(lengths[i]) for i in order], [int(free[i]) for i in order], left)
     for i in order:
         extra[i] += taken.get(int(lengths[i]), 0)
     return passes, extra
