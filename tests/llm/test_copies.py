@@ -71,6 +71,12 @@ def test_components_of_a_path(spark):
     assert {(r["node"], r["root"]) for r in roots.collect()} == {(i, 0) for i in range(1, 41)} | {(101, 100)}
 
 
+def test_components_of_a_hub(spark):
+    links = spark.range(3000).selectExpr("5000L as u", "id as v").union(spark.createDataFrame([(2999, 9000), (7000, 7001)], "u long, v long"))
+    roots = {r["node"]: r["root"] for r in connected_components(spark, links).collect()}
+    assert roots == {i: 0 for i in [*range(1, 3000), 5000, 9000]} | {7001: 7000}
+
+
 def test_shards(spark):
     rows = sharding.assign_shards(spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text")), 24, pieces=4).collect()
     slots = defaultdict(list)
@@ -93,12 +99,19 @@ def test_knapsack_is_as_near_as_brute_force():
     for _ in range(200):
         lengths = rng.sample(range(1, 30), 4)
         counts, budget = [rng.randrange(4) for _ in lengths], rng.randrange(1, 80)
-        taken = mixing.knapsack(lengths, counts, budget)
-        assert all(taken.get(n, 0) <= c for n, c in zip(lengths, counts))
         sums = {0}
         for n, c in zip(lengths, counts):
             sums = {s + n * k for s in sums for k in range(c + 1)}
-        assert abs(sum(n * k for n, k in taken.items()) - budget) == min(abs(s - budget) for s in sums)
+        for fit in (mixing.knapsack, mixing.nearest_sum):
+            taken = fit(lengths, counts, budget)
+            assert all(taken.get(n, 0) <= c for n, c in zip(lengths, counts))
+            assert abs(sum(n * k for n, k in taken.items()) - budget) == min(abs(s - budget) for s in sums)
+
+
+def test_very_long_documents_fit_as_exactly():
+    lengths, counts = np.array([3, 50, 7_000_001, 9_000_000]), np.array([9, 3, 2, 2])
+    _, extra = mixing.fit_budget(lengths, counts, 16_000_070)
+    assert (extra <= counts).all() and abs((lengths * extra).sum() - 16_000_070) <= 2
 
 
 def test_budget_is_drawn_evenly_across_lengths():
