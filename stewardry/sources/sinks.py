@@ -57,22 +57,21 @@ def write_marker(spark: SparkSession, path: str, record: dict) -> None:
     Earlier records stay, so a write that stops halfway leaves the last complete one in force. One job writes
     to a folder at a time.
     """
-    number = (_last_marker(spark, path) or (0,))[0] + 1
+    number = len(read_markers(spark, path)) + 1
     spark.createDataFrame([(number, json.dumps(record))], MARKER).coalesce(1).write.mode("append").json(path)
 
 
-def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """The latest progress record of :func:`write_marker`; None when there is none. A folder that cannot be read raises."""
-    last = _last_marker(spark, path)
-    return json.loads(last[1]) if last else None
-
-
-def _last_marker(spark: SparkSession, path: str) -> tuple[int, str] | None:
+def read_markers(spark: SparkSession, path: str) -> list[dict]:
+    """All progress records of :func:`write_marker` in order; none where nothing was written. A folder that cannot be read raises."""
     try:
         records = spark.read.schema(MARKER).json(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return []
         raise
-    last = records.agg(F.max(F.struct("number", "record")).alias("last")).first()["last"]
-    return tuple(last) if last else None
+    return [json.loads(r["record"]) for r in records.orderBy("number").collect()]
+
+
+def read_marker(spark: SparkSession, path: str) -> dict | None:
+    """The latest progress record; None when there is none."""
+    return next(reversed(read_markers(spark, path)), None)

@@ -105,20 +105,18 @@ def reject_counts_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def history_micro_batch(log: HistoryLog, run_id: str, run_ts: dt.datetime | None = None):
-    """Load the batches of one micro-batch and add what they change to the history log.
+    """Load the batches of one micro-batch into the history log, and quarantine what they reject by batch and reason.
 
-    The log's progress record is written last, so readers see whole micro-batches only and a repeated one is
-    skipped. Lines of a batch that is not newer than the last one applied are kept under ``late``, by micro-batch.
+    The log knows its batches by id. So a repeated micro-batch changes nothing, a new stream checkpoint over an
+    existing log skips nothing that is new, and batches that come late take their proper place.
     """
     def handle(lines: DataFrame, epoch_id: int) -> None:
-        progress = log.progress()
-        if progress.get("epoch", -1) >= epoch_id:
-            return
-        last = progress.get("last_batch")
-        if last is not None:
-            late = lines.where(F.col("batch_id") <= last).withColumn("reject_reason", F.lit("late_batch"))
-            late.write.mode("overwrite").json(f"{log.path}/late/{epoch_id:08d}")
-        log.apply(lines, run_id, run_ts, epoch=epoch_id)
+        log.apply(lines, run_id, run_ts)
+        # Text keeps the microseconds, which JSON timestamps would lose.
+        rejects = log.rejects().withColumn("effective_ts", F.col("effective_ts").cast("string"))
+        # A late batch may change what later ones reject.
+        first = lines.agg(F.min("batch_id")).first()[0]
+        write_quarantine(rejects.where(F.col("batch_id") >= first), f"{log.path}/rejects")
     return handle
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stewardry.plans import history_jobs as hj
 from stewardry.plans.consent_prepare import prepared_rows
-from stewardry.plans.replay import HistoryLog, latest_versions, replay
+from stewardry.plans.replay import HistoryLog, history_changes, latest_versions, replay
 from stewardry.sources.sinks import read_marker, write_marker
 from stewardry.sources.tables import read_table
 from stewardry.streaming import consent_stream as cs
@@ -56,7 +56,7 @@ def test_log_of_a_stopped_run_equals_loads_in_turn(spark, sf0001):
     log = HistoryLog(history, tempfile.mkdtemp(prefix="run-") + "/log")
     log.apply(some.where(F.col("batch_id") == batches[0]), "r", RUN_TS)
     log.apply(some, "r", RUN_TS, batches_at_once=1)
-    assert log.progress() == {"last_batch": batches[2]}
+    assert log.batches() == batches and [s["batches"] for s in log.steps()] == [[b] for b in batches]
     expected, keys = history, ["file_name", "line_no"]
     for batch in batches:
         one = some.where(F.col("batch_id") == batch)
@@ -130,19 +130,41 @@ def test_stream_reject_counts_equal_batch_counts(spark, sf0001):
     assert _same(streamed.withColumn("batch_id", F.col("batch_id").cast("string")), batch)
 
 
-def test_history_stream_keeps_lines_of_late_batches(spark, sf0001):
+def test_any_order_of_arrival_gives_the_ordered_history(spark, sf0001):
     lines = read_table(spark, sf0001, "consent_lines")
     history = read_table(spark, sf0001, "consent_history")
-    old, new = sorted(r.batch_id for r in lines.select("batch_id").distinct().collect())[:2]
+    batches = sorted(r.batch_id for r in lines.select("batch_id").distinct().collect())[:8]
+    some = lines.where(F.col("batch_id").isin(batches))
+    ordered = replay(some, history, "r", RUN_TS)
+    log = HistoryLog(history, tempfile.mkdtemp(prefix="run-") + "/log")
+    before = None
+    for part in ([batches[2], batches[6]], [batches[7], batches[1]], [batches[4]], [batches[0], batches[3], batches[5]]):
+        before = log.current()
+        log.apply(some.where(F.col("batch_id").isin(part)), "r", RUN_TS)
+        log.apply(some.where(F.col("batch_id").isin(part)), "r", RUN_TS)  # a repeat changes nothing
+    assert _equal(log.current(), ordered)
+    once = HistoryLog(history, tempfile.mkdtemp(prefix="run-") + "/log").apply(some, "r", RUN_TS)
+    assert _equal(log.rejects(), once.rejects()) and _equal(log.versions(), once.versions())
+    changes = history_changes(before, ordered)
+    added, withdrawn = (changes.where(F.col("change") == c).drop("change") for c in ("added", "withdrawn"))
+    assert not added.isEmpty() and _same(before.exceptAll(withdrawn).unionAll(added), ordered)
+
+
+def test_history_stream_takes_late_batches_and_a_new_checkpoint(spark, sf0001):
+    lines = read_table(spark, sf0001, "consent_lines")
+    history = read_table(spark, sf0001, "consent_history")
+    old, new, newest = sorted(r.batch_id for r in lines.select("batch_id").distinct().collect())[:3]
     root = tempfile.mkdtemp(prefix="run-")
-    for batch in (new, old):
-        lines.where(F.col("batch_id") == batch).coalesce(1).write.mode("append").parquet(f"{root}/landing")
-        cs.stream_history(spark, f"{root}/landing", lines.schema, history, f"{root}/state")
-    stamps = ["created_by", "record_created_ts", "update_by", "record_update_ts"]
-    expected = replay(lines.where(F.col("batch_id") == new), history)
-    assert _same(cs.current_history(spark, f"{root}/state", history).drop(*stamps), expected.drop(*stamps))
-    late = spark.read.schema(lines.schema).json(f"{root}/state/late/*")
-    assert _same(late, lines.where(F.col("batch_id") == old))
+    for batch, source in ((new, "a"), (old, "a"), (newest, "b")):
+        lines.where(F.col("batch_id") == batch).coalesce(1).write.mode("append").parquet(f"{root}/{source}")
+        # The second source starts with a checkpoint of its own over the same log.
+        log = HistoryLog(history, f"{root}/state")
+        stream = cs.file_stream(spark, f"{root}/{source}", lines.schema)
+        cs._run(stream, cs.history_micro_batch(log, "r", RUN_TS), f"{root}/checkpoint-{source}")
+    some = lines.where(F.col("batch_id").isin(old, new, newest))
+    assert _same(cs.current_history(spark, f"{root}/state", history), replay(some, history, "r", RUN_TS))
+    quarantined = spark.read.schema("batch_id string, line_no int, reject_reason string").json(f"{root}/state/rejects")
+    assert quarantined.count() == HistoryLog(history, f"{root}/state").rejects().count()
 
 
 def test_progress_records(spark):
