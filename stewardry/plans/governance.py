@@ -64,6 +64,27 @@ def column_sensitivity_tags(spark: SparkSession, tables_dir: str, out_dir: str |
     return written(sensitivity_tags(read_table(spark, tables_dir, "ddl_lines")), out_dir or fresh_dir(spark, "column-tags"))
 
 
+def masking_gaps(ddl: DataFrame) -> DataFrame:
+    """Lines that leave a column unmasked, or mask it more weakly, although some script declares its name sensitive.
+
+    Here the marker counts in any case. A line's column is its first word, whether or not the line declares one.
+    """
+    rest = F.regexp_extract("line", f"(?is){MASKING_MARKER}(.*)", 1)
+    lines = ddl.select("file", "line_no", F.regexp_extract("line", r"^\s*(\S+)", 1).alias("column_name"),
+                       F.when(F.upper("line").contains(MASKING_MARKER), _strip(F.substring_index(rest, "COMMENT", 1))).alias("masking_policy"))
+    lines = lines.withColumn("_level", F.coalesce(sensitivity(F.col("masking_policy")), F.lit("")))
+    names = lines.where("_level = 'SENSITIVE'").groupBy("column_name").agg(F.countDistinct("file").alias("sensitive_files"))
+    finding = (F.when(F.col("masking_policy").isNull(), "unmasked").when(F.col("_level") == "NON_SENSITIVE", "non_sensitive")
+               .otherwise("unclassified"))
+    return (lines.where("_level != 'SENSITIVE'").join(names, "column_name")
+            .select("file", "line_no", "column_name", finding.alias("finding"), "masking_policy", "sensitive_files"))
+
+
+def masking_gap_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the gaps in the masking that the DDL scripts declare."""
+    return written(masking_gaps(read_table(spark, tables_dir, "ddl_lines")), out_dir or fresh_dir(spark, "masking-gaps"))
+
+
 # ---------------------------------------------------------------- tickets and webhook calls
 
 

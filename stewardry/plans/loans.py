@@ -351,16 +351,20 @@ def _named(rows: DataFrame, name: str) -> Column:
     return F.when(idx > 0, F.try_element_at(F.col("values"), idx.cast("int")))
 
 
-def loan_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type-2 history of each loan's primary status across the monthly tapes."""
-    rows = data_rows(_lines(spark, tables_dir))
-    picked = rows.select(_named(rows, "LOAN_NUM").alias("loan_num"), _named(rows, "REPORT_DATE").alias("_date"),
+def _loan_statuses(lines: DataFrame) -> DataFrame:
+    """``loan_num, report_date, primary_status`` and place of every data row that has all three."""
+    rows = data_rows(lines)
+    picked = rows.select("file_name", "line_no", _named(rows, "LOAN_NUM").alias("loan_num"), _named(rows, "REPORT_DATE").alias("_date"),
                          _named(rows, "PRIMARY_STATUS").alias("primary_status"))
     usable = F.col("loan_num").isNotNull() & ~F.col("loan_num").isin(*DEFAULT_TOKENS) \
         & F.col("primary_status").isNotNull() & ~F.col("primary_status").isin(*DEFAULT_TOKENS) \
         & F.col("_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
-    dated = picked.where(usable).withColumn("effective_date", F.try_to_date(F.col("_date"), "yyyy-MM-dd")) \
-        .where(F.col("effective_date").isNotNull())
+    return picked.where(usable).withColumn("report_date", F.try_to_date(F.col("_date"), "yyyy-MM-dd")).where("report_date is not null").drop("_date")
+
+
+def loan_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 history of each loan's primary status across the monthly tapes."""
+    dated = _loan_statuses(_lines(spark, tables_dir)).withColumnRenamed("report_date", "effective_date")
     per_date = dated.groupBy("loan_num", "effective_date").agg(F.max("primary_status").alias("primary_status"))
     # One row per loan and day, so no loan has more rows than a task can sort.
     kept = state_history(per_date, ["loan_num"], ["effective_date"], "effective_date", ["primary_status"])
@@ -370,6 +374,34 @@ def loan_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("_is_last"), F.lit("Y")).otherwise(F.lit("N")).alias("current_yn"))
 
 
+def roll_rates(lines: DataFrame) -> DataFrame:
+    """How many loans moved from each status to each other between one report date and the next.
+
+    The last row of a loan and date in the order of files and lines counts. A loan that only one of the dates has is
+    listed with a null status for the other. ``rate`` is the share of all loans that had ``from_status``.
+    """
+    last = _loan_statuses(lines).groupBy("loan_num", "report_date").agg(
+        F.max_by("primary_status", F.struct("file_name", "line_no")).alias("status"))
+    # One row for each day on which a tape was reported.
+    order = Window.orderBy("report_date")
+    dates = last.select("report_date").distinct().select(
+        "report_date", F.lag("report_date").over(order).alias("earlier"), F.lead("report_date").over(order).alias("later"))
+    dated = last.join(F.broadcast(dates), "report_date")
+    none = F.lit(None).cast("string")
+    steps = (dated.where("later is not null").select("loan_num", "report_date", F.col("later").alias("next_date"), F.col("status").alias("_from"), none.alias("_to"))
+             .unionByName(dated.where("earlier is not null").select("loan_num", F.col("earlier").alias("report_date"), F.col("report_date").alias("next_date"),
+                                                                    none.alias("_from"), F.col("status").alias("_to"))))
+    moves = (steps.groupBy("loan_num", "report_date", "next_date").agg(F.max("_from").alias("from_status"), F.max("_to").alias("to_status"))
+             .groupBy("report_date", "next_date", "from_status", "to_status").agg(F.count(F.lit(1)).alias("loans")))
+    of_status = F.sum("loans").over(Window.partitionBy("report_date", "from_status"))
+    return moves.withColumn("rate", F.when(F.col("from_status").isNotNull(), F.col("loans") / of_status))
+
+
+def loan_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of loans between statuses from one monthly tape to the next."""
+    return roll_rates(_lines(spark, tables_dir))
+
+
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every inbound consent and loan file with its batch, line count, byte count and header-only flag."""
     size = F.octet_length("line") + 1
