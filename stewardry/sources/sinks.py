@@ -48,6 +48,17 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: st
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """What a job wrote to ``path`` so far, in the columns of ``schema``; no rows if it has not written yet."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    try:
+        return spark.read.schema(schema).format(fmt).load(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 MARKER = "number long, record string"
 
 
@@ -63,12 +74,7 @@ def write_marker(spark: SparkSession, path: str, record: dict) -> None:
 
 def read_markers(spark: SparkSession, path: str) -> list[dict]:
     """All progress records of :func:`write_marker` in order; none where nothing was written. A folder that cannot be read raises."""
-    try:
-        records = spark.read.schema(MARKER).json(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
+    records = read_written(spark, path, MARKER, "json")
     return [json.loads(r["record"]) for r in records.orderBy("number").collect()]
 
 

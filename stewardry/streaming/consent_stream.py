@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stewardry.functions.consent_json import PREPARED_NAMES
+from stewardry.functions.consent_json import PREPARED_COLUMNS, PREPARED_NAMES
 from stewardry.plans.consent_prepare import LINE_KEYS, classified_lines, prepare
 from stewardry.plans.replay import HistoryLog
 from stewardry.session import configure
-from stewardry.sources.sinks import write_partitioned, write_quarantine
+from stewardry.sources.sinks import read_written, write_partitioned, write_quarantine
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, fmt: str = "parquet",
@@ -71,8 +71,9 @@ def stream_prepare(spark: SparkSession, source_dir: str, schema: StructType, out
 
 def prepared_output(spark: SparkSession, out_dir: str, lines_schema: StructType) -> DataFrame:
     """The prepared rows written so far, in the column order of the batch job."""
-    df = spark.read.parquet(f"{out_dir}/prepared")
-    return df.select(F.col("batch_id").cast("string").alias("batch_id"), "file_name", "line_no", *PREPARED_NAMES)
+    kinds = {name: kind for name, _, kind in PREPARED_COLUMNS}
+    schema = ", ".join(["batch_id string, file_name string, line_no int", *(f"`{n}` {kinds[n]}" for n in PREPARED_NAMES)])
+    return read_written(spark, f"{out_dir}/prepared", schema)
 
 
 # ---------------------------------------------------------------- running reject counts
@@ -98,7 +99,7 @@ def stream_reject_counts(spark: SparkSession, source_dir: str, schema: StructTyp
 
 def reject_counts_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """The reject counts written so far."""
-    return spark.read.parquet(f"{out_dir}/counts").select("batch_id", "reject_reason", "rejects")
+    return read_written(spark, f"{out_dir}/counts", "batch_id string, reject_reason string, rejects bigint")
 
 
 # ---------------------------------------------------------------- history

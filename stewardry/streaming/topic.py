@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stewardry.functions import consent_json as cj
-from stewardry.plans.consent_prepare import latest_per_group, rank_duplicates
+from stewardry.plans.consent_prepare import latest_per_group
 from stewardry.session import configure
-from stewardry.sources.sinks import write_partitioned, write_quarantine
+from stewardry.sources.sinks import read_written
 
 MESSAGE_KEYS = ["topic", "partition", "offset"]
 DEFAULT_PUBLISH_TOPIC = "consent-prepared"
@@ -133,51 +133,46 @@ def classify_records(records: DataFrame) -> DataFrame:
     return cj.classify(lines)
 
 
-def prepare_records(classified: DataFrame) -> dict[str, DataFrame]:
-    """Flatten valid records and keep the latest per business values within each batch_date."""
+def latest_records(classified: DataFrame) -> DataFrame:
+    """Of the valid records of a UTC day with equal business values, the latest one as a prepared row."""
     flat = cj.flatten(classified.where(F.col("reject_reason").isNull()), [*MESSAGE_KEYS, "batch_date"])
+    return _latest(flat)
+
+
+def _latest(flat: DataFrame) -> DataFrame:
     keyed = flat.withColumn("_k", F.struct(*MESSAGE_KEYS))
-    ranked = rank_duplicates(keyed, ["batch_date"], tie=("_k", "offset"))
-    cols = [*MESSAGE_KEYS, "batch_date", *cj.PREPARED_NAMES]
-    return {
-        "prepared": latest_per_group(keyed, ["batch_date"], tie=("_k", "offset")).select(*cols),
-        "duplicates": ranked.where(F.col("_rank") > 1).select(*MESSAGE_KEYS, "batch_date",
-                                                              F.col("_winner_time").alias("duplicate_ts")),
-        "rejects": classified.where(F.col("reject_reason").isNotNull()).select(
-            *MESSAGE_KEYS, "batch_date", "reject_reason", "line"),
-    }
-
-
-def topic_prepare_micro_batch(spark: SparkSession, out_dir: str):
-    """Stage each micro-batch's flat records by date, then re-derive the prepared rows of the dates it
-    touched from everything staged for them, so late records join their own date."""
-    def handle(records: DataFrame, epoch_id: int) -> None:
-        classified = classify_records(records)
-        flat = cj.flatten(classified.where(F.col("reject_reason").isNull()), [*MESSAGE_KEYS, "batch_date"])
-        write_partitioned(flat.withColumn("_epoch", F.lit(epoch_id)), f"{out_dir}/staged", ["_epoch"])
-        rejects = classified.where(F.col("reject_reason").isNotNull()).select(
-            *MESSAGE_KEYS, "batch_date", "reject_reason", "line")
-        write_partitioned(rejects.withColumn("_epoch", F.lit(epoch_id)), f"{out_dir}/rejects", ["_epoch"])
-        dates = flat.select("batch_date").distinct()
-        staged = spark.read.parquet(f"{out_dir}/staged").join(dates, on="batch_date", how="left_semi")
-        keyed = staged.withColumn("_k", F.struct(*MESSAGE_KEYS))
-        prepared = latest_per_group(keyed, ["batch_date"], tie=("_k", "offset")).select(
-            *MESSAGE_KEYS, "batch_date", *cj.PREPARED_NAMES)
-        write_partitioned(prepared.withColumn("_date", F.col("batch_date")), f"{out_dir}/prepared", ["_date"])
-    return handle
-
-
-def stream_topic_prepare(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Prepare consent records from the topic as they arrive."""
-    q = (stream.writeStream.foreachBatch(topic_prepare_micro_batch(spark, out_dir))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+    return latest_per_group(keyed, ["batch_date"], tie=("_k", "offset")).select(*MESSAGE_KEYS, "batch_date", *cj.PREPARED_NAMES)
+
+
+def stream_topic_prepare(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str) -> list[StreamingQuery]:
+    """Prepare consent records from the topic as they arrive, and quarantine the rejected ones by date and reason.
+
+    The latest record of each group is streaming state, so a micro-batch reads nothing that earlier ones wrote. It
+    writes the groups that it changed; a record is only ever replaced by a later one, so the latest of all written
+    rows is the result, and rows that a repeated micro-batch writes again do no harm. Late records join their own
+    date: state is kept for every date.
+    """
+    classified = classify_records(stream)
+
+    def add(changed: DataFrame, epoch_id: int) -> None:
+        changed.write.mode("append").parquet(f"{out_dir}/prepared")
+
+    rejects = classified.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEYS, "batch_date", "reject_reason", "line")
+    queries = [
+        latest_records(classified).writeStream.outputMode("update").foreachBatch(add)
+        .option("checkpointLocation", f"{checkpoint}/prepared").trigger(availableNow=True).start(),
+        rejects.writeStream.format("json").partitionBy("batch_date", "reject_reason").option("path", f"{out_dir}/rejects")
+        .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start()]
+    for query in queries:
+        query.awaitTermination()
+    return queries
 
 
 def topic_prepared_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The prepared topic records written so far."""
-    return spark.read.parquet(f"{out_dir}/prepared").select(*MESSAGE_KEYS, "batch_date", *cj.PREPARED_NAMES)
+    """The prepared topic records so far."""
+    kinds = {name: kind for name, _, kind in cj.PREPARED_COLUMNS}
+    schema = ", ".join(["topic string, partition int, offset bigint, batch_date string", *(f"`{n}` {kinds[n]}" for n in cj.PREPARED_NAMES)])
+    return _latest(read_written(spark, f"{out_dir}/prepared", schema))
 
 
 # ---------------------------------------------------------------- registered queries

@@ -173,3 +173,15 @@ def test_progress_records(spark):
     for epoch in (9, 10):
         write_marker(spark, folder, {"epoch": epoch})
         assert read_marker(spark, folder) == {"epoch": epoch}
+
+
+def test_streams_without_rejects_or_valid_lines(spark):
+    line = '{"id": "%s", "phoneNumber": "2025550100", "source": "made up", "createdAt": "2024-01-01T00:00:00Z"}'
+    for text, prepared, rejected in ((line % "a1", 1, 0), ("{", 0, 1)):
+        root = tempfile.mkdtemp(prefix="run-")
+        lines = spark.createDataFrame([("0012", "f", 1, text)], "batch_id string, file_name string, line_no int, line string")
+        lines.write.parquet(f"{root}/in")
+        cs.stream_reject_counts(spark, f"{root}/in", lines.schema, f"{root}/counts", f"{root}/ck1")
+        cs.stream_prepare(spark, f"{root}/in", lines.schema, f"{root}/out", f"{root}/ck2")
+        assert cs.reject_counts_output(spark, f"{root}/counts").count() == rejected
+        assert [r["batch_id"] for r in cs.prepared_output(spark, f"{root}/out", lines.schema).collect()] == ["0012"] * prepared

@@ -1,6 +1,8 @@
 """Topic record projection and frame splitting on made-up records."""
 
 import datetime as dt
+import tempfile
+from collections import Counter
 
 from stewardry.streaming import topic
 
@@ -43,3 +45,23 @@ def test_exported_schemas_are_found_for_framed_messages(spark, sf0001):
         own = ids.get((r.partition, r.offset))
         assert (r.framed, r.schema_id, r.schema) == (own is not None, own, schemas.get(own))
         assert (r.status == "not_framed") == (own is None) and (r.status == "unknown_schema") == (own is not None and own not in schemas)
+
+
+def test_stream_prepare_keeps_state_across_micro_batches(spark, sf0001):
+    records = spark.read.parquet(f"{sf0001}/consent_messages.parquet")
+    expected = topic.latest_records(topic.classify_records(records))
+    root = tempfile.mkdtemp(prefix="run-")
+    # The first micro-batch holds tombstones and made-up broken records only; the others arrive newest first.
+    parts = [_records(spark).where("offset = 2"), records.where("offset % 3 = 2"), records.where("offset % 3 < 2"), records.limit(0)]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{root}/in")
+        for _ in range(2):  # the second run finds nothing new
+            stream = topic.topic_stream(spark, "parquet", {}, path=f"{root}/in", schema=records.schema)
+            topic.stream_topic_prepare(spark, stream, f"{root}/out", f"{root}/checkpoint")
+        if part is parts[0]:
+            assert topic.topic_prepared_output(spark, f"{root}/out").count() == 0
+    found = topic.topic_prepared_output(spark, f"{root}/out")
+    assert found.columns == expected.columns and Counter(found.collect()) == Counter(expected.collect())
+    rejects = spark.read.json(f"{root}/out/rejects")
+    assert rejects.count() == 1 + topic.classify_records(records).where("reject_reason is not null").count()
+    assert {"batch_date", "reject_reason"} <= set(rejects.columns)
