@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from stewardry.functions import consent_json as cj
 from stewardry.functions.typing import parse_utc_timestamp
 from stewardry.operators.ordinal import with_ordinal
 from stewardry.operators.sequence import with_sequence
+from stewardry.sources.sinks import fresh_dir, read_partitioned, read_written, write_partitioned, write_quarantine, written
 from stewardry.sources.tables import read_table, spread
 
 LINE_KEYS = ["batch_id", "file_name", "line_no"]
@@ -124,9 +126,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "consent_lines")
 
 
-def consent_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared, deduplicated rows of every batch."""
-    return prepared_rows(_lines(spark, tables_dir))
+def consent_prepare(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepare every batch, write all outputs and return the prepared rows."""
+    lines, out_dir = _lines(spark, tables_dir), out_dir or fresh_dir(spark, "consent-prepare")
+    write_prepared(lines, out_dir)
+    kinds = {name: kind for name, _, kind in cj.PREPARED_COLUMNS}
+    schema = ", ".join(["batch_id string, file_name string, line_no int", *(f"`{n}` {kinds[n]}" for n in cj.PREPARED_NAMES)])
+    return read_written(spark, f"{out_dir}/prepared", schema)
 
 
 def classify_consent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +266,6 @@ def consent_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_round_trip(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Write every rejected line to ``path`` by batch and reason, then read the quarantine back."""
-    from stewardry.sources.sinks import read_partitioned, write_quarantine
     rejects = prepare(lines)["rejects"]
     write_quarantine(rejects, path)
     schema = "file_name string, line_no int, line string, batch_id string, reject_reason string"
@@ -292,22 +297,23 @@ class BatchFailed(RuntimeError):
     """Raised after writing when a batch has no lines or no valid line."""
 
 
-def run_prepare(lines: DataFrame, out_dir: str) -> DataFrame:
+def write_prepared(lines: DataFrame, out_dir: str) -> None:
     """Prepare every batch of ``lines`` and write: prepared rows by batch, rejected lines as JSON by batch
-    and reason, duplicate losers with their winning time, and the per-batch validation summary. Raises
-    after writing when a batch has no valid line. Returns the summary as written."""
-    from pyspark import StorageLevel
-
-    from stewardry.sources.sinks import write_partitioned, write_quarantine
+    and reason, duplicate losers with their winning time, and the per-batch validation summary."""
     classified = classified_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outputs = prepare(lines, classified)
         write_partitioned(outputs["prepared"], f"{out_dir}/prepared", ["batch_id"])
         write_quarantine(outputs["rejects"], f"{out_dir}/rejects")
         write_quarantine(outputs["duplicates"].withColumn("reject_reason", F.lit("duplicate")), f"{out_dir}/duplicates")
-        write_partitioned(validation_counts(classified), f"{out_dir}/summary", ["batch_id"])
+        written(validation_counts(classified), f"{out_dir}/summary")
     finally:
         classified.unpersist()
+
+
+def run_prepare(lines: DataFrame, out_dir: str) -> DataFrame:
+    """:func:`write_prepared`, then raise if a batch has no valid line. Returns the summary as written."""
+    write_prepared(lines, out_dir)
     summary = lines.sparkSession.read.parquet(f"{out_dir}/summary")
     failed = [r.batch_id for r in summary.where("failed").select("batch_id").collect()]
     if failed:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stewardry.functions.text import labelled_value, tag_pairs
 from stewardry.functions.typing import utc_timestamp
 from stewardry.operators.contracts import column_attributes
-from stewardry.sources.sinks import fresh_dir, written
+from stewardry.sources.sinks import fresh_dir, written, written_json
 from stewardry.sources.tables import read_table
 
 MASKING_MARKER = "WITH MASKING POLICY"
@@ -148,7 +148,7 @@ def webhook_ticket_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
                     *[F.when(found, F.col(c)).alias(c) for c in ("number", "priority", "sys_created_by", "description")])
 
 
-def ticket_tag_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tag_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One tag request per webhook call; the ticket's fields only when the call resolves (status 200)."""
     j = _lookup(spark, tables_dir)
     status = (F.when(F.col("_unparsable"), F.lit(500)).when(F.col("ticket_id").isNull(), F.lit(400))
@@ -171,6 +171,13 @@ def request_documents(requests: DataFrame) -> DataFrame:
                                          "ticket_number")).alias("document"))
 
 
+def ticket_tag_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn webhook calls into tag requests; a JSON document for each that resolves is written to ``out_dir``."""
+    requests = tag_requests(spark, tables_dir)
+    request_documents(requests).select("document").write.text(out_dir or fresh_dir(spark, "tag-requests"))
+    return requests
+
+
 def current_tags(requests: DataFrame) -> DataFrame:
     """The tags that each table carries after all accepted ``requests``, with the request that last set each.
 
@@ -187,7 +194,7 @@ def current_tags(requests: DataFrame) -> DataFrame:
 
 def table_tag_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table of access tags that every table now carries."""
-    return written(current_tags(ticket_tag_requests(spark, tables_dir)), out_dir or fresh_dir(spark, "table-tags"))
+    return written(current_tags(tag_requests(spark, tables_dir)), out_dir or fresh_dir(spark, "table-tags"))
 
 
 # ---------------------------------------------------------------- lineage manifests
@@ -212,8 +219,8 @@ def lineage_entries(manifests: DataFrame) -> DataFrame:
 
 
 def lineage_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All column lineage manifests as one table of documented columns."""
-    return lineage_entries(read_table(spark, tables_dir, "lineage_manifests"))
+    """Write all column lineage manifests as one table of documented columns, in JSON lines."""
+    return written_json(lineage_entries(read_table(spark, tables_dir, "lineage_manifests")), fresh_dir(spark, "lineage"))
 
 
 # ---------------------------------------------------------------- data dictionary

@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from stewardry.operators.history import changed_from_previous, close_intervals,
 from stewardry.operators.sequence import attach_hot_flag, by_heat
 from stewardry.plans.consent_prepare import prepared_rows
 from stewardry.session import state_root
+from stewardry.sources.sinks import fresh_dir, read_written, write_partitioned, written, written_json
 from stewardry.sources.tables import read_table
 
 KEY = "phone_no"
@@ -261,14 +263,16 @@ def consent_typing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consent_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions of the phones touched by all prepared rows, against the stored history."""
-    return _load(spark, tables_dir).versions
+    """Write the load of all prepared rows against the stored history; returns the versions of the phones it touches."""
+    load = _load(spark, tables_dir)
+    folder = run_history_load(load, fresh_dir(spark, "history-load"))
+    return read_written(spark, f"{folder}/versions", load.versions.schema)
 
 
 def consent_history_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored history with the load's versions merged in."""
+    """Write the stored history with the load's versions merged in as a new table; the old one stays."""
     load = _load(spark, tables_dir)
-    return apply_versions(load.history, load.versions)
+    return written(apply_versions(load.history, load.versions), fresh_dir(spark, "history"))
 
 
 def route_batch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,8 +290,8 @@ def affected_current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row and key counts of the load by route."""
-    return _load(spark, tables_dir).counts
+    """Publish the row and key counts of the load by route, as JSON lines."""
+    return written_json(_load(spark, tables_dir).counts, fresh_dir(spark, "load-counts"))
 
 
 def row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,14 +368,14 @@ def same_second_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name", "line_no", KEY, "effective_ts", sec.alias("effective_second"))
 
 
-def run_history_load(load: HistoryLoad, out_dir: str) -> DataFrame:
-    """Write one load: versions partitioned by year and month of their start, rejects as JSON by reason,
-    and the route counts for monitoring. Every output has a folder for each run id, so loads with ids of their
-    own stay side by side. Returns the counts of all loads in ``out_dir``."""
-    from stewardry.sources.sinks import write_partitioned
-    run = F.lit(load.run_id)
-    write_partitioned(load.versions.withColumn("run_id", run), f"{out_dir}/versions",
-                      ["run_id", "YEAR_EFFECTIVE_TIMESTAMP", "MONTH_EFFECTIVE_TIMESTAMP"])
-    write_partitioned(load.rejects.withColumn("run_id", run), f"{out_dir}/rejects", ["run_id", "reject_reason"], fmt="json")
-    write_partitioned(load.counts.withColumn("run_id", run), f"{out_dir}/counts", ["run_id"], fmt="json")
-    return load.batch.sparkSession.read.json(f"{out_dir}/counts")
+def run_history_load(load: HistoryLoad, out_dir: str) -> str:
+    """Write one load to a folder of its own below ``out_dir``: versions partitioned by year and month of their start,
+    rejects as JSON by reason, and the route counts for monitoring. Returns the folder.
+
+    As each load has its own folder, none leaves months or reasons behind for another.
+    """
+    folder = f"{out_dir}/load-{uuid4()}"
+    write_partitioned(load.versions, f"{folder}/versions", ["YEAR_EFFECTIVE_TIMESTAMP", "MONTH_EFFECTIVE_TIMESTAMP"])
+    write_partitioned(load.rejects, f"{folder}/rejects", ["reject_reason"], fmt="json")
+    written_json(load.counts.withColumn("run_id", F.lit(load.run_id)), f"{folder}/counts")
+    return folder

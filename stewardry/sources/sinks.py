@@ -27,6 +27,12 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_json(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as JSON lines to the new folder ``path`` and return the table as written."""
+    df.write.json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
                       mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_cols``; with ``overwrite`` only written partitions change.

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stewardry.functions import consent_json as cj
-from stewardry.plans.consent_prepare import latest_per_group
+from stewardry.plans.consent_prepare import latest_per_group, prepared_rows
 from stewardry.session import configure
-from stewardry.sources.sinks import read_written
+from stewardry.sources.sinks import fresh_dir, read_written, written
+from stewardry.sources.tables import read_table
 
 MESSAGE_KEYS = ["topic", "partition", "offset"]
 DEFAULT_PUBLISH_TOPIC = "consent-prepared"
@@ -179,16 +180,17 @@ def topic_prepared_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def consent_topic_publish(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_PUBLISH_TOPIC) -> DataFrame:
-    """The records publishing every prepared consent row would send."""
-    from stewardry.plans.consent_prepare import prepared_rows
-    from stewardry.sources.tables import read_table
-    return to_records(prepared_rows(read_table(spark, tables_dir, "consent_lines")), topic)
+    """Send every prepared consent row to a topic, here a folder of files in the record schema; returns its records."""
+    state = fresh_dir(spark, "consent-publish")
+    rows = written(prepared_rows(read_table(spark, tables_dir, "consent_lines")), f"{state}/prepared")
+    records = to_records(spark.readStream.schema(rows.schema).parquet(f"{state}/prepared"), topic)
+    publish(records, "parquet", {}, f"{state}/checkpoint", path=f"{state}/topic")
+    return read_written(spark, f"{state}/topic", records.schema)
 
 
 def consent_topic_decode(spark: SparkSession, tables_dir: str, registry: DataFrame | None = None) -> DataFrame:
     """Frame split, schema lookup and decode of every framed topic record (registry: schema_id, schema; the exported
     one unless another is given)."""
-    from stewardry.sources.tables import read_table
     if registry is None:
         registry = read_table(spark, tables_dir, "message_schemas")
     return decode_frames(read_table(spark, tables_dir, "framed_messages"), registry)
