@@ -38,10 +38,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
     """Write ``df`` partitioned by ``partition_cols``; with ``overwrite`` only written partitions change.
 
     A partition with no rows gets no folder. Rows are rebalanced on the partition columns first, so each
-    output folder gets few files; adaptive execution still splits a folder whose rows are skewed.
+    output folder gets few files; adaptive execution still splits a folder whose rows are skewed. It must not
+    join small partitions here: one task would then create all folders one after the other.
     """
-    (df.hint("rebalance", *partition_cols).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).format(fmt).save(path))
+    conf, joining = df.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = conf.get(joining)
+    conf.set(joining, "false")
+    try:
+        (df.hint("rebalance", *partition_cols).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_cols).format(fmt).save(path))
+    finally:
+        conf.set(joining, before)
 
 
 def write_quarantine(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("batch_id", "reject_reason")) -> None:
