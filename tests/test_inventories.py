@@ -4,7 +4,6 @@ import json
 import re
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from stewardry.plans.consent_prepare import drop_malformed_lines
 from stewardry.plans.field_inventory import field_inventory
