@@ -81,13 +81,16 @@ def column_set_findings(headers: DataFrame, contract: DataFrame) -> DataFrame:
                           & (F.size("missing") == 0) & (F.size("extra") == 0))
 
 
-def column_order_findings(headers: DataFrame, contract: DataFrame) -> DataFrame:
-    """Header positions (0-based, up to the shorter list) whose name differs from the contract's."""
+def column_order_findings(headers: DataFrame, contract: DataFrame, whole: bool = False) -> DataFrame:
+    """Header positions (0-based) whose name differs from the contract's, up to the end of the shorter list.
+
+    With ``whole``, positions that only one of the lists has are findings too, with a null name for the other.
+    """
     files = headers.withColumn("_contract", _names_literal(contract))
     pairs = F.arrays_zip(F.col("_contract").alias("expected"), F.col("header").alias("actual"))
-    n = F.least(F.size("_contract"), F.size("header"))
+    n = (F.greatest if whole else F.least)(F.size("_contract"), F.size("header"))
     exploded = files.select("file_name", n.alias("_n"), F.posexplode(pairs).alias("position", "pair"))
-    return exploded.where((F.col("position") < F.col("_n")) & (F.col("pair.expected") != F.col("pair.actual"))).select(
+    return exploded.where((F.col("position") < F.col("_n")) & ~F.col("pair.expected").eqNullSafe(F.col("pair.actual"))).select(
         "file_name", F.col("position").cast("int").alias("position"),
         F.col("pair.expected").alias("expected_name"), F.col("pair.actual").alias("actual_name"))
 

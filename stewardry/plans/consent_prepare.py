@@ -212,11 +212,31 @@ def batch_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_batches(lines, lines.select("batch_id"))
 
 
+# Everything up to the next number outside quotes, and that number.
+NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Stands before a number that is written as a text; a character without a meaning of its own.
+MARK = "\ue000"
+
+
+def json_fields(line: Column) -> Column:
+    """The members of an object line as a map: the text of a string, else the compact JSON text, numbers as written.
+
+    The parser would give 1.10 as 1.1, so numbers pass it as marked texts (unless the line itself uses the mark).
+    """
+    def parsed(text: Column) -> Column:
+        return F.from_json(text, "map<string,string>")
+
+    marked = parsed(F.regexp_replace(line, NUMBER, f'$1"{MARK}$2"'))
+    plain = F.transform_values(marked, lambda _, v: F.when(v.startswith(MARK), F.substring(v, F.lit(2), F.length(v)))
+                               .otherwise(F.regexp_replace(v, f'"{MARK}([^"]*)"', "$1")))
+    return F.when(F.lower(line).contains("\\ue000") | line.contains(MARK), parsed(line)).otherwise(plain)
+
+
 def align_keys(lines: DataFrame) -> DataFrame:
     """Every object line with the union of all top-level keys: '' when absent, NULL for JSON null, the
     text of a string, else the compact JSON text in original member order."""
     objects = lines.where(cj.is_single_object(F.col("line"), cj.parse(F.col("line"))))
-    raw = F.from_json(F.col("line"), "map<string,string>")
+    raw = json_fields(F.col("line"))
     # Rebuilding the map applies the session's last-wins rule to keys repeated in one object.
     fields = F.map_from_arrays(F.map_keys(raw), F.map_values(raw))
     objects = objects.select("file_name", "line_no", fields.alias("_fields"))

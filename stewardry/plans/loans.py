@@ -17,6 +17,7 @@ from stewardry.functions.csv_fields import parse_fields, parse_header
 from stewardry.functions.text import clean_string
 from stewardry.operators import contracts as ct
 from stewardry.operators.history import state_history
+from stewardry.sources.sinks import fresh_dir, read_partitioned, read_written, write_partitioned, written
 from stewardry.sources.tables import read_table, spread
 
 # Missing-value tokens: empty, one blank and the text None (exact).
@@ -158,28 +159,25 @@ class LoanGateFailed(RuntimeError):
 
 def write_quality_gate(lines: DataFrame, contract: DataFrame, out_dir: str) -> DataFrame:
     """Write ``verdicts``, ``clean`` rows of passing files and ``rejects``; returns the verdicts as written."""
-    from stewardry.sources.sinks import write_partitioned
-    v = verdicts(lines, contract)
-    v.write.mode("overwrite").parquet(f"{out_dir}/verdicts")
-    written = v.sparkSession.read.parquet(f"{out_dir}/verdicts")
+    verdict = written(verdicts(lines, contract), f"{out_dir}/verdicts")
     rows = with_missing(data_rows(lines))
     rejected = rows.where(F.col("rejected") | is_ragged(F.col("fields"), F.col("header")))
     write_partitioned(rejected.select("file_name", "line_no", "values", "missing_columns"),
                       f"{out_dir}/rejects", ["file_name"])
     clean = rows.where(~(F.col("rejected") | is_ragged(F.col("fields"), F.col("header"))))
-    passing = written.where("passed").select("file_name")
+    passing = verdict.where("passed").select("file_name")
     write_partitioned(clean.join(passing, on="file_name", how="left_semi").select("file_name", "line_no", "values"),
                       f"{out_dir}/clean", ["file_name"])
-    return written
+    return verdict
 
 
 def run_quality_gate(lines: DataFrame, contract: DataFrame, out_dir: str) -> DataFrame:
     """:func:`write_quality_gate`, then raise if any file failed."""
-    written = write_quality_gate(lines, contract, out_dir)
-    failed = written.where(~F.col("passed")).count()
+    verdict = write_quality_gate(lines, contract, out_dir)
+    failed = verdict.where(~F.col("passed")).count()
     if failed:
         raise LoanGateFailed(f"{failed} loan file(s) failed the quality gate; see {out_dir}/verdicts")
-    return written
+    return verdict
 
 
 def report_rejects(lines: DataFrame) -> DataFrame:
@@ -190,6 +188,32 @@ def report_rejects(lines: DataFrame) -> DataFrame:
     return rows.select("file_name", "line_no", reason.alias("reject_reason")).where(F.col("reject_reason").isNotNull())
 
 
+def write_quality_report(lines: DataFrame, contract: DataFrame, out_dir: str, share: float = REJECT_SHARE) -> DataFrame:
+    """Write ``rejects``, header ``order`` findings and ``verdicts`` of every file, and no clean rows.
+
+    A file fails when more than ``share`` of its rows are rejected, or its header differs from the contract at any
+    position, missing and further columns included. Returns the verdicts as written.
+    """
+    rejects = report_rejects(lines)
+    write_partitioned(rejects.withColumn("_file", F.col("file_name")), f"{out_dir}/rejects", ["_file"])
+    findings = written(ct.column_order_findings(headers(lines), contract, whole=True), f"{out_dir}/order")
+    rows = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("total_rows"))
+    bad = rejects.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    ordered = findings.groupBy("file_name").agg(F.count(F.lit(1)).alias("order_findings"))
+    files = rows.join(bad, "file_name", "left").join(ordered, "file_name", "left").na.fill(0)
+    passed = (F.col("rejected_rows") <= F.lit(share) * F.col("total_rows")) & (F.col("order_findings") == 0)
+    return written(files.withColumn("passed", passed), f"{out_dir}/verdicts")
+
+
+def run_quality_report(lines: DataFrame, contract: DataFrame, out_dir: str, share: float = REJECT_SHARE) -> DataFrame:
+    """:func:`write_quality_report`, then raise if any file failed."""
+    verdict = write_quality_report(lines, contract, out_dir, share)
+    failed = verdict.where(~F.col("passed")).count()
+    if failed:
+        raise LoanGateFailed(f"{failed} loan file(s) failed the report-only check; see {out_dir}")
+    return verdict
+
+
 # ---------------------------------------------------------------- registered queries
 
 
@@ -308,16 +332,17 @@ def file_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loan_quality_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole gate, write its outputs and return the clean rows of the files that pass."""
-    from stewardry.sources.sinks import fresh_dir, read_partitioned
     out_dir = out_dir or fresh_dir(spark, "loan-quality-gate")
     write_quality_gate(_lines(spark, tables_dir), loan_contract(spark, tables_dir), out_dir)
     return read_partitioned(spark, f"{out_dir}/clean", "file_name string, line_no int, values array<string>").select(
         "file_name", "line_no", "values")
 
 
-def loan_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected rows of every loan file with their reason (report-only check)."""
-    return report_rejects(_lines(spark, tables_dir))
+def loan_quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the report-only check of every loan file and return its rejected rows with their reason."""
+    out_dir = out_dir or fresh_dir(spark, "loan-quality-report")
+    write_quality_report(_lines(spark, tables_dir), loan_contract(spark, tables_dir, drop_last=True), out_dir)
+    return read_written(spark, f"{out_dir}/rejects", "file_name string, line_no int, reject_reason string")
 
 
 def distinct_loan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,27 +457,3 @@ SELECT 'loan' AS source, file_name, NULL AS batch_id, count(*) AS line_count,
        CAST(sum(strlen(line) + 1) AS BIGINT) AS byte_count, count(*) = 1 AS header_only
 FROM loan_lines GROUP BY file_name
 """
-
-
-def run_quality_report(lines: DataFrame, report_contract: DataFrame, out_dir: str,
-                       share: float = REJECT_SHARE) -> DataFrame:
-    """Report-only check: write rejected rows and header order findings per file, then raise when a file
-    has more than ``share`` of its rows rejected or any order finding. Writes no clean output."""
-    from stewardry.sources.sinks import write_partitioned
-    rejects = report_rejects(lines)
-    write_partitioned(rejects.withColumn("_file", F.col("file_name")), f"{out_dir}/rejects", ["_file"])
-    findings = ct.column_order_findings(headers(lines), report_contract)
-    write_partitioned(findings.withColumn("_file", F.col("file_name")), f"{out_dir}/order", ["_file"])
-    rows = data_rows(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("total_rows"))
-    bad = rejects.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
-    ordered = findings.select("file_name").distinct().withColumn("order_mismatch", F.lit(True))
-    files = lines.select("file_name").distinct().join(rows, "file_name", "left").join(bad, "file_name", "left") \
-        .join(ordered, "file_name", "left")
-    verdict = files.select(
-        "file_name",
-        (F.coalesce("rejected_rows", F.lit(0)) > F.lit(share) * F.coalesce("total_rows", F.lit(0))).alias("too_many_rejects"),
-        F.coalesce("order_mismatch", F.lit(False)).alias("order_mismatch"))
-    failed = verdict.where(F.col("too_many_rejects") | F.col("order_mismatch")).count()
-    if failed:
-        raise LoanGateFailed(f"{failed} loan file(s) failed the report-only check; see {out_dir}")
-    return verdict

@@ -7,11 +7,12 @@ headers), such as files landed from the topic, works the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stewardry.functions import consent_json as cj
+from stewardry.functions.avro_values import avro_to_json
 from stewardry.plans.consent_prepare import latest_per_group, prepared_rows
 from stewardry.session import configure
 from stewardry.sources.sinks import fresh_dir, read_written, written
@@ -91,36 +92,18 @@ def split_frames(records: DataFrame) -> DataFrame:
         F.when(framed, F.expr("substring(value, 6)")).alias("payload"))
 
 
-def _avro_decoder(spark: SparkSession):
-    """``from_avro`` when Spark's Avro module is on the classpath, else None (probed by analysing a
-    one-off expression, since the Python function imports even without the module)."""
-    try:
-        from pyspark.sql.avro.functions import from_avro
-        spark.range(0).select(from_avro(F.lit(b"").cast("binary"), '"string"')).schema
-    except Exception:
-        return None
-    return from_avro
-
-
 def decode_frames(records: DataFrame, registry: DataFrame) -> DataFrame:
-    """Join each framed record to its schema (registry: schema_id, schema) and decode it with Avro when
-    the Avro functions are available; ``status`` says what happened to each record."""
-    frames = split_frames(records)
-    joined = frames.join(F.broadcast(registry.select("schema_id", "schema")), on="schema_id", how="left")
-    status = (F.when(~F.coalesce("framed", F.lit(False)), F.lit("not_framed"))
-              .when(F.col("schema").isNull(), F.lit("unknown_schema")))
-    from_avro = _avro_decoder(records.sparkSession)
-    schemas = [] if from_avro is None else [r["schema"] for r in registry.select("schema").distinct().collect()]
-    decoded: Column = F.lit(None).cast("string")
-    for schema in schemas:
-        decoded = F.when(F.col("schema") == schema, F.to_json(from_avro(F.col("payload"), schema, {"mode": "PERMISSIVE"}))).otherwise(decoded)
-    if from_avro is None:
-        status = status.otherwise(F.lit("decoder_unavailable"))
-    else:
-        # A payload that does not fit its schema becomes a record without values.
-        status = status.when(F.coalesce(decoded, F.lit("{}")) == "{}", F.lit("unreadable")).otherwise(F.lit("decoded"))
+    """Every record with its frame's schema (registry: schema_id, schema) and, as JSON text, its decoded payload.
+
+    ``status`` is ``decoded``, ``not_framed``, ``unknown_schema``, or ``unreadable`` for a payload that its schema did
+    not write or that is cut short. A registry that is measured to be small is broadcast.
+    """
+    joined = split_frames(records).join(registry.select("schema_id", "schema"), on="schema_id", how="left")
+    joined = joined.withColumn("decoded", avro_to_json("payload", "schema"))
+    status = (F.when(~F.coalesce("framed", F.lit(False)), "not_framed").when(F.col("schema").isNull(), "unknown_schema")
+              .when(F.col("decoded").isNull(), "unreadable").otherwise("decoded"))
     return joined.select(*MESSAGE_KEYS, F.coalesce("framed", F.lit(False)).alias("framed"), "schema_id", "schema",
-                         decoded.alias("decoded"), status.alias("status"))
+                         "decoded", status.alias("status"))
 
 
 # ---------------------------------------------------------------- prepare from the topic

@@ -1,5 +1,7 @@
 """Classification, flattening and deduplication of consent lines. All lines are made up for the tests."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from stewardry.plans.consent_prepare import classified_lines, prepare, schema_findings
@@ -112,3 +114,14 @@ def test_align_keys_marks_absent_and_null(spark):
     assert got[1] == {"a": "x", "b": None, "c": ""}
     assert got[2] == {"a": "true", "b": "", "c": '{"z":1,"y":[1,2]}'}
     assert 3 not in got
+
+
+def test_aligned_numbers_keep_their_text(spark):
+    from stewardry.plans.consent_prepare import align_keys
+    long_text = r"\"1.10 \\" * 20_000
+    texts = ['{"a": 1.10, "b": [1E2, {"x7": -0.50}, "3.0"], "c": 12345678901234567890.5, "d": "1.10"}',
+             '{"a": "\ue0005", "b": "\\uE000", "c": 7, "a": 2.0}', '{"a": "' + long_text + '", "d": 5.0}']
+    got = {r.line_no: r.fields for r in align_keys(_lines(spark, texts)).collect()}
+    assert got[1] == {"a": "1.10", "b": '[1E2,{"x7":-0.50},"3.0"]', "c": "12345678901234567890.5", "d": "1.10"}
+    assert got[2] == {"a": "2.0", "b": "\ue000", "c": "7", "d": ""}
+    assert got[3] == {"a": json.loads(f'"{long_text}"'), "b": "", "c": "", "d": "5.0"}

@@ -10,7 +10,9 @@ from stewardry.operators.history import changed_from_previous, flag_null_regress
 from stewardry.operators.sequence import by_heat, with_sequence
 from stewardry.plans.events import event_states
 from stewardry.plans.history_audit import versions_of
-from stewardry.plans.history_jobs import HistoryLoad, _flag_regressions, apply_versions
+from stewardry.plans import history_buckets
+from stewardry.plans.consent_prepare import prepared_rows
+from stewardry.plans.history_jobs import HistoryLoad, _flag_regressions, apply_versions, typed_batch
 from stewardry.sources.tables import read_table
 
 T0 = dt.datetime(2024, 1, 1, 10, 0, 0)
@@ -152,3 +154,28 @@ def test_load_with_every_phone_split_equals_plain_load(spark, sf0001):
     plain = HistoryLoad(batch, history, **run).versions
     split = HistoryLoad(batch, history, hot_key_rows=0, **run).versions
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_bucketed_history_equals_the_plain_one_and_reads_touched_buckets_only(spark, sf0001, tmp_path):
+    history = read_table(spark, sf0001, "consent_history")
+    rows = typed_batch(prepared_rows(read_table(spark, sf0001, "consent_lines"))).checkpoint()
+    run = dict(run_id="run", run_ts=dt.datetime(2024, 7, 1))
+    folder = str(tmp_path / "history")
+    history_buckets.create_buckets(history, folder, 16)
+    bucket = history_buckets.bucket_of(16)
+    expected = history
+    for part in (rows.where(bucket == 3), rows.where(bucket != 3), rows.limit(0)):
+        expected = apply_versions(expected, HistoryLoad(part, expected, **run).versions).checkpoint()
+        # Where only one bucket is touched, whoever opens another one fails.
+        other = [] if not part.where(bucket != 3).isEmpty() else [
+            p for p in tmp_path.glob("history/step-*/phone_bucket=*/*.parquet") if "phone_bucket=3/" not in str(p)]
+        kept = {p: p.read_bytes() for p in other}
+        for p in other:
+            p.write_bytes(b"broken")
+            p.with_name(f".{p.name}.crc").unlink(missing_ok=True)
+        history_buckets.load_into_buckets(part, folder, **run)
+        for p, data in kept.items():
+            p.write_bytes(data)
+        found = history_buckets.read_buckets(spark, folder)
+        assert found.columns == expected.columns
+        assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)

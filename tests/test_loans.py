@@ -1,11 +1,17 @@
 """Loan tape checks on small hand-made files (all names and values are made up for the tests)."""
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from stewardry.functions.csv_fields import parse_fields
 from stewardry.functions.text import clean_string, tag_pairs
 from stewardry.operators import contracts as ct
 from stewardry.plans import loans as L
+from stewardry.plans.loan_table import conform_rows
+
+CONTRACT = "table_name string, position int, column_name string, data_type string, nullable boolean"
 
 
 def _lines(spark, files):
@@ -89,3 +95,26 @@ def test_gate_writes_then_raises(spark, tmp_path):
     with pytest.raises(L.LoanGateFailed):
         L.run_quality_report(lines, contract, str(tmp_path / "report"))
     assert spark.read.parquet(str(tmp_path / "report" / "rejects")).count() == 1
+    order = spark.read.parquet(str(tmp_path / "report" / "order")).collect()
+    assert {(r.file_name, r.position, r.expected_name, r.actual_name) for r in order} == {("bad.csv", 0, "A", "B"), ("bad.csv", 1, "B", "A")}
+
+
+def test_report_counts_missing_and_further_columns(spark, tmp_path):
+    contract = spark.createDataFrame([("T", i, c, "string", True) for i, c in enumerate("AB")], CONTRACT)
+    lines = _lines(spark, {"same.csv": ["A,B", "1,2"], "short.csv": ["A"], "long.csv": ["A,B,C", "1,2,3"]})
+    found = L.write_quality_report(lines, contract, str(tmp_path / "report"))
+    assert {(r.file_name, r.order_findings, r.passed) for r in found.collect()} == {
+        ("same.csv", 0, True), ("short.csv", 1, False), ("long.csv", 1, False)}
+
+
+def test_rows_take_the_columns_of_the_contract(spark):
+    kinds = {"ID": "NUMBER(38,0)", "DUE": "DATE", "RATE": "number(5, 2)", "OPEN": "BOOLEAN", "NOTE": "VARCHAR(50)", "GONE": "weird<x>"}
+    contract = spark.createDataFrame([("T", i, c, k, True) for i, (c, k) in enumerate(kinds.items())] + [("T", 9, "ID", "string", True)], CONTRACT)
+    lines = _lines(spark, {"a.csv": ["note, Due,ID,rate,open,id", '"a,b",2024-02-30,7,1.234,N,8', "None,2024-02-29,x,,true,9", "too,short"], "b.csv": ["ID", "5"]})
+    table = conform_rows(lines, contract)
+    assert table.schema["loan"].dataType.simpleString() == "struct<ID:decimal(38,0),DUE:date,RATE:decimal(5,2),OPEN:boolean,NOTE:string,GONE:string>"
+    got = {(r.file_name, r.line_no): (tuple(r.loan), [tuple(u) for u in r.unconverted]) for r in table.collect()}
+    assert got == {
+        ("a.csv", 2): ((7, None, Decimal("1.23"), False, "a,b", None), [("DUE", "date", "2024-02-30")]),
+        ("a.csv", 3): ((None, dt.date(2024, 2, 29), None, True, None, None), [("ID", "decimal(38,0)", "x")]),
+        ("b.csv", 2): ((5, None, None, None, None, None), [])}

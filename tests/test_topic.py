@@ -1,9 +1,14 @@
 """Topic record projection and frame splitting on made-up records."""
 
 import datetime as dt
+import json
+import struct
 import tempfile
 from collections import Counter
 
+from py4j.protocol import Py4JJavaError
+
+from stewardry.functions.avro_values import to_json_text
 from stewardry.streaming import topic
 
 
@@ -32,7 +37,7 @@ def test_frames_are_split_and_looked_up(spark):
     got = {(r.partition, r.offset): r for r in topic.decode_frames(_records(spark), registry).collect()}
     assert got[(1, 1)].framed and got[(1, 1)].schema_id == 300
     assert got[(0, 1)].status == "not_framed" and not got[(0, 1)].framed
-    assert got[(1, 1)].status in ("decoded", "decoder_unavailable")
+    assert got[(1, 1)].status == "unreadable"  # the letter p is no length of a text
 
 
 def test_exported_schemas_are_found_for_framed_messages(spark, sf0001):
@@ -47,6 +52,42 @@ def test_exported_schemas_are_found_for_framed_messages(spark, sf0001):
         assert (r.status == "not_framed") == (own is None) and (r.status == "unknown_schema") == (own is not None and own not in schemas)
 
 
+def test_decoded_messages_equal_those_of_the_java_library(spark, sf0001):
+    avro, jvm = spark._jvm.org.apache.avro, spark._jvm
+    readers = {}
+    for r in spark.read.parquet(f"{sf0001}/message_schemas.parquet").collect():
+        readers[r.schema_id] = avro.generic.GenericDatumReader(jvm.org.apache.avro.Schema.Parser().parse(r.schema))
+    values = {(r.partition, r.offset): r.value for r in spark.read.parquet(f"{sf0001}/framed_messages.parquet").collect()}
+    statuses = Counter()
+    for r in topic.consent_topic_decode(spark, sf0001).where("schema is not null").collect():
+        decoder = avro.io.DecoderFactory.get().binaryDecoder(values[r.partition, r.offset][5:], None)
+        try:
+            expected = json.loads(readers[r.schema_id].read(None, decoder).toString())
+        except Py4JJavaError:  # cut short
+            expected = None
+        assert (json.loads(r.decoded) if r.decoded else None) == expected
+        statuses[r.status] += 1
+    assert statuses["decoded"] > statuses["unreadable"] > 0
+
+
+def test_avro_values_of_every_type():
+    schema = {"type": "record", "name": "a.Node", "fields": [
+        {"name": "n", "type": "long"}, {"name": "x", "type": "double"}, {"name": "raw", "type": "bytes"},
+        {"name": "tags", "type": {"type": "map", "values": "int"}}, {"name": "code", "type": {"type": "fixed", "name": "Code", "size": 2}},
+        {"name": "kind", "type": {"type": "enum", "name": "Kind", "symbols": ["A", "B"]}},
+        {"name": "list", "type": {"type": "array", "items": "boolean"}}, {"name": "next", "type": ["null", "Node"]}]}
+    inner = b"\x01" + struct.pack("<d", float("nan")) + b"\x00" + b"\x00" + b"zz" + b"\x00" + b"\x00" + b"\x00"
+    outer = (b"\xac\x02" + struct.pack("<d", 0.5) + b"\x04\xff\x00" + b"\x01\x06\x02k\x03\x00" + b"ab" + b"\x02" + b"\x04\x01\x00\x00" + b"\x02")
+    text = json.dumps(schema)
+    assert json.loads(to_json_text(outer + inner, text)) == {
+        "n": 150, "x": 0.5, "raw": "\xff\x00", "tags": {"k": -2}, "code": "ab", "kind": "B", "list": [True, False],
+        "next": {"n": -1, "x": "nan", "raw": "", "tags": {}, "code": "zz", "kind": "A", "list": [], "next": None}}
+    for broken in (outer, outer + inner[:-1], outer + inner + b"\x00", b"", b"\xff" * 40):
+        assert to_json_text(broken, text) is None
+    assert to_json_text(None, text) is None and to_json_text(b"", None) is None and to_json_text(b"", "{") is None
+    assert to_json_text(b"", '"null"') == "null"
+
+
 def test_stream_prepare_keeps_state_across_micro_batches(spark, sf0001):
     records = spark.read.parquet(f"{sf0001}/consent_messages.parquet")
     expected = topic.latest_records(topic.classify_records(records))
