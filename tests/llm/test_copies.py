@@ -138,3 +138,19 @@ def test_mix_meets_its_targets(spark):
         assert abs(sum(r["copies"] * r["size"] for r in own) - own[0]["target"]) <= 30
     assert Counter(mixing.plan_mix(spark, docs).collect()) == Counter(plan)
     assert mixing.mix_documents(spark, docs).columns == docs.columns
+
+
+def test_texts_just_above_the_threshold_are_found(spark):
+    rng = random.Random(5)
+    pairs, rows = 3000, []
+    for i in range(pairs):
+        text = [f"v{rng.randrange(10**9)}" for _ in range(60)]
+        changed = text[:-6] + [f"v{rng.randrange(10**9)}" for _ in range(6)]
+        if i == 0:
+            runs = [{tuple(t[j:j + 5]) for j in range(56)} for t in (text, changed)]
+            assert 0.80 < len(runs[0] & runs[1]) / len(runs[0] | runs[1]) < 0.81
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(changed))]
+    found = ngram_join.label_similar(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id in (r.doc_id, r.doc_id - r.doc_id % 2) for r in found)
+    recall = sum(r.n_links for r in found) / (2 * pairs)
+    assert 0.998 <= recall <= 1, recall
