@@ -19,7 +19,8 @@ from stewardry.functions import consent_json as cj
 from stewardry.functions.typing import parse_utc_timestamp
 from stewardry.operators.ordinal import with_ordinal
 from stewardry.operators.sequence import with_sequence
-from stewardry.sources.sinks import fresh_dir, read_partitioned, read_written, write_partitioned, write_quarantine, written
+from stewardry.sources.sinks import fresh_dir, read_written, write_partitioned, write_quarantine, written
+from stewardry.sources.steps import read_current, replace_partitions
 from stewardry.sources.tables import read_table, spread
 
 LINE_KEYS = ["batch_id", "file_name", "line_no"]
@@ -284,20 +285,19 @@ def consent_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return infer_json(_lines(spark, tables_dir))
 
 
-def quarantine_round_trip(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    """Write every rejected line to ``path`` by batch and reason, then read the quarantine back."""
-    rejects = prepare(lines)["rejects"]
-    write_quarantine(rejects, path)
-    schema = "file_name string, line_no int, line string, batch_id string, reject_reason string"
-    return read_partitioned(spark, path, schema, fmt="json").select(
-        "batch_id", "reject_reason", "file_name", "line_no", "line")
+def update_quarantine(lines: DataFrame, folder: str) -> DataFrame:
+    """Make the rejects of ``lines`` all that the quarantine holds of their batches; returns the whole quarantine.
+
+    Rows lie by batch and reason. A reason that a batch no longer has, or a batch without rejects, leaves nothing.
+    """
+    batches = [r.batch_id for r in lines.select("batch_id").distinct().collect()]
+    replace_partitions(prepare(lines)["rejects"], folder, ["batch_id", "reject_reason"], batches, fmt="json")
+    return read_current(lines.sparkSession, folder)
 
 
 def reject_quarantine_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the reject quarantine by batch and reason and read it back."""
-    from stewardry.plans.replay import job_state_dir
-    path = f"{job_state_dir(spark, 'reject_quarantine', tables_dir)}/quarantine"
-    return quarantine_round_trip(spark, _lines(spark, tables_dir), path)
+    return update_quarantine(_lines(spark, tables_dir), fresh_dir(spark, "quarantine"))
 
 
 def schema_findings(lines: DataFrame) -> DataFrame:

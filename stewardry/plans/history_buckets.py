@@ -1,15 +1,7 @@
-"""A consent history stored in buckets of phone numbers, so that a load reads and writes only the buckets it touches.
-
-The table is a folder of steps, each partitioned by ``phone_bucket``, and a log that names the buckets of every step. A
-bucket's rows are those of the latest step that wrote it. A load that stops before its log record changes nothing, and
-readers of earlier steps are not disturbed; superseded steps can be deleted when nobody reads them any more.
-"""
+"""A consent history stored in buckets of phone numbers, so that a load reads and writes only the buckets it touches."""
 
 from __future__ import annotations
 
-from functools import reduce
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +9,12 @@ from stewardry.functions.typing import HISTORY_COLUMNS
 from stewardry.plans.consent_prepare import prepared_rows
 from stewardry.plans.history_jobs import KEY, HistoryLoad, apply_versions, typed_batch
 from stewardry.session import state_root
-from stewardry.sources.sinks import fresh_dir, read_markers, write_marker, write_partitioned
+from stewardry.sources.sinks import fresh_dir
+from stewardry.sources.steps import read_current, replace_partitions
 from stewardry.sources.tables import read_table
 
 BUCKET = "phone_bucket"
-# A bucket should hold some GB at most: more buckets suit a larger history. The number is fixed when a table is made.
+# A bucket should hold some GB at most: more buckets suit a larger history. Every load of a table takes the same number.
 BUCKETS = 64
 
 
@@ -30,37 +23,23 @@ def bucket_of(buckets: int) -> Column:
     return F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
 
 
-def _write_step(rows: DataFrame, folder: str, buckets: int, touched: list[int]) -> None:
-    step = f"step-{uuid4()}"
-    write_partitioned(rows.select(*HISTORY_COLUMNS).withColumn(BUCKET, bucket_of(buckets)), f"{folder}/{step}", [BUCKET])
-    write_marker(rows.sparkSession, f"{folder}/log", {
-        "step": step, "buckets": buckets, "touched": touched, "schema": rows.select(*HISTORY_COLUMNS).schema.simpleString()})
+def _store(rows: DataFrame, folder: str, buckets: int, touched: list[int]) -> None:
+    replace_partitions(rows.select(*HISTORY_COLUMNS, bucket_of(buckets).alias(BUCKET)), folder, [BUCKET], touched)
 
 
 def create_buckets(history: DataFrame, folder: str, buckets: int = BUCKETS) -> None:
     """Store a whole history in the new folder ``folder``."""
-    _write_step(history, folder, buckets, list(range(buckets)))
+    _store(history, folder, buckets, list(range(buckets)))
 
 
 def read_buckets(spark: SparkSession, folder: str, wanted: list[int] | None = None) -> DataFrame:
-    """The stored history, or the given buckets of it; files of other buckets are not opened."""
-    log = read_markers(spark, f"{folder}/log")
-    newest = {bucket: record["step"] for record in log for bucket in record["touched"]}
-    steps: dict[str, list[int]] = {}
-    for bucket in newest if wanted is None else wanted:
-        steps.setdefault(newest[bucket], []).append(bucket)
-    schema = f"{log[0]['schema'].removeprefix('struct<').removesuffix('>')},{BUCKET}:int"
-    parts = [spark.read.schema(schema.replace(":", " ")).parquet(f"{folder}/{step}").where(F.col(BUCKET).isin(held))
-             for step, held in steps.items()]
-    if not parts:
-        return spark.createDataFrame([], schema.replace(":", " ")).select(*HISTORY_COLUMNS)
-    return reduce(DataFrame.unionByName, parts).select(*HISTORY_COLUMNS)
-
-
-def load_into_buckets(batch: DataFrame, folder: str, **load_options) -> DataFrame:
+    """The stored history, or the given buckets of it."""
+    return read_current(spark, folder, wanted).select(*HISTORY_COLUMNS)
+
+
+def load_into_buckets(batch: DataFrame, folder: str, buckets: int = BUCKETS, **load_options) -> DataFrame:
     """Load typed batch rows into the stored history; returns the new versions of the phones that it touches."""
     spark = batch.sparkSession
-    buckets = read_markers(spark, f"{folder}/log")[0]["buckets"]
     state_root(spark)
     batch = batch.checkpoint()
     # At most one number for each bucket comes to the driver.
@@ -68,7 +47,7 @@ def load_into_buckets(batch: DataFrame, folder: str, **load_options) -> DataFram
     stored = read_buckets(spark, folder, touched)
     versions = HistoryLoad(batch, stored, **load_options).versions.checkpoint()
     if touched:
-        _write_step(apply_versions(stored, versions), folder, buckets, touched)
+        _store(apply_versions(stored, versions), folder, buckets, touched)
     return versions
 
 

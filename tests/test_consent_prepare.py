@@ -125,3 +125,20 @@ def test_aligned_numbers_keep_their_text(spark):
     assert got[1] == {"a": "1.10", "b": '[1E2,{"x7":-0.50},"3.0"]', "c": "12345678901234567890.5", "d": "1.10"}
     assert got[2] == {"a": "2.0", "b": "\ue000", "c": "7", "d": ""}
     assert got[3] == {"a": json.loads(f'"{long_text}"'), "b": "", "c": "", "d": "5.0"}
+
+
+def test_a_rewritten_batch_leaves_no_old_rejects(spark, tmp_path):
+    from stewardry.plans.consent_prepare import update_quarantine
+
+    def lines(**batches):
+        return spark.createDataFrame([(b, "f.json", i, t) for b, texts in batches.items() for i, t in enumerate(texts)],
+                                     "batch_id string, file_name string, line_no int, line string")
+
+    def reasons(found):
+        return {(r.batch_id, r.line_no, r.reject_reason) for r in found.collect()}
+
+    folder = str(tmp_path / "quarantine")
+    first = update_quarantine(lines(**{"0001": ["not json", "{}"], "0002": ["not json", GOOD]}), folder)
+    assert reasons(first) == {("0001", 0, "invalid_json"), ("0001", 1, "required"), ("0002", 0, "invalid_json")}
+    assert reasons(update_quarantine(lines(**{"0001": ["{}", GOOD]}), folder)) == {("0001", 0, "required"), ("0002", 0, "invalid_json")}
+    assert reasons(update_quarantine(lines(**{"0002": [GOOD]}), folder)) == {("0001", 0, "required")}

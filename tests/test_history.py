@@ -173,7 +173,7 @@ def test_bucketed_history_equals_the_plain_one_and_reads_touched_buckets_only(sp
         for p in other:
             p.write_bytes(b"broken")
             p.with_name(f".{p.name}.crc").unlink(missing_ok=True)
-        history_buckets.load_into_buckets(part, folder, **run)
+        history_buckets.load_into_buckets(part, folder, 16, **run)
         for p, data in kept.items():
             p.write_bytes(data)
         found = history_buckets.read_buckets(spark, folder)
