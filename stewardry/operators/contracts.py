@@ -98,7 +98,7 @@ def column_order_findings(headers: DataFrame, contract: DataFrame, whole: bool =
 def column_type_findings(observed: DataFrame, contract: DataFrame, files: DataFrame) -> DataFrame:
     """For each file and contract column, the declared type against the type found (NULL when absent)."""
     declared = F.array(*[F.struct(F.lit(n).alias("column_name"), F.lit(t).cast("string").alias("data_type"))
-                         for n, t in contract_columns(contract)])
+                         for n, t in contract_columns(contract)]).cast("array<struct<column_name:string,data_type:string>>")
     per_file = files.select("file_name").distinct().select("file_name", F.explode(declared).alias("_c")).select(
         "file_name", "_c.column_name", "_c.data_type")
     found = observed.select("file_name", F.col("normalized_name").alias("column_name"),

@@ -118,3 +118,9 @@ def test_rows_take_the_columns_of_the_contract(spark):
         ("a.csv", 2): ((7, None, Decimal("1.23"), False, "a,b", None), [("DUE", "date", "2024-02-30")]),
         ("a.csv", 3): ((None, dt.date(2024, 2, 29), None, True, None, None), [("ID", "decimal(38,0)", "x")]),
         ("b.csv", 2): ((5, None, None, None, None, None), [])}
+
+
+def test_types_are_not_compared_without_a_contract(spark):
+    lines = _lines(spark, {"a.csv": ["ID", "5"]})
+    found = ct.column_type_findings(L.observed(lines), spark.createDataFrame([], CONTRACT), lines)
+    assert found.columns == ["file_name", "column_name", "expected_type", "found_type"] and found.collect() == []
