@@ -32,6 +32,7 @@ def conform_rows(lines: DataFrame, contract: DataFrame) -> DataFrame:
     ``loan`` has one field for each column of the contract, in its order and type. A column that the file lacks, a missing
     value, and a value that is not of the type are null; the last are listed in ``unconverted`` with their column. Names are
     matched trimmed and in any case, the first of equal ones counts. Rows with a wrong number of fields are left out.
+    Without any contract column there is no ``loan``, as no table can store a struct without fields.
     """
     kinds: dict[str, str] = {}
     for name, declared in ct.contract_columns(contract):
@@ -48,7 +49,8 @@ def conform_rows(lines: DataFrame, contract: DataFrame) -> DataFrame:
     lost = [F.when(cell.isNotNull() & cell.try_cast(kind).isNull(), F.struct(
         F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"), cell.alias("value"))) for name, kind, cell in cells if kind != "string"]
     nothing = F.array().cast("array<struct<column_name:string,data_type:string,value:string>>")
-    return rows.select("file_name", "line_no", F.struct(*[cell.try_cast(kind).alias(name) for name, kind, cell in cells]).alias("loan"),
+    loan = [F.struct(*[cell.try_cast(kind).alias(name) for name, kind, cell in cells]).alias("loan")] if cells else []
+    return rows.select("file_name", "line_no", *loan,
                        (F.filter(F.array(*lost), lambda x: x.isNotNull()) if lost else nothing).alias("unconverted"))
 
 

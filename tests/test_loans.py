@@ -124,3 +124,9 @@ def test_types_are_not_compared_without_a_contract(spark):
     lines = _lines(spark, {"a.csv": ["ID", "5"]})
     found = ct.column_type_findings(L.observed(lines), spark.createDataFrame([], CONTRACT), lines)
     assert found.columns == ["file_name", "column_name", "expected_type", "found_type"] and found.collect() == []
+
+
+def test_rows_without_a_contract_can_be_stored(spark, tmp_path):
+    lines = _lines(spark, {"a.csv": ["ID", "5", "6,7"]})
+    conform_rows(lines, spark.createDataFrame([], CONTRACT)).write.parquet(str(tmp_path / "loans"))
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "loans")).collect()] == [("a.csv", 2, [])]
