@@ -29,7 +29,7 @@ from stewardry.sources.sinks import fresh_dir, read_markers, write_marker, writt
 from stewardry.sources.tables import read_table
 
 # Bumped when the layout or meaning of a job's state folder changes, so old state is never resumed.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 DEFAULT_RUN_ID = "consent_history_replay"
 ROW_KEYS = ("batch_id", "file_name", "line_no")
 OUTCOME_KEYS = {"step": IntegerType(), "batch_id": StringType(), "file_name": StringType(), "line_no": IntegerType(), "reject_reason": StringType()}

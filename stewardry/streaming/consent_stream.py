@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stewardry.functions.consent_json import PREPARED_COLUMNS, PREPARED_NAMES
-from stewardry.plans.consent_prepare import LINE_KEYS, classified_lines, prepare
+from stewardry.plans.consent_prepare import LINE_KEYS, parsed_lines, prepare
 from stewardry.plans.replay import HistoryLog
 from stewardry.session import configure
 from stewardry.sources.sinks import read_written, write_partitioned, write_quarantine
@@ -49,16 +49,16 @@ def prepare_micro_batch(out_dir: str):
     """Prepare the lines of one micro-batch (whole consent batches) and write every output by batch."""
     def handle(lines: DataFrame, epoch_id: int) -> None:
         # Three outputs read the parsed lines; keep them for the duration of this micro-batch only.
-        classified = classified_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parsed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            outputs = prepare(lines, classified)
+            outputs = prepare(lines, parsed)
             write_partitioned(outputs["prepared"], f"{out_dir}/prepared", ["batch_id"])
             write_quarantine(outputs["rejects"], f"{out_dir}/rejects")
             dups = outputs["duplicates"].select(*LINE_KEYS, "duplicate_ts", "row_number",
                                                 F.lit("duplicate").alias("reject_reason"))
             write_quarantine(dups, f"{out_dir}/duplicates")
         finally:
-            classified.unpersist()
+            parsed.unpersist()
     return handle
 
 

@@ -142,3 +142,16 @@ def test_a_rewritten_batch_leaves_no_old_rejects(spark, tmp_path):
     assert reasons(first) == {("0001", 0, "invalid_json"), ("0001", 1, "required"), ("0002", 0, "invalid_json")}
     assert reasons(update_quarantine(lines(**{"0001": ["{}", GOOD]}), folder)) == {("0001", 0, "required"), ("0002", 0, "invalid_json")}
     assert reasons(update_quarantine(lines(**{"0002": [GOOD]}), folder)) == {("0001", 0, "required")}
+
+
+def test_outputs_read_the_lines_in_a_short_form(spark):
+    from stewardry.plans.consent_prepare import parsed_lines, rank_duplicates
+
+    # Made-up events that differ only in the field that holds the text; a hash that skips nulls is the same for both.
+    event = {k: v for k, v in json.loads(GOOD).items() if k not in ("campaignId", "responseKeyword")}
+    lines = _lines(spark, [json.dumps({**event, "campaignId": "X"}), json.dumps({**event, "responseKeyword": "X"}), "{oops"])
+    parsed = parsed_lines(lines)
+    assert [r.line for r in parsed.orderBy("line_no").collect()] == [None, None, "{oops"]
+    assert not [c for c in parsed.columns if c.startswith("_")]
+    assert rank_duplicates(parsed.where("reject_reason is null"), ["batch_id"]).count() == 0
+    assert prepare(lines)["prepared"].count() == 2
