@@ -82,11 +82,16 @@ def prepared_output(spark: SparkSession, out_dir: str, lines_schema: StructType)
 def reject_counts_micro_batch(out_dir: str):
     """Handler writing per-batch reject counts of one micro-batch."""
     def handle(lines: DataFrame, epoch_id: int) -> None:
-        outputs = prepare(lines)
-        invalid = outputs["rejects"].select("batch_id", "reject_reason")
-        dups = outputs["duplicates"].select("batch_id", F.lit("duplicate").alias("reject_reason"))
-        counts = invalid.unionByName(dups).groupBy("batch_id", "reject_reason").agg(F.count(F.lit(1)).alias("rejects"))
-        write_partitioned(counts.withColumn("_b", F.col("batch_id")), f"{out_dir}/counts", ["_b"])
+        # Rejects and duplicates both read the parsed lines.
+        parsed = parsed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            outputs = prepare(lines, parsed)
+            invalid = outputs["rejects"].select("batch_id", "reject_reason")
+            dups = outputs["duplicates"].select("batch_id", F.lit("duplicate").alias("reject_reason"))
+            counts = invalid.unionByName(dups).groupBy("batch_id", "reject_reason").agg(F.count(F.lit(1)).alias("rejects"))
+            write_partitioned(counts.withColumn("_b", F.col("batch_id")), f"{out_dir}/counts", ["_b"])
+        finally:
+            parsed.unpersist()
     return handle
 
 
