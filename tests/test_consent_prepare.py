@@ -155,3 +155,11 @@ def test_outputs_read_the_lines_in_a_short_form(spark):
     assert not [c for c in parsed.columns if c.startswith("_")]
     assert rank_duplicates(parsed.where("reject_reason is null"), ["batch_id"]).count() == 0
     assert prepare(lines)["prepared"].count() == 2
+
+
+def test_checked_paths_are_not_looked_up_one_by_one(spark):
+    from stewardry.functions import consent_json as cj
+
+    lines = spark.createDataFrame([(GOOD,)], "line string")
+    plan = cj.classify(lines).select("reject_reason")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("variant_get(_event") < 5
