@@ -185,3 +185,34 @@ def test_streams_without_rejects_or_valid_lines(spark):
         cs.stream_prepare(spark, f"{root}/in", lines.schema, f"{root}/out", f"{root}/ck2")
         assert cs.reject_counts_output(spark, f"{root}/counts").count() == rejected
         assert [r["batch_id"] for r in cs.prepared_output(spark, f"{root}/out", lines.schema).collect()] == ["0012"] * prepared
+
+
+def test_fold_does_not_depend_on_the_size_of_record_batches(spark):
+    from stewardry.operators.history_fold import DECIDING, fold_batches
+    from stewardry.plans.replay import typed_rows
+
+    # Made-up events of two phones: new values, a repeat, two rows in one second, a lost flag and a late start.
+    flag = ', "busfunctionConsent": {"PROMOTIONAL": {"indicator": true, "timestamp": "2024-01-01T00:00:00Z"}}'
+    events = [("b1", 0, "01:00", "ACTIVE", ""), ("b1", 0, "02:00", "ACTIVE", ""), ("b1", 0, "03:00", "OLD", ""), ("b1", 0, "03:00.5", "NEW", flag),
+              ("b2", 0, "02:30", "ACTIVE", flag), ("b2", 0, "04:00", "LOST", ""), ("b2", 0, "05:00", "LAST", flag), ("b2", 1, "01:00", "ACTIVE", "")]
+    line = '{"id": "a%d", "phoneNumber": "202555010%d", "source": "made up", "createdAt": "2024-01-01T00:%sZ", "contactStatus": "%s"%s}'
+    lines = spark.createDataFrame([(b, "f", n, line % (n, p, t, s, f)) for n, (b, p, t, s, f) in enumerate(events)],
+                                  "batch_id string, file_name string, line_no int, line string")
+    rows = typed_rows(lines).checkpoint()
+    stored = rows.limit(0).selectExpr("*", *[f"cast(null as {t}) {c}" for c, t in (
+        ("created_by", "string"), ("record_created_ts", "timestamp"), ("update_by", "string"), ("record_update_ts", "timestamp"),
+        ("expiration_ts", "timestamp"), ("current_yn", "string"))])
+    assert len(DECIDING) < 10  # only these leave the Arrow table
+    setting, found = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(setting)
+    try:
+        for size in ("1", "3", before):
+            spark.conf.set(setting, size)
+            found.append(Counter(fold_batches(rows, stored, "r", RUN_TS).collect()))
+    finally:
+        spark.conf.set(setting, before)
+    assert found[0] == found[1] == found[2]
+    outcomes = sorted((r.batch_id, r.line_no, r.reject_reason or r.current_yn, r.created_by) for r in found[0].elements())
+    # The preparation keeps only the second of the equal events.
+    assert outcomes == [("b1", 1, "N", "r"), ("b1", 2, "same_second", None), ("b1", 3, "Y", "r"), ("b2", 3, "N", "r"),
+                        ("b2", 4, "backdated", None), ("b2", 5, "null_regression", None), ("b2", 6, "Y", "r"), ("b2", 7, "Y", "r")]
