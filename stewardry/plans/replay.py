@@ -188,12 +188,17 @@ def insert_late_batches(log: HistoryLog, lines: DataFrame, out_dir: str) -> Data
 
     Only phones with a valid line in a late batch are compared, as no other can change.
     """
-    before = log.current()
+    before = log.versions()
     known = len(log.steps())
-    after = log.apply(lines).current()
+    after = log.apply(lines).versions()
     phones = log.phones_since(known)
-    of_phones = [h.join(phones, F.col(KEY) == F.col("phone"), "left_semi") for h in (before, after)]
-    return written(history_changes(*of_phones), out_dir)
+
+    def of_phones(rows: DataFrame) -> DataFrame:
+        return rows.join(phones, F.col(KEY) == F.col("phone"), "left_semi")
+
+    # Picked before the latest versions are sought, as most phones have no late line.
+    history = of_phones(log.history)
+    return written(history_changes(*[latest_versions(history, of_phones(versions)) for versions in (before, after)]), out_dir)
 
 
 def _logged(spark: SparkSession, tables_dir: str, log_dir: str | None) -> HistoryLog:

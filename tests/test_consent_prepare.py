@@ -4,7 +4,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from stewardry.functions import consent_json as cj
 from stewardry.plans.consent_prepare import classified_lines, prepare, schema_findings
+from stewardry.plans.replay import typed_rows
 
 GOOD = ('{"id":"11111111-1111-4111-8111-111111111111","phoneNumber":"2025550100","source":"WEB",'
         '"createdAt":"2024-01-01T10:00:00.250Z","busfunctionConsent":{"PROMOTIONAL":{"indicator":true,'
@@ -46,6 +48,53 @@ def test_first_failing_check_wins(spark):
                    12: None, 13: "required", 14: "required", 15: "mismatch"}
 
 
+def test_falsy_required_values(spark):
+    falsy = ["0", "0.0", "-0.0", "0e5", "0.000", "false", "[]", "{}", "null", '""']
+    other = ["0.5", "1", "1e-9", "true", "[0]", '{"a":0}', "[[]]"]
+    texts = ['"0"', '"false"', '"[]"', '" "']
+    got = _reasons(spark, [GOOD.replace('"2025550100"', value) for value in falsy + other + texts])
+    assert list(got.values()) == ["required"] * len(falsy) + ["mismatch"] * len(other) + [None] * len(texts)
+
+
+def test_lines_are_valid_when_they_break_no_schema_path(spark):
+    event = {name: "x" for name in (*cj.REQUIRED_FIELDS, *cj.OPTIONAL_STRING_FIELDS)} | {"nationalDncRegIndicator": True}
+    leaf = {"indicator": True, "timestamp": "x"}
+    event[cj.CONSENT_ROOT] = {g: leaf | {"tcpaConsent": {c: leaf for c in cj.TCPA_CHANNELS}} for g in cj.CONSENT_GROUPS}
+    texts = [json.dumps(event)]
+    for path in cj.CHECKED_PATHS:
+        *parents, name = path.split(".")
+        for value in ("x", 7, True, None, {}, [], ...):
+            changed = json.loads(texts[0])
+            holder = changed
+            for parent in parents:
+                holder = holder[parent]
+            holder.pop(name)
+            if value is not ...:
+                holder[name] = value
+            texts.append(json.dumps(changed))
+    lines = _lines(spark, texts)
+    conforms = {r.line_no: r.conforms for r in schema_findings(lines).collect()}
+    assert conforms == {n: reason is None for n, reason in _reasons(spark, texts).items()}
+    assert conforms[1] and sum(conforms.values()) == 89
+
+
+def test_generated_code_is_small_enough_for_the_jit_compiler(spark):
+    def stages(node):
+        if node.nodeName().startswith("WholeStageCodegen"):
+            yield node
+        for i in range(node.children().size()):
+            yield from stages(node.children().apply(i))
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows its generated stages before it runs
+    try:
+        plan = typed_rows(_lines(spark, [GOOD]))._jdf.queryExecution().executedPlan()
+        compiler = spark._jvm.org.apache.spark.sql.catalyst.expressions.codegen.CodeGenerator
+        sizes = [compiler.compile(stage.doCodeGen()._2())._2().maxMethodCodeSize() for stage in stages(plan)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sizes and max(sizes) <= 8000
+
+
 def test_schema_paths_are_reported(spark):
     texts = [GOOD.replace('"indicator":true', '"indicator":"true"'),
              GOOD.replace('"phoneNumber":"2025550100",', ""), GOOD]
