@@ -63,15 +63,16 @@ class BytePairs:
         self.pairs, self.ranks = pairs[order], order.astype(np.int64)
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.texts = {i: str(i) for i in self.bytes}
-        self.cache: dict[str, tuple[int, ...]] = {}
+        # Ids of each piece as 32-bit numbers in bytes, a fraction of what Python's integers take.
+        self.cache: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.ranks[at], NO_PAIR)
 
-    def _merge(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
-        """Token ids of pieces of at most ``width`` bytes, a power of two."""
+    def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
+        """Token ids, 32 bits each, of pieces of at most ``width`` bytes, a power of two."""
         n, lengths = len(pieces), np.array([len(p) for p in pieces])
         columns = np.arange(width)
         inside = columns < lengths[:, None]
@@ -114,8 +115,8 @@ class BytePairs:
                 flat[top + node] = np.minimum(flat[below], flat[below + 1])
             live = live[flat[top + 1] < NO_PAIR]
         left = symbols >= 0
-        ids, ends = symbols[left].tolist(), np.cumsum(left.sum(1)).tolist()
-        return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends)]
+        ids, ends = symbols[left].astype(np.int32).tobytes(), (4 * np.cumsum(left.sum(1))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces into the cache, those of similar length together."""
@@ -135,19 +136,19 @@ class BytePairs:
         parts = self.split_special.split(text)
         return list(chain.from_iterable([p] if i % 2 else PIECES.findall(p) for i, p in enumerate(parts)))
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         if len(self.cache) > CACHED_PIECES:
             self.cache = {}
-        self.cache |= {text: (i,) for text, i in self.special.items()}
+        self.cache |= {text: np.int32(i).tobytes() for text, i in self.special.items()}
         split = [self._pieces(t) for t in texts]
         self._learn(set(chain.from_iterable(split)) - self.cache.keys())
         for pieces in split:
-            yield list(chain.from_iterable(map(self.cache.__getitem__, pieces)))
+            yield np.frombuffer(b"".join(map(self.cache.__getitem__, pieces)), np.int32)
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @cache

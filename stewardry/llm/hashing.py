@@ -46,15 +46,15 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up[:n], down[:n]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a column of texts into ``(first row, end row, bytes, row starts)`` of about ``SLICE_BYTES``; null is empty."""
+def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a column of texts into ``(first row, end row, bytes, row starts)`` of about ``most_bytes``; null is empty."""
     texts = texts.fill_null("")
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     ends = np.frombuffer(texts.buffers()[1], kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(ends, ends[row] + most_bytes, "right")) - 1)
         end = min(end, len(texts))
         yield row, end, data[ends[row]:ends[end]], ends[row:end + 1] - ends[row]
         row = end

@@ -21,6 +21,8 @@ from stewardry.sources.tables import read_table
 
 GRAMS = (4, 5, 6)
 TABLE_BITS = 20
+# Bytes of text whose n-grams are held at once; each byte takes some hundred bytes of arrays meanwhile.
+GRAM_BYTES = 200_000
 DIMENSIONS = 8
 THRESHOLD = 0.3
 # At most so many clean and toxic documents are learned from, drawn from those of at most so many bytes.
@@ -64,25 +66,28 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS, rate: float
 
     Few toxic texts weigh as much as the toxic part of a full sample.
     """
-    slots, rows, counts = [], [], []
-    for row, end, data, starts in slices(texts):
+    kinds = toxic.astype(int)
+    # For each slice of texts: its first and end row, the slots of each row in turn, their shares, and how many a row has.
+    parts = []
+    seen, seen_bad = np.zeros((2, 2**TABLE_BITS), np.int64)
+    for row, end, data, starts in slices(texts, GRAM_BYTES):
         pairs = np.concatenate([r * 2**TABLE_BITS + s for s, r in gram_slots(data, starts)])
         pairs, count = np.unique(pairs, return_counts=True)
-        slots.append((pairs % 2**TABLE_BITS).astype(np.int32))
-        rows.append((row + pairs // 2**TABLE_BITS).astype(np.int32))
-        counts.append(count.astype(np.float32))
-    slot, row, share = np.concatenate(slots), np.concatenate(rows), np.concatenate(counts)
-    share *= GAIN / np.bincount(row, share, len(texts)).astype(np.float32)[row]
-    kinds = toxic.astype(int)
+        slot, place, share = pairs % 2**TABLE_BITS, pairs // 2**TABLE_BITS, count.astype(np.float32)
+        share *= GAIN / np.bincount(place, share, end - row).astype(np.float32)[place]
+        np.add.at(seen, slot, 1)
+        np.add.at(seen_bad, slot[kinds[row + place] == 1], 1)
+        parts.append((row, end, slot.astype(np.int32), share, np.bincount(place, minlength=end - row)))
     clean, bad = np.bincount(kinds, minlength=2)
-    seen, seen_bad = (np.bincount(s, minlength=2**TABLE_BITS) for s in (slot, slot[kinds[row] == 1]))
     # Chernoff's bound on the chance that so many of the documents with an n-gram are toxic.
     base, part = bad / len(texts), np.clip(seen_bad / np.maximum(seen, 1), 1e-9, 1 - 1e-9)
     surprise = seen * (part * np.log(part / base) + (1 - part) * np.log((1 - part) / (1 - base)))
     known = (seen >= max(2, COMMON_SHARE * len(texts))) | (seen_bad >= least) & (part > base) & (surprise > -np.log(CHANCE))
     numbers = np.cumsum(known, dtype=np.int32) - 1
-    often = known[slot]
-    slot, row, share = numbers[slot[often]], row[often], share[often]
+    for i, (row, end, slot, share, lengths) in enumerate(parts):
+        often = known[slot]
+        lengths = np.bincount(np.repeat(np.arange(end - row), lengths)[often], minlength=end - row)
+        parts[i] = row, end, numbers[slot[often]], share[often], lengths
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.01, (int(known.sum()), DIMENSIONS)).astype(np.float32)
     outputs = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
@@ -93,10 +98,15 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS, rate: float
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in (table, outputs, offset)]
     for step in range(1, epochs + 1):
         scores = table @ outputs
-        logits = np.stack([np.bincount(row, share * scores[slot, c], len(texts)) for c in (0, 1)], 1) + offset
-        odds = np.exp(logits - logits.max(1, keepdims=True))
-        error = (odds / odds.sum(1, keepdims=True) - wanted) * weight
-        pull = np.stack([np.bincount(slot, share * error[row, c], len(table)) for c in (0, 1)], 1)
+        error, pull = np.empty((len(texts), 2)), np.zeros((2, len(table)))
+        for row, end, slot, share, lengths in parts:
+            place, slot = np.repeat(np.arange(end - row), lengths), slot.astype(np.int64)
+            logits = np.stack([np.bincount(place, share * scores[slot, c], end - row) for c in (0, 1)], 1) + offset
+            odds = np.exp(logits - logits.max(1, keepdims=True))
+            error[row:end] = (odds / odds.sum(1, keepdims=True) - wanted[row:end]) * weight[row:end]
+            for c in (0, 1):
+                np.add.at(pull[c], slot, share * error[row:end, c][place])
+        pull = np.stack(pull, 1)
         slopes = (pull @ outputs.T, table.T @ pull, error.sum(0))
         for value, slope, (mean, square) in zip((table, outputs, offset), slopes, moments):
             mean += 0.1 * (slope - mean)
@@ -112,7 +122,7 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS, rate: float
 def score_texts(texts: pa.Array, weights: np.ndarray, offset: float) -> np.ndarray:
     """Probability of toxicity for each text; texts without n-grams get that of the offset alone."""
     out = np.zeros(len(texts))
-    for row, end, data, starts in slices(texts):
+    for row, end, data, starts in slices(texts, GRAM_BYTES):
         total, count = np.zeros(end - row), np.zeros(end - row)
         for slot, place in gram_slots(data, starts):
             total += np.bincount(place, weights[slot], end - row)

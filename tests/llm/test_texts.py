@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -85,6 +86,31 @@ def test_toxicity_learns_from_few_toxic_texts():
     assert scores[0] > toxicity.THRESHOLD > scores[1]
 
 
+def traced_mb(work) -> tuple[float, float]:
+    """Megabytes that ``work`` leaves allocated, and the most it had meanwhile."""
+    tracemalloc.start()
+    try:
+        work()
+        return tuple(size / 1e6 for size in tracemalloc.get_traced_memory())
+    finally:
+        tracemalloc.stop()
+
+
+def test_toxicity_learns_in_little_memory():
+    rng = np.random.default_rng(3)
+    words = np.array(["".join(w) for w in rng.choice(list("abcdefgh"), (5000, 7))])
+    texts = pa.array([" ".join(rng.choice(words, 500)) for _ in range(750)])  # 3 MB
+    assert traced_mb(lambda: toxicity.train(texts, np.arange(750) % 3 == 0, epochs=2))[1] < 150
+
+
+def test_tokens_are_remembered_in_little_memory():
+    rng = np.random.default_rng(4)
+    text = " ".join("".join(w) for w in rng.choice(list("bcdfghjklmnpqrstvwxz"), (50_000, 9)))
+    pairs = bpe.BytePairs(bpe.read_vocabulary())
+    left, _ = traced_mb(lambda: list(pairs.encode([text])))
+    assert left * 1e6 / len(pairs.cache) < 220
+
+
 def test_toxicity_without_labels(spark):
     docs, labels = frame(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(spark, docs, labels, threshold=0.6).count() == 2
